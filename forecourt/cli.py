@@ -1,0 +1,214 @@
+"""Segment the customers of fuel stations and profile each station by its customer mix.
+
+A LOCATION is a Parquet path, csv:PATH, table:NAME or db:NAME.
+"""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from forecourt import schemas
+from forecourt.axes import AXES, REGULAR, ROW_AXES, Axis, LoyaltyForm, axis_named
+from forecourt.errors import InputError, ModelError, TrainingError
+from forecourt.functions.labels import CUTOFF
+from forecourt.months import Month
+from forecourt.operators.eligibility import STANDARD, Eligibility
+from forecourt.operators.forest import Forest
+from forecourt.operators.training import TrainingSettings
+from forecourt.plans import monthly, training, validation
+from forecourt.queries.catalog import ready_made_queries
+from forecourt.session import build_session
+from forecourt.sources.csv_export import TRAINING_LAYOUT
+from forecourt.sources.database import Database
+from forecourt.sources.locations import Locations
+from forecourt.sources.models import ModelStore, read_forests
+from forecourt.streaming.aggregates import DistrictPrices, UsageCounters
+from forecourt.streaming.centres import SegmentRefresh
+from forecourt.streaming.feeds import deliveries
+from forecourt.streaming.ingest import ApprovalIngest
+from forecourt.streaming.newly_eligible import NewlyEligible
+from forecourt.streaming.scoring import LoyalShare, UsageScoring
+
+log = logging.getLogger("forecourt")
+
+Arguments = argparse.Namespace
+
+# Each streaming job with the columns of the files that it is fed.
+_STREAMS = {
+    "ingest": (ApprovalIngest, schemas.APPROVALS),
+    "counters": (UsageCounters, schemas.APPROVALS),
+    "prices": (DistrictPrices, schemas.APPROVALS),
+    "newly-eligible": (NewlyEligible, schemas.APPROVALS),
+    "scores": (UsageScoring, schemas.USAGE),
+    "loyal-share": (LoyalShare, schemas.USAGE),
+    "centres": (SegmentRefresh, schemas.USAGE),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session(f"forecourt {args.run.__name__}")
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    database = Database(spark, args.jdbc_url, options) if args.jdbc_url else None
+    try:
+        args.run(args, Locations(spark, database, args.split_by))
+    except (InputError, ModelError, TrainingError) as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def train(args: Arguments, at: Locations) -> None:
+    """Cluster the customers, then fit, evaluate and store a forest for each axis."""
+    store = ModelStore(at.spark, args.models)
+    axes = [axis_named(name) for name in dict.fromkeys(args.axis)] or AXES
+    settings = TrainingSettings(_rule(args), args.loyalty_form, cutoff=args.cutoff)
+    usage = at.usage(args.usage, TRAINING_LAYOUT)
+    training.log_shape(usage, args.usage)
+    outcome = training.train_models(usage, store, args.month, axes, settings)
+    training.training_summary(outcome, store, args.month).show()
+
+
+def report(args: Arguments, at: Locations) -> None:
+    """Type the customers and replace the station report."""
+    usage, stations, target = at.usage(args.usage), at.stations(args.stations), at.target(args.output)
+    version = args.version or args.month
+    if args.train_missing:
+        store = ModelStore(at.spark, _needed(args, "models"))
+        training.ensure_models(usage, store, version, TrainingSettings(_rule(args), cutoff=args.cutoff))
+    forests = _forests(args, at, version, AXES)
+    rows = monthly.publish_report(usage, stations, forests, args.month, target, _rule(args), args.cutoff)
+    training.log_shape(rows, args.output)
+
+
+def usage(args: Arguments, at: Locations) -> None:
+    """Replace the usage table with the totals of six months of payments."""
+    approvals, stations = at.read(args.approvals, schemas.APPROVALS), at.stations(args.stations)
+    rows = monthly.publish_usage(approvals, stations, args.month, at.target(args.output))
+    training.log_shape(rows, args.output)
+
+
+def validate(args: Arguments, at: Locations) -> None:
+    """Divide usage into clean rows and quarantined rows with their reasons."""
+    clean, quarantine = at.target(args.clean), at.target(args.quarantine)
+    flagged = validation.validate_usage(at.usage(args.usage), clean, quarantine)
+    training.log_shape(flagged, args.quarantine)
+
+
+def stream(args: Arguments, at: Locations) -> None:
+    """Run a streaming job on the Parquet files that are delivered to a folder."""
+    job, schema = _STREAMS[args.job]
+    needs = []
+    if job is DistrictPrices:
+        needs = [at.stations(_needed(args, "stations"))]
+    elif job is UsageScoring:
+        needs = [_forests(args, at, _needed(args, "version"), ROW_AXES)]
+    elif job is LoyalShare:
+        needs = _forests(args, at, _needed(args, "version"), [REGULAR])
+    feed = deliveries(at.spark, args.input, schema, args.files_per_batch)
+    job(at.spark, args.folder, *needs).start(feed, args.every).awaitTermination()
+
+
+def query(args: Arguments, at: Locations) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = ready_made_queries()[args.name](at.spark, args.data_dir)
+    if args.output:
+        training.log_shape(at.target(args.output).replace(result), args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _forests(args: Arguments, at: Locations, version: str, axes: Sequence[Axis]) -> list[Forest]:
+    if args.trees:
+        return read_forests(at.read(args.trees), version, axes)
+    return ModelStore(at.spark, _needed(args, "models")).load(version, axes)
+
+
+def _rule(args: Arguments) -> Eligibility:
+    return Eligibility(args.min_visits, args.min_fill, args.max_fill)
+
+
+def _needed(args: Arguments, option: str) -> str:
+    if getattr(args, option) is None:
+        raise InputError(f"this run needs --{option}")
+    return getattr(args, option)
+
+
+def _month(text: str) -> str:
+    try:
+        return str(Month.parse(text))
+    except InputError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable, *locations: str, month: str | None = None) -> argparse.ArgumentParser:
+        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        if month:
+            sub.add_argument("month", type=_month, metavar="YYYYMM", help=month)
+        for name in locations:
+            sub.add_argument(f"--{name}", required=True, metavar="LOCATION")
+        _add_database_options(sub)
+        return sub
+
+    sub = command(train, "usage", month="the version under which the forests are stored")
+    sub.add_argument("--models", required=True, metavar="FOLDER", help="the model store")
+    sub.add_argument("--axis", action="append", default=[], choices=[a.name for a in AXES])
+    sub.add_argument("--loyalty-form", type=LoyaltyForm, choices=list(LoyaltyForm), default="member")
+    _add_rule_options(sub)
+
+    sub = command(report, "usage", "stations", "output", month="the month that labels the report")
+    sub.add_argument("--train-missing", action="store_true", help="first train what --models lacks")
+    _add_forest_options(sub)
+    _add_rule_options(sub)
+
+    command(usage, "approvals", "stations", "output", month="the last of the six months")
+    command(validate, "usage", "clean", "quarantine")
+
+    sub = command(stream)
+    sub.add_argument("job", choices=list(_STREAMS))
+    sub.add_argument("--input", required=True, metavar="FOLDER", help="where files are delivered")
+    sub.add_argument("--folder", required=True, help="the job's own tables and checkpoint")
+    sub.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+    sub.add_argument("--files-per-batch", type=int, default=1000)
+    sub.add_argument("--stations", metavar="LOCATION")
+    _add_forest_options(sub)
+
+    queries = ready_made_queries()
+    sub = command(query)
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{n}: {inspect.getdoc(q).splitlines()[0]}" for n, q in queries.items())
+    sub.add_argument("name", choices=list(queries), metavar="NAME", help="one of those below")
+    sub.add_argument("data_dir", metavar="FOLDER")
+    sub.add_argument("--output", metavar="LOCATION", help="without it, show the first rows")
+    return parser
+
+
+def _add_database_options(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("for db: locations")
+    group.add_argument("--jdbc-url")
+    group.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON: user, password, ...")
+    group.add_argument("--split-by", metavar="COLUMN", help="numeric; reads usage in parallel")
+
+
+def _add_forest_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--models", metavar="FOLDER", help="the model store")
+    source.add_argument("--trees", metavar="LOCATION", help="a table with one row per tree")
+    parser.add_argument("--version", type=_month, metavar="YYYYMM", help="which forests to use")
+
+
+def _add_rule_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--min-visits", type=int, default=STANDARD.min_visits)
+    parser.add_argument("--min-fill", type=float, default=STANDARD.min_fill, metavar="LITRES")
+    parser.add_argument("--max-fill", type=float, default=STANDARD.max_fill, metavar="LITRES")
+    parser.add_argument("--cutoff", type=float, default=CUTOFF, help="probability needed for a type")

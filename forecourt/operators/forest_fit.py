@@ -7,12 +7,13 @@ grown on those weighted cells. Every row takes part; none is sampled away.
 
 import math
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +32,23 @@ _HISTOGRAM_RESOLUTION = 512
 # is seldom missed altogether, just as its many rows would not be.
 _PARTS_PER_CELL = 4
 
-_CELLS_PER_TASK = 1000
+_CELLS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow a forest. ``knots`` is the most values per feature that the grid tells apart."""
+    """How to grow a forest.
+
+    Attributes:
+        features_per_split: How many random features a split chooses among; None for the square
+            root of their number, rounded down. MLlib ends a branch if none of them varies there,
+            so a single one leaves mixed leaves, and too few votes to pass a high cut-off.
+        knots: The most values per feature that the grid tells apart.
+    """
 
     trees: int = 100
     max_depth: int = 30
+    features_per_split: int | None = 2
     knots: int = 32
     seed: int = DEFAULT_SEED
 
@@ -57,17 +66,17 @@ def fit_forest(
 
     The result depends on the rows and the seed, not on their order or partitioning.
     """
-    model = grow_model(grid_cells(examples, axis, settings.knots), axis, settings)
-    return as_forest(model, axis, loyalty_form)
+    return grow_forest(grid_cells(examples, axis, settings.knots), axis, settings, loyalty_form)
 
 
 def grid_cells(examples: DataFrame, axis: Axis, max_knots: int) -> DataFrame:
-    """Move each value to its nearest knot and add up equal rows.
+    """Move each value to its nearest knot and add up equal rows, as input for ``grow_forest``.
 
     There are at most ``2 * max_knots ** len(axis.features)`` cells. MLlib splits midway between
     neighbouring values, which is where rows were divided, so its trees apply to raw features.
     """
-    knots = _choose_knots(examples, axis, max_knots)
+    histograms = _histograms(examples, axis)
+    knots = [_contested_values(buckets, max_knots) for buckets in histograms]
     bins = [f"{name}_bin" for name in axis.features]
     binned = Bucketizer(
         splitsArray=[_bin_edges(values) for values in knots],
@@ -75,86 +84,87 @@ def grid_cells(examples: DataFrame, axis: Axis, max_knots: int) -> DataFrame:
         outputCols=bins,
     ).transform(examples)
     cells = binned.groupBy(*bins, "label").agg(F.sum("weight").alias("weight"))
-    snapped = [
-        F.lit(values.tolist())[F.col(bin_no).cast("int") - 1].alias(name)
-        for name, bin_no, values in zip(axis.features, bins, knots)
-    ]
-    return materialize(cells.select(*snapped, "label", "weight"))
-
-
-def grow_model(
-    cells: DataFrame, axis: Axis, settings: ForestSettings
-) -> RandomForestClassificationModel:
-    """Fit MLlib's forest on ``grid_cells``. Each split chooses among sqrt(features) features."""
-    parts = F.least(F.col("weight"), F.lit(_PARTS_PER_CELL))
+
+    parts = f"least(weight, {_PARTS_PER_CELL})"
+    rows = cells.selectExpr(
+        *(
+            f"element_at(array({', '.join(f'{v!r}D' for v in values.tolist())}), int({no})) AS {name}"
+            for name, no, values in zip(axis.features, bins, knots)
+        ),
+        "label",
+        f"weight / {parts} AS weight",
+        f"explode(sequence(1, {parts})) AS part",
+    )
+    # Bootstrap draws follow the layout of the rows, so the layout is fixed by their values.
+    most_cells = min(len(CLASSES) * math.prod(map(len, knots)), histograms[0]["n_rows"].sum())
     identity = [*axis.features, "label", "part"]
+    laid_out = rows.repartition(math.ceil(most_cells / _CELLS_PER_TASK), *identity)
+    assembler = VectorAssembler(inputCols=list(axis.features), outputCol="features")
+    vectors = assembler.transform(laid_out.sortWithinPartitions(*identity))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-    # Bootstrap draws follow the layout of the rows, so the layout is fixed by their values.
-    rows = (
-        cells.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-        .withColumn("weight", F.col("weight") / parts)
-        .repartition(math.ceil(cells.count() / _CELLS_PER_TASK), *identity)
-        .sortWithinPartitions(*identity)
-        .withMetadata("label", two_classes)
-    )
-    vectors = VectorAssembler(inputCols=list(axis.features), outputCol="features").transform(rows)
-    return RandomForestClassifier(
+    return materialize(vectors.select("features", "label", "weight")).withMetadata("label", two_classes)
+
+
+def grow_forest(
+    cells: DataFrame,
+    axis: Axis,
+    settings: ForestSettings,
+    loyalty_form: LoyaltyForm = LoyaltyForm.MEMBER,
+) -> Forest:
+    """Fit MLlib's random forest on ``grid_cells``."""
+    classifier = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.knots,
-        featureSubsetStrategy=str(math.isqrt(len(axis.features))),
+        featureSubsetStrategy=str(settings.features_per_split or math.isqrt(len(axis.features))),
         weightCol="weight",
         seed=settings.seed,
-    ).fit(vectors)
-
+    )
+    # fit() would go on to build a Python wrapper per tree, which takes as long as the fitting.
+    model = classifier._fit_java(cells)
+    trees = read_trees(model.toDebugString(), axis.features)
+    if sum(map(len, trees)) != model.totalNumNodes():
+        raise TrainingError("this version of MLlib describes its trees in an unknown way")
+    return Forest(axis, trees, loyalty_form, tuple(model.featureImportances().toArray()))
 
-def as_forest(
-    model: RandomForestClassificationModel,
-    axis: Axis,
-    loyalty_form: LoyaltyForm = LoyaltyForm.MEMBER,
-) -> Forest:
-    """Copy MLlib's trees into the form in which forests are stored and scored.
 
-    Python sees the trees only as text, which lists each one's nodes depth first.
-    """
-    listed = re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", model.toDebugString)
-    if len(listed) != model.totalNumNodes:
-        raise TrainingError("this version of MLlib describes its trees in an unknown way")
+def read_trees(description: str, features: Sequence[str]) -> list[list[Node]]:
+    """The trees in an MLlib model's description, which lists each one's nodes depth first."""
+    entries = deque(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description))
 
-    def add_subtree(nodes: list[Node], entries: Iterator[tuple[str, str, str]]) -> list[Node]:
-        feature, threshold, vote = next(entries)
-        position = len(nodes)
-        nodes.append(Node(vote=int(float(vote))) if vote else Node())
-        if not vote:
-            right = len(add_subtree(nodes, entries))
-            add_subtree(nodes, entries)
-            name = axis.features[int(feature)]
-            nodes[position] = Node(name, float(threshold), position + 1, right)
-        return nodes
+    def subtree(position: int) -> list[Node]:
+        feature, threshold, vote = entries.popleft()
+        if vote:
+            return [Node(vote=int(float(vote)))]
+        left = subtree(position + 1)
+        right_position = position + 1 + len(left)
+        split = Node(features[int(feature)], float(threshold), position + 1, right_position)
+        return [split, *left, *subtree(right_position)]
 
-    entries = iter(listed)
-    trees = [add_subtree([], entries) for _ in range(model.getNumTrees)]
-    return Forest(axis, trees, loyalty_form, tuple(model.featureImportances.toArray().tolist()))
+    trees = []
+    while entries:
+        trees.append(subtree(0))
+    return trees
 
 
-def _choose_knots(examples: DataFrame, axis: Axis, max_knots: int) -> list[np.ndarray]:
-    """Per feature, the values worth telling apart, from a histogram of both classes."""
+def _histograms(examples: DataFrame, axis: Axis) -> list[pd.DataFrame]:
+    """Per feature, its buckets in order, each with a value and the weight of both classes."""
     values = F.array(*(F.col(name).cast("double") for name in axis.features))
-    histogram = (
+    buckets = (
         examples.select("label", "weight", F.posexplode(values).alias("position", "value"))
         .groupBy("position", F.floor(F.asinh("value") * _HISTOGRAM_RESOLUTION).alias("bucket"))
         .agg(
             F.min("value").alias("value"),
+            F.count("*").alias("n_rows"),
             *(total(F.when(F.col("label") == c, F.col("weight"))).alias(f"n_{c}") for c in CLASSES),
         )
         .toArrow()
         .to_pandas()
-        .sort_values(["position", "value"])
     )
     for label in CLASSES:
-        if not histogram[f"n_{label}"].any():
+        if not buckets[f"n_{label}"].any():
             raise TrainingError(f"axis {axis.name}: no training row is in class {label}")
-    return [_contested_values(buckets, max_knots) for _, buckets in histogram.groupby("position")]
+    return [own for _, own in buckets.sort_values("value").groupby("position")]
 
 
 def _contested_values(buckets: pd.DataFrame, max_knots: int) -> np.ndarray:

@@ -14,13 +14,7 @@ from forecourt.functions.numeric import total
 from forecourt.operators.evaluation import confusion_counts
 from forecourt.operators.features import axis_features, is_usable, with_holdout
 from forecourt.operators.forest import Forest
-from forecourt.operators.forest_fit import (
-    ForestSettings,
-    as_forest,
-    fit_forest,
-    grid_cells,
-    grow_model,
-)
+from forecourt.operators.forest_fit import ForestSettings, fit_forest, grid_cells, grow_forest
 from forecourt.operators.joins import lookup
 from forecourt.operators.reshape import aggregate_as_rows, row_per_axis
 from forecourt.operators.scoring import features_for
@@ -115,7 +109,7 @@ def cross_validate_depth(
 
     def trial(case: tuple[int, int]) -> dict[str, object]:
         depth, fold_no = case
-        forest = as_forest(grow_model(cells[fold_no], axis, replace(settings, max_depth=depth)), axis)
+        forest = grow_forest(cells[fold_no], axis, replace(settings, max_depth=depth))
         tested = F.col("fold_no") == fold_no
         correct = reaches_cutoff(forest.probability(), MAJORITY) == F.col("label")
         return {

@@ -41,6 +41,16 @@ def class_counts(labelled: DataFrame, axes: Sequence[Axis] = AXES) -> DataFrame:
     return pairs.groupBy("reg_no").agg(*(over_pairs(a, name).alias(name) for a, _, name in cells))
 
 
+def counts_by_class(labelled: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """``class_counts`` as one row per station, axis and class (``result``) that occurs."""
+    cells = as_rows(
+        {"axis": axis.name, "result": c, "n": F.col(axis.count_columns[c])}
+        for axis in axes
+        for c in CLASSES
+    )
+    return class_counts(labelled, axes).select("reg_no", cells).where(F.col("n") > 0)
+
+
 def station_shares(labelled: DataFrame, axes: Sequence[Axis] = AXES) -> DataFrame:
     """``class_counts`` with each axis's share after its two counts; null if both are 0."""
     columns = ["reg_no"]

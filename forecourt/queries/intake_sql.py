@@ -88,7 +88,7 @@ SELECT member_no, count(*) AS n_rows, n_stations, top_visits,
     {counted("max_reg_use_cnt IS DISTINCT FROM top_visits")} AS bad_top_counts
 FROM checked GROUP BY ALL HAVING bad_station_counts + bad_top_counts > 0"""
 
-_WITHOUT_NAN = ", ".join(f"{no_nan(n)} AS {n}" for n, kind in USAGE.items() if kind == "double")
+WITHOUT_NAN = ", ".join(f"{no_nan(n)} AS {n}" for n, kind in USAGE.items() if kind == "double")
 
 CONSOLIDATE_CARD_ROWS = f"""
 SELECT reg_no, member_no, count(*) AS n_rows, sum(app_cnt)::BIGINT AS app_cnt,
@@ -97,7 +97,7 @@ SELECT reg_no, member_no, count(*) AS n_rows, sum(app_cnt)::BIGINT AS app_cnt,
     sum(weekend)::BIGINT AS weekend, sum(app_amt) / nullif(sum(app_cnt), 0) AS avg_app_amt,
     sum(oil_amt) / nullif(sum(app_cnt), 0) AS avg_oil_amt,
     sum(app_amt) / nullif(sum(oil_amt), 0) AS avg_oil_prc
-FROM (SELECT DISTINCT * REPLACE ({_WITHOUT_NAN}) FROM station_usage)
+FROM (SELECT DISTINCT * REPLACE ({WITHOUT_NAN}) FROM station_usage)
 WHERE reg_no IS NOT NULL AND member_no IS NOT NULL GROUP BY reg_no, member_no"""
 
 STATION_COVERAGE_AUDIT = f"""

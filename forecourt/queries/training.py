@@ -1,10 +1,13 @@
 """Fitting, evaluating and storing forests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.axes import AXES, COMMUTE, FULL, REGULAR, WEEKEND, Axis, LoyaltyForm
 from forecourt.operators import hand_labels
+from forecourt.operators.forest_fit import ForestSettings
 from forecourt.operators.training import DEFAULT_TRAINING, TrainingSettings, train
 from forecourt.plans.training import log_shape, train_models, training_summary
 from forecourt.queries.defaults import USAGE_MONTH, new_store, new_table
@@ -15,7 +18,7 @@ from forecourt.sources.inputs import Inputs
 
 def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store all four axes; returns their held-out confusion tables."""
-    return _train_and_store(Inputs(spark, data_dir).usage, *AXES)
+    return train_and_summarise(Inputs(spark, data_dir).usage)
 
 
 def train_models_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +26,13 @@ def train_models_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Inputs(spark, data_dir).usage_lines
     usage = load_export(lines, TRAINING_LAYOUT, new_table(spark, "bad-lines"))
     log_shape(usage, "the usage export")
-    return _train_and_store(usage, *AXES)
+    return train_and_summarise(usage)
 
 
 def train_regular_pair_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the loyalty forest on the pair form of its ratio, which needs no join."""
     settings = TrainingSettings(loyalty_form=LoyaltyForm.PAIR)
-    return _train_and_store(Inputs(spark, data_dir).usage, REGULAR, settings=settings).drop("axis")
+    return train_and_summarise(Inputs(spark, data_dir).usage, [REGULAR], settings).drop("axis")
 
 
 def retrain_one_axis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +59,12 @@ def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each feature contributes to a freshly fitted forest of its axis."""
-    return train(Inputs(spark, data_dir).usage).importances()
+    """How much each feature contributes to a freshly fitted forest of its axis.
+
+    Splits choose among as few features as possible, so that the strongest does not hide the rest.
+    """
+    settings = TrainingSettings(forest=ForestSettings(features_per_split=None))
+    return train(Inputs(spark, data_dir).usage, AXES, settings).importances()
 
 
 def forest_from_hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +79,10 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return hand_labels.cross_validate_depth(inputs.usage, inputs.labels, WEEKEND)
 
 
-def _train_and_store(
-    usage: DataFrame, *axes: Axis, settings: TrainingSettings = DEFAULT_TRAINING
+def train_and_summarise(
+    usage: DataFrame, axes: Sequence[Axis] = AXES, settings: TrainingSettings = DEFAULT_TRAINING
 ) -> DataFrame:
+    """Train into a new store, and return the confusion tables as stored."""
     store = new_store(usage.sparkSession)
     training = train_models(usage, store, USAGE_MONTH, axes, settings)
     return training_summary(training, store, USAGE_MONTH)
