@@ -20,6 +20,12 @@ def month_number(moment: ColumnOrName) -> Column:
     return F.year(moment) * 12 + F.month(moment) - 1
 
 
+def quarter_hour_number(moment: ColumnOrName) -> Column:
+    """Quarter hours counted from 1970."""
+    hours = F.unix_date(column(moment).cast("date")) * 24 + F.hour(moment)
+    return hours * 4 + F.floor(F.minute(moment) / 15)
+
+
 def month_start(month: Month) -> Column:
     return F.lit(month.first_day.isoformat()).cast("timestamp_ntz")
 

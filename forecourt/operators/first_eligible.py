@@ -1,56 +1,55 @@
 """The visit at which a member first becomes a repeat customer of a station."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import month_number
+from forecourt.functions.dates import month_number, quarter_hour_number
+from forecourt.functions.numeric import ratio
 from forecourt.months import WINDOW_MONTHS
 from forecourt.operators.eligibility import STANDARD, Eligibility
+from forecourt.operators.skew import hot_key_splits
 from forecourt.operators.visits import ML_PER_LITRE
 from forecourt.schemas import PAIR
 
 
-def first_eligible_visits(visits: DataFrame, rule: Eligibility = STANDARD) -> DataFrame:
-    """One row per pair: its first visit whose history passes ``rule``, or nulls if there is none.
-
-    A visit's history is itself and the pair's earlier visits in the usage window of its month;
-    ``app_cnt`` is the size of that history.
+def with_history(visits: DataFrame) -> DataFrame:
+    """Set each visit's ``app_cnt`` and ``oil_ml`` to the totals of its history.
 
-    No task orders all visits of a pair. One row per pair and hour yields the history with which
-    each hour opens, and visits are then ordered within their hour only.
+    A visit's history is itself and the pair's earlier visits in the usage window of its month.
+    The visits of a hot pair are cut into quarter hours, each led by the history before it.
     """
-    moment = F.col("approved_at")
-    hour = [*PAIR, "month_no", "hour_no"]
-    timed = visits.withColumns(
-        {
-            "month_no": month_number(moment),
-            "hour_no": F.dayofmonth(moment) * 24 + F.hour(moment),
-            "app_cnt": F.lit(1),
-        }
-    )
-    figures = ("app_cnt", "oil_ml")
-
-    pair = Window.partitionBy(*PAIR)
-    to_date = pair.orderBy("month_no", "hour_no")
-    expired = pair.orderBy("month_no").rangeBetween(Window.unboundedPreceding, -WINDOW_MONTHS)
-    hours = timed.groupBy(*hour).agg(*(F.sum(name).alias(name) for name in figures))
-    openings = hours.withColumns(
-        {n: F.sum(n).over(to_date) - F.col(n) - F.zeroifnull(F.sum(n).over(expired)) for n in figures}
-    )
-
-    # An opening has no time, so it sorts ahead of its hour's visits.
-    in_hour = Window.partitionBy(*hour).orderBy(F.asc_nulls_first("approved_at"), "approval_id")
-    histories = timed.unionByName(openings, allowMissingColumns=True).withColumns(
-        {name: F.sum(name).over(in_hour) for name in figures}
-    )
-
-    in_ml = replace(rule, min_fill=rule.min_fill * ML_PER_LITRE, max_fill=rule.max_fill * ML_PER_LITRE)
-    passes = moment.isNotNull() & in_ml.admits(F.col("app_cnt"), F.try_divide("oil_ml", "app_cnt"))
-    first = F.min(F.when(passes, F.struct("approved_at", "approval_id", "app_cnt")))
-    return (
-        histories.groupBy(*PAIR)
-        .agg(first.alias("first"))
-        .select(*PAIR, "first.approval_id", "first.approved_at", "first.app_cnt")
-    )
+    rows = visits.withColumns({"month_no": month_number("approved_at"), "app_cnt": F.lit(1)})
+    stretch = list(PAIR)
+    splits = hot_key_splits(visits, PAIR)
+    if splits is not None:
+        stretch.append("slice_no")
+        rows = rows.withColumn("slice_no", F.when(splits > 1, quarter_hour_number("approved_at")))
+        through_slice = _running_totals(Window.partitionBy(*PAIR), "slice_no")
+        openings = (
+            rows.where(splits > 1)
+            .groupBy(*stretch, "month_no")
+            .agg(*(F.sum(name).alias(name) for name in through_slice))
+            .withColumns({name: total - F.col(name) for name, total in through_slice.items()})
+        )
+        rows = rows.unionByName(openings, allowMissingColumns=True)
+
+    # An opening has no time, so it sorts ahead of the visits that it leads.
+    totals = _running_totals(Window.partitionBy(*stretch), "approved_at", "approval_id")
+    return rows.withColumns(totals).where(F.col("approved_at").isNotNull())
+
+
+def first_eligible_visit(rule: Eligibility = STANDARD) -> Column:
+    """An aggregate over a pair's rows of ``with_history``: the first that passes, if any does."""
+    mean_fill = ratio("oil_ml", F.col("app_cnt") * ML_PER_LITRE)
+    visit = F.struct("approved_at", "approval_id", "app_cnt")
+    return F.min(F.when(rule.admits(F.col("app_cnt"), mean_fill), visit))
+
+
+def _running_totals(rows: WindowSpec, *order: str) -> dict[str, Column]:
+    """Sums up to the current row, less the months that have left its usage window."""
+    to_date = rows.orderBy("month_no", *order).rowsBetween(Window.unboundedPreceding, 0)
+    expired = rows.orderBy("month_no").rangeBetween(Window.unboundedPreceding, -WINDOW_MONTHS)
+    return {
+        name: F.sum(name).over(to_date) - F.zeroifnull(F.sum(name).over(expired))
+        for name in ("app_cnt", "oil_ml")
+    }

@@ -32,7 +32,7 @@ _HISTOGRAM_RESOLUTION = 512
 # is seldom missed altogether, just as its many rows would not be.
 _PARTS_PER_CELL = 4
 
-_CELLS_PER_TASK = 10_000
+_CELLS_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -75,15 +75,14 @@ def grid_cells(examples: DataFrame, axis: Axis, max_knots: int) -> DataFrame:
     There are at most ``2 * max_knots ** len(axis.features)`` cells. MLlib splits midway between
     neighbouring values, which is where rows were divided, so its trees apply to raw features.
     """
-    histograms = _histograms(examples, axis)
-    knots = [_contested_values(buckets, max_knots) for buckets in histograms]
+    knots = [_contested_values(buckets, max_knots) for buckets in _histograms(examples, axis)]
     bins = [f"{name}_bin" for name in axis.features]
     binned = Bucketizer(
         splitsArray=[_bin_edges(values) for values in knots],
         inputCols=list(axis.features),
         outputCols=bins,
     ).transform(examples)
-    cells = binned.groupBy(*bins, "label").agg(F.sum("weight").alias("weight"))
+    cells = materialize(binned.groupBy(*bins, "label").agg(F.sum("weight").alias("weight")))
 
     parts = f"least(weight, {_PARTS_PER_CELL})"
     rows = cells.selectExpr(
@@ -96,9 +95,8 @@ def grid_cells(examples: DataFrame, axis: Axis, max_knots: int) -> DataFrame:
         f"explode(sequence(1, {parts})) AS part",
     )
     # Bootstrap draws follow the layout of the rows, so the layout is fixed by their values.
-    most_cells = min(len(CLASSES) * math.prod(map(len, knots)), histograms[0]["n_rows"].sum())
     identity = [*axis.features, "label", "part"]
-    laid_out = rows.repartition(math.ceil(most_cells / _CELLS_PER_TASK), *identity)
+    laid_out = rows.repartition(math.ceil(cells.count() / _CELLS_PER_TASK), *identity)
     assembler = VectorAssembler(inputCols=list(axis.features), outputCol="features")
     vectors = assembler.transform(laid_out.sortWithinPartitions(*identity))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
@@ -155,7 +153,6 @@ def _histograms(examples: DataFrame, axis: Axis) -> list[pd.DataFrame]:
         .groupBy("position", F.floor(F.asinh("value") * _HISTOGRAM_RESOLUTION).alias("bucket"))
         .agg(
             F.min("value").alias("value"),
-            F.count("*").alias("n_rows"),
             *(total(F.when(F.col("label") == c, F.col("weight"))).alias(f"n_{c}") for c in CLASSES),
         )
         .toArrow()

@@ -2,19 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import quarter_hour_number
+from forecourt.operators.skew import hot_key_splits
 from forecourt.runtime import fits_broadcast
 
-# A key with at least this part of the rows is hot, so there are never more than 200 of them.
-HOT_KEY_SHARE = 0.005
-
 # A stream cannot be searched for hot keys beforehand; each of its keys is split this many ways.
-STREAM_SALTS = 16
-
-# Length of the time slices in which an as-of join orders the rows of one key.
-AS_OF_SLICE_MINUTES = 15
+STREAM_SPLITS = 16
 
 
 def lookup(
@@ -27,61 +23,68 @@ def lookup(
 ) -> DataFrame:
     """Join rows with their matches in ``table``, which has one row or a few for each key.
 
-    A table within the session's broadcast limit is left for Spark to broadcast. Beyond it both
-    sides are shuffled on the key plus a salt: the rows of a hot key are scattered, by the column
-    ``spread_by`` and by the partition they come from, and only that key's table row is copied.
-    Adaptive execution alone would not do, since it cannot split a join with a fresh aggregate.
+    A table within the session's broadcast limit is left for Spark to broadcast. Beyond it, hot
+    keys are salted: their rows are scattered, by the column ``spread_by`` and by the partition
+    they come from, and only their table rows are copied. Adaptive execution alone would not do,
+    since it cannot split a join with a fresh aggregate.
 
     ``how`` is ``left`` or ``inner``. Null keys match nothing. If ``rows`` are costly to compute,
     ``like`` names cheaper rows with the same keys, in which hot ones are sought instead.
     """
     if fits_broadcast(table):
         return rows.join(table, list(keys), how)
-    scatter = F.hash(spread_by).cast("bigint")
-    if rows.isStreaming:
-        salts = F.lit(STREAM_SALTS)
-    else:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(_is_hot(like or rows, keys), 4 * partitions).otherwise(1)
-        scatter += F.spark_partition_id()
-    scattered = rows.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    splits = F.lit(STREAM_SPLITS) if rows.isStreaming else hot_key_splits(like or rows, keys)
+    if splits is None:
+        return rows.join(table, list(keys), how)
+    origin = [] if rows.isStreaming else [F.spark_partition_id()]
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by, *origin), splits))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Find hot keys in one pass of bounded memory. A key wrongly taken for hot does no harm."""
-    key_hash = F.xxhash64(*keys)
-    (hot,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()
-    return key_hash.isin(hot)
+def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` with a key in ``news``, or all of them if ``news`` is large.
+
+    This spares a later shuffle most of its rows. It would be pointless if it needed one itself.
+    """
+    mentioned = news.select(*keys).distinct()
+    return history.join(mentioned, list(keys), "left_semi") if fits_broadcast(mentioned) else history
 
 
 def as_of(
-    rows: DataFrame, updates: DataFrame, key: str, at: str, order: str, value: str
+    rows: DataFrame,
+    updates: DataFrame,
+    key: str,
+    at: str,
+    order: str,
+    value: str,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the ``value`` of its key's latest update at or before the row's time.
 
     Both sides have the columns ``key`` and ``at``. Among updates of one instant the highest
-    ``order`` wins. An update's value must not be null (wrap it in a struct); a row that no
-    update precedes gets null.
+    ``order`` wins. An update's value must not be null; a row that no update precedes gets null.
+    ``like`` is as in ``lookup``.
 
-    Rows are never paired with updates, and no task sees all rows of a key. Time is cut into
-    slices; one short row per key and slice finds the value in force when the slice opens, and
-    each slice is then ordered on its own.
+    Rows are never paired with updates; both are sorted into one timeline per key. The timeline
+    of a hot key is cut into quarter hours, each led by the value in force when it opens.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    time_slice = F.floor(F.timestamp_diff("MINUTE", epoch, F.col(at)) / AS_OF_SLICE_MINUTES)
-    events = rows.withColumn("_slice", time_slice)
-    changes = updates.select(key, at, F.col(order).alias("_order"), value, time_slice.alias("_slice"))
-
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        changes.unionByName(events.select(key, "_slice"), allowMissingColumns=True)
-        .groupBy(key, "_slice")
-        .agg(F.max_by(value, F.struct(at, "_order")).alias("closing"))
-        .select(key, "_slice", F.last("closing", ignorenulls=True).over(earlier).alias(value))
-        .where(F.col(value).isNotNull())
-    )
+    changes = updates.select(key, at, F.col(order).alias("_order"), value)
+    timeline = rows.unionByName(changes, allowMissingColumns=True)
+    splits = hot_key_splits((like or rows).select(key).union(changes.select(key)), [key])
+    if splits is None:
+        timeline = timeline.withColumn("_slice", F.lit(0))
+    else:
+        timeline = timeline.withColumn("_slice", F.when(splits > 1, quarter_hour_number(at)))
+        before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        openings = (
+            timeline.where(splits > 1)
+            .groupBy(key, "_slice")
+            .agg(F.max_by(value, F.when(F.isnotnull(value), F.struct(at, "_order"))).alias("last"))
+            .select(key, "_slice", F.last("last", ignorenulls=True).over(before).alias(value))
+            .where(F.isnotnull(value))
+        )
+        timeline = timeline.unionByName(openings, allowMissingColumns=True)
 
     # An opening has no time and sorts first; a row has no order and sorts after its instant.
     so_far = (
@@ -90,9 +93,7 @@ def as_of(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        events.unionByName(changes, allowMissingColumns=True)
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumn("_in_force", F.last(value, ignorenulls=True).over(so_far))
-        .where(F.col(value).isNull())
+        timeline.withColumn("_in_force", F.last(value, ignorenulls=True).over(so_far))
+        .where(F.isnull(value))
         .select(*rows.columns, F.col("_in_force").alias(value))
     )

@@ -83,7 +83,7 @@ def district_sales_as_of(approvals: DataFrame, stations: DataFrame, changes: Dat
     ).distinct()
     sales = visits(approvals).select("reg_no", "approved_at", "app_amt")
     per_station = (
-        as_of(sales, moves, key="reg_no", at="approved_at", order="change_id", value="moved_to")
+        as_of(sales, moves, "reg_no", "approved_at", "change_id", "moved_to", like=approvals)
         .groupBy("reg_no", month_tag("approved_at").alias("ym"), "moved_to")
         .agg(F.count("*").alias("app_cnt"), F.sum("app_amt").alias("app_amt"))
     )

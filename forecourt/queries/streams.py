@@ -59,8 +59,9 @@ def stream_loyal_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both centres of every axis after each batch of usage, with older rows fading."""
     job = SegmentRefresh(spark, scratch_folder(spark, "centres"))
-    usage = Inputs(spark, data_dir).usage
-    return job.catch_up(replay_by_member(usage, scratch_folder(spark, "feed")))
+    for feed in replay_by_member(Inputs(spark, data_dir).usage, scratch_folder(spark, "feed")):
+        job.catch_up(feed)
+    return job.read()
 
 
 def _replayed(table: DataFrame) -> DataFrame:

@@ -1,44 +1,46 @@
 """Streams of delivered files, and the replay of a stored table as such a stream."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.draws import DEFAULT_SEED, one_of
-from forecourt.runtime import estimated_bytes
 from forecourt.schemas import Schema, ddl
 
 REPLAY_BATCHES = 3
 
-_SMALLEST_FILE_BYTES = 1 << 20
-_LARGEST_FILE_BYTES = 128 << 20
+_SMALLEST_FILE_ROWS = 20_000
+_LARGEST_FILE_ROWS = 4_000_000
 
 
-def deliveries(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int) -> DataFrame:
-    """The Parquet files that appear in ``folder``, oldest first."""
-    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def deliveries(
+    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear in ``folder``, oldest first; by default all new ones at once."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(ddl(schema)).options(**limit).parquet(folder)
 
 
 def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Deliver a table in several batches of mixed order, to backfill a streaming job."""
-    files = _files_per_batch(rows, batches)
-    rows.repartition(files * batches).write.parquet(folder)
-    return deliveries(rows.sparkSession, folder, dict(rows.dtypes), files)
-
-
-def replay_by_member(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Like ``replay``, in a reproducible order and with all rows of a member in one batch."""
-    files = _files_per_batch(rows, batches)
-    batch_no = one_of(batches, "replay", DEFAULT_SEED, "member_no")
-    for batch in range(1, batches + 1):
-        rows.where(batch_no == batch).repartition(files).write.parquet(folder, mode="append")
-    return deliveries(rows.sparkSession, folder, dict(rows.dtypes), files)
-
-
-def _files_per_batch(rows: DataFrame, batches: int) -> int:
-    """Enough files to occupy the cluster, unless they would be tiny, and none of them huge."""
-    size = estimated_bytes(rows) / batches
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(size / _SMALLEST_FILE_BYTES))
-    return max(1, busy, math.ceil(size / _LARGEST_FILE_BYTES))
+    """Deliver a table in several batches, to backfill a streaming job.
+
+    It is cut, without a shuffle, into enough files for each batch to occupy the cluster.
+    """
+    spark = rows.sparkSession
+    batch_rows = math.ceil(rows.count() / batches) or 1
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(batch_rows / _SMALLEST_FILE_ROWS))
+    file_rows = min(math.ceil(batch_rows / busy), _LARGEST_FILE_ROWS)
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return deliveries(spark, folder, dict(rows.dtypes), math.ceil(n_files / batches))
+
+
+def replay_by_member(
+    rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES
+) -> Iterator[DataFrame]:
+    """Deliver a table a random part of its members at a time, yielding the stream after each."""
+    part = one_of(batches, "replay", DEFAULT_SEED, "member_no")
+    for part_no in range(1, batches + 1):
+        rows.where(part == part_no).write.parquet(folder, mode="append")
+        yield deliveries(rows.sparkSession, folder, dict(rows.dtypes))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.first_eligible import first_eligible_visits
-from forecourt.operators.joins import lookup
+from forecourt.operators.first_eligible import first_eligible_visit, with_history
+from forecourt.operators.joins import narrow_to
 from forecourt.operators.visits import visits
 from forecourt.schemas import PAIR
 from forecourt.sources.keyed_table import KeyedTable
@@ -28,12 +28,18 @@ class NewlyEligible(StreamJob):
         self._visits = PartitionedTable(spark, f"{folder}/visits", _LOGGED, "batch_no")
         self.table = KeyedTable(spark, f"{folder}/table", _FINDING, PAIR)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return visits(stream).select(*_VISIT, "oil_ml")
+
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._visits.partition(batch_no).replace(visits(batch).select(*_VISIT, "oil_ml"))
-        touched = arrived.select(*PAIR).distinct()
-        logged = self._visits.read().drop("batch_no")
-        history = lookup(logged, touched, PAIR, spread_by="approval_id", how="inner").distinct()
-        findings = first_eligible_visits(history)
+        arrived = self._visits.partition(batch_no).replace(batch)
+        findings = (
+            with_history(narrow_to(self._visits.read(), arrived, PAIR))
+            .groupBy(*PAIR)
+            .agg(first_eligible_visit().alias("visit"), F.max("batch_no").alias("last_seen"))
+            .where(F.col("last_seen") == batch_no)
+            .select(*PAIR, "visit.*")
+        )
         self.table.merge(findings, batch_no, delete_when=F.col("approval_id").isNull())
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ from forecourt.functions.labels import class_share, reaches_cutoff
 from forecourt.functions.numeric import ratio
 from forecourt.operators.eligibility import STANDARD
 from forecourt.operators.forest import Forest
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, narrow_to
 from forecourt.operators.reshape import as_rows
 from forecourt.operators.scoring import score_by_axis
 from forecourt.schemas import PAIR
@@ -80,23 +80,24 @@ class LoyalShare(StreamJob):
         return known.withColumn("is_eligible", counted).select(*_LOYALTY_INPUTS)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        touched = self._rows.partition(batch_no).replace(batch).select("member_no").distinct()
-        self.table.add(self._count_changes(touched, batch_no), batch_no)
+        arrived = self._rows.partition(batch_no).replace(batch)
+        logged = self._rows.read().withColumn("is_old", F.col("batch_no") < batch_no)
+        self.table.add(self._count_changes(narrow_to(logged, arrived, ["member_no"])), batch_no)
 
     def read(self) -> DataFrame:
         share = class_share(*REGULAR.count_columns)
         return self.table.read().withColumn(REGULAR.share_column, share)
 
-    def _count_changes(self, members: DataFrame, batch_no: int) -> DataFrame:
+    def _count_changes(self, logged: DataFrame) -> DataFrame:
         """Per station and member: 1 for a class that they enter, -1 for one that they leave."""
-        logged = self._rows.read().withColumn("is_old", F.col("batch_no") < batch_no)
         totals = (
-            lookup(logged, members, ["member_no"], spread_by="reg_no", how="inner")
-            .groupBy("member_no")
+            logged.groupBy("member_no")
             .agg(
                 F.sum(F.when(F.col("is_old"), F.col("app_cnt"))).alias("old_total"),
                 F.sum("app_cnt").alias("new_total"),
+                F.bool_and("is_old").alias("is_unchanged"),
             )
+            .where("NOT is_unchanged")
         )
         before_and_after = as_rows(
             [
