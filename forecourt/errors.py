@@ -9,5 +9,13 @@ class TrainingError(ValueError):
     """The rows cannot be divided into two classes."""
 
 
+class MissingClassError(TrainingError):
+    """The rows given to a forest lack one of the two classes."""
+
+    def __init__(self, axis: str, label: int):
+        super().__init__(f"axis {axis}: no training row is in class {label}")
+        self.label = label
+
+
 class ModelError(ValueError):
     """A stored forest is missing, damaged or made for another axis."""

@@ -1,6 +1,6 @@
 """Which customers are analysed, and what the rule leaves out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -76,17 +76,17 @@ def threshold_sweep(
     Rows are not repeated per combination. A member or station qualifies exactly if its most
     visited row within the fill limit does, so one maximum per fill limit answers them all.
     """
-    limits = list(product(min_visits, max_fills))
-
-    def passes(visits: int, fill: int) -> Column:
-        return replace(STANDARD, min_visits=visits, max_fill=fill).holds()
+    passes = {
+        (visits, fill): replace(STANDARD, min_visits=visits, max_fill=fill).holds()
+        for visits, fill in product(min_visits, max_fills)
+    }
 
-    def per_limit(rows: DataFrame, measures) -> DataFrame:
+    def per_limit(rows: DataFrame, measures: Callable[[int, int], dict[str, Column]]) -> DataFrame:
         return aggregate_as_rows(
-            rows, ({"min_visits": v, "max_fill": f, **measures(v, f)} for v, f in limits)
+            rows, ({"min_visits": v, "max_fill": f, **measures(v, f)} for v, f in passes)
         )
 
-    candidates = usage.where(passes(min(min_visits), max(max_fills)))
+    candidates = usage.where(passes[min(min_visits), max(max_fills)])
     most_visits = [
         F.max(F.when(F.col("avg_oil_amt") <= fill, F.col("app_cnt"))).alias(f"up_to_{fill}")
         for fill in max_fills
@@ -99,8 +99,8 @@ def threshold_sweep(
     volume = per_limit(
         candidates,
         lambda v, f: {
-            "n_rows": F.count_if(passes(v, f)),
-            "app_amt": F.sum(F.when(passes(v, f), F.col("app_amt"))),
+            "n_rows": F.count_if(passes[v, f]),
+            "app_amt": F.sum(F.when(passes[v, f], F.col("app_amt"))),
         },
     )
     figures = ("n_rows", "n_members", "n_stations", "app_amt")

@@ -37,7 +37,7 @@ def confusion_counts(verdicts: DataFrame, axes: Sequence[Axis]) -> DataFrame:
 
 
 def confusion_table(counts: DataFrame) -> DataFrame:
-    """Two rows per axis, captioned by ``predicted``, with the columns ``actual_1``, ``actual_0``."""
+    """Two rows per axis, captioned by ``predicted``, with ``actual_1`` and ``actual_0``."""
     return counts.groupBy("axis", "predicted").agg(
         *(
             total(F.when(F.col("actual") == label, F.col("n_rows"))).alias(f"actual_{label}")

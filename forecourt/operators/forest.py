@@ -105,6 +105,8 @@ class Forest:
                 if node.vote == 1:
                     yield low, high
                 continue
+            if node.threshold is None or math.isnan(node.threshold):
+                raise ModelError(f"a split in a {self.axis.name} tree has no threshold")
             slot = features.index(node.feature)
             if node.threshold > low[slot]:
                 below = [*high[:slot], min(high[slot], node.threshold), *high[slot + 1 :]]

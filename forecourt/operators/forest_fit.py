@@ -10,6 +10,7 @@ import re
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.axes import CLASSES, Axis, LoyaltyForm
-from forecourt.errors import TrainingError
+from forecourt.errors import MissingClassError, TrainingError
 from forecourt.functions.draws import DEFAULT_SEED
 from forecourt.functions.numeric import total
 from forecourt.operators.forest import Forest, Node
@@ -82,25 +83,12 @@ def grid_cells(examples: DataFrame, axis: Axis, max_knots: int) -> DataFrame:
         inputCols=list(axis.features),
         outputCols=bins,
     ).transform(examples)
-    cells = materialize(binned.groupBy(*bins, "label").agg(F.sum("weight").alias("weight")))
-
-    parts = f"least(weight, {_PARTS_PER_CELL})"
-    rows = cells.selectExpr(
-        *(
-            f"element_at(array({', '.join(f'{v!r}D' for v in values.tolist())}), int({no})) AS {name}"
-            for name, no, values in zip(axis.features, bins, knots)
-        ),
-        "label",
-        f"weight / {parts} AS weight",
-        f"explode(sequence(1, {parts})) AS part",
-    )
-    # Bootstrap draws follow the layout of the rows, so the layout is fixed by their values.
-    identity = [*axis.features, "label", "part"]
-    laid_out = rows.repartition(math.ceil(cells.count() / _CELLS_PER_TASK), *identity)
-    assembler = VectorAssembler(inputCols=list(axis.features), outputCol="features")
-    vectors = assembler.transform(laid_out.sortWithinPartitions(*identity))
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-    return materialize(vectors.select("features", "label", "weight")).withMetadata("label", two_classes)
+    snapped = [
+        f"element_at(array({', '.join(f'{knot!r}D' for knot in own)}), int({bin_no})) AS {name}"
+        for name, bin_no, own in zip(axis.features, bins, knots)
+    ]
+    cells = binned.groupBy(*bins, "label").agg(F.sum("weight").alias("weight"))
+    return _as_training_set(materialize(cells.selectExpr(*snapped, "label", "weight")), axis)
 
 
 def grow_forest(
@@ -145,6 +133,22 @@ def read_trees(description: str, features: Sequence[str]) -> list[list[Node]]:
     return trees
 
 
+def _as_training_set(cells: DataFrame, axis: Axis) -> DataFrame:
+    """Cells as feature vectors, laid out by value, since the bootstrap follows the layout."""
+    parts = F.least("weight", F.lit(_PARTS_PER_CELL))
+    identity = [*axis.features, "label", "part"]
+    rows = (
+        cells.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+        .withColumn("weight", F.col("weight") / parts)
+        .repartition(math.ceil(cells.count() / _CELLS_PER_TASK), *identity)
+        .sortWithinPartitions(*identity)
+    )
+    vectors = VectorAssembler(inputCols=list(axis.features), outputCol="features").transform(rows)
+    training_set = materialize(vectors.select("features", "label", "weight"))
+    # Told the number of classes, MLlib spends no pass on finding it.
+    return training_set.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+
+
 def _histograms(examples: DataFrame, axis: Axis) -> list[pd.DataFrame]:
     """Per feature, its buckets in order, each with a value and the weight of both classes."""
     values = F.array(*(F.col(name).cast("double") for name in axis.features))
@@ -160,11 +164,11 @@ def _histograms(examples: DataFrame, axis: Axis) -> list[pd.DataFrame]:
     )
     for label in CLASSES:
         if not buckets[f"n_{label}"].any():
-            raise TrainingError(f"axis {axis.name}: no training row is in class {label}")
+            raise MissingClassError(axis.name, label)
     return [own for _, own in buckets.sort_values("value").groupby("position")]
 
 
-def _contested_values(buckets: pd.DataFrame, max_knots: int) -> np.ndarray:
+def _contested_values(buckets: pd.DataFrame, max_knots: int) -> list[float]:
     """Spread the knots evenly over the rows that lie where the classes meet.
 
     The best split is never inside a stretch of values that holds one class only (Fayyad and
@@ -174,16 +178,16 @@ def _contested_values(buckets: pd.DataFrame, max_knots: int) -> np.ndarray:
     changes = purity[1:] != purity[:-1]
     contested = buckets[(purity == 0) | np.append(changes, False) | np.append(False, changes)]
     if len(contested) <= max_knots:
-        return contested["value"].to_numpy()
+        return contested["value"].tolist()
     ranks = (contested["n_0"] + contested["n_1"]).cumsum().to_numpy()
     picks = np.searchsorted(ranks, np.linspace(ranks[0], ranks[-1], max_knots))
-    return contested["value"].to_numpy()[np.unique(picks)]
+    return contested["value"].iloc[np.unique(picks)].tolist()
 
 
-def _bin_edges(knots: np.ndarray) -> list[float]:
+def _bin_edges(knots: Sequence[float]) -> list[float]:
     """Edges that put the values nearest to knot ``i`` in bin ``i + 1``; a midpoint goes down.
 
     Bin 0 stays empty. It gives a feature with one knot the two bins that Bucketizer demands.
     """
-    midpoints = (knots[:-1] + knots[1:]) / 2
-    return [-math.inf, *np.nextafter([-math.inf, *midpoints], math.inf).tolist(), math.inf]
+    midpoints = [(lower + upper) / 2 for lower, upper in pairwise(knots)]
+    return [-math.inf, *(math.nextafter(x, math.inf) for x in [-math.inf, *midpoints]), math.inf]

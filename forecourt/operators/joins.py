@@ -48,7 +48,9 @@ def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataF
     This spares a later shuffle most of its rows. It would be pointless if it needed one itself.
     """
     mentioned = news.select(*keys).distinct()
-    return history.join(mentioned, list(keys), "left_semi") if fits_broadcast(mentioned) else history
+    if not fits_broadcast(mentioned):
+        return history
+    return history.join(mentioned, list(keys), "left_semi")
 
 
 def as_of(
@@ -76,7 +78,8 @@ def as_of(
         timeline = timeline.withColumn("_slice", F.lit(0))
     else:
         timeline = timeline.withColumn("_slice", F.when(splits > 1, quarter_hour_number(at)))
-        before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        slices = Window.partitionBy(key).orderBy("_slice")
+        before = slices.rowsBetween(Window.unboundedPreceding, -1)
         openings = (
             timeline.where(splits > 1)
             .groupBy(key, "_slice")

@@ -53,6 +53,10 @@ class Clustering:
     def cost(self) -> float:
         return float(self.costs.sum())
 
+    @property
+    def size(self) -> int:
+        return int(self.sizes.sum())
+
     @property
     def smallest_size(self) -> int:
         return int(self.sizes[self.sizes > 0].min())

@@ -1,6 +1,6 @@
 """Members across stations: their totals, and the soundness of their loyalty figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.axes import REGULAR
@@ -46,7 +46,7 @@ def counter_mismatches(usage: DataFrame) -> DataFrame:
     )
     claims = rows.groupBy("member_no", "use_reg_cnt", "max_reg_use_cnt").count()
 
-    def wrong(claim: str, fact: str):
+    def wrong(claim: str, fact: str) -> Column:
         return total(F.when(~F.col(claim).eqNullSafe(F.col(fact)), F.col("count")))
 
     return (

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import uniform
@@ -28,21 +28,34 @@ class Candidates:
     points: np.ndarray
     weights: np.ndarray
 
-    def random_start(self, k: int, random: np.random.Generator) -> Start:
-        """Draw by k-means++: ``k`` centres, or all distinct candidates if they are fewer."""
-        centres = np.empty((0, len(SLOTS)))
-        odds = self.weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, random.choice(self.points, p=odds / odds.sum())])
-            odds = self.weights * self._distances(centres).min(axis=0)
-        return Start(self.group_no, centres)
+    def random_pairs(self, n_starts: int, random: np.random.Generator) -> list[Start]:
+        """Two-centre starts by k-means++, stratified so that they range from near to far apart."""
+        starts = []
+        for stratum in range(n_starts):
+            first = self._draw(1, random)
+            (distances,) = self._distances(first)
+            outwards = np.argsort(distances)
+            odds = (self.weights * distances)[outwards].cumsum()
+            reach = (stratum + 1 - random.random()) / n_starts * odds[-1]
+            second = self.points[outwards[np.searchsorted(odds, reach)]]
+            starts.append(Start(self.group_no, np.vstack([first, second])))
+        return starts
 
     def good_start(self, k: int, random: np.random.Generator) -> Start:
         """The tightest of several random starts, each first settled among the candidates."""
-        tries = [self._polish(self.random_start(k, random).centres) for _ in range(_TRIES)]
+        tries = [self._polish(self._draw(k, random)) for _ in range(_TRIES)]
         best = min(tries, key=lambda centres: self.weights @ self._distances(centres).min(axis=0))
         return Start(self.group_no, best)
 
+    def _draw(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """By k-means++: ``k`` centres, or all distinct candidates if they are fewer."""
+        centres = np.empty((0, len(SLOTS)))
+        odds = self.weights
+        while len(centres) < k and odds.any():
+            centres = np.vstack([centres, random.choice(self.points, p=odds / odds.sum())])
+            odds = self.weights * self._distances(centres).min(axis=0)
+        return centres
+
     def _polish(self, centres: np.ndarray) -> np.ndarray:
         for _ in range(_POLISH_STEPS):
             nearest = self._distances(centres).argmin(axis=0)
@@ -68,9 +81,10 @@ def draw_candidates(points: DataFrame, groups: Sequence[Clustering], seed: int)
     n_points = dict(points.groupBy("group_no").count().collect())
     point, weight = [F.col(slot) for slot in SLOTS], F.col("weight")
 
-    def importance(group: Clustering):
-        remoteness = squared_distance(point, group.means[0]) / (group.cost or 1.0)
-        mix = (1 / n_points[group.group_no] + weight / int(group.sizes[0]) + weight * remoteness) / 3
+    def importance(group: Clustering) -> Column:
+        by_weight = weight / group.size
+        by_distance = weight * squared_distance(point, group.means[0]) / (group.cost or 1.0)
+        mix = (by_weight + by_distance + 1 / n_points[group.group_no]) / 3
         return F.when(F.col("group_no") == group.group_no, mix)
 
     chance = F.least(F.lit(1.0), CANDIDATES_PER_GROUP * F.coalesce(*map(importance, groups)))

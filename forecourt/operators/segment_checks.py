@@ -15,6 +15,7 @@ from forecourt.operators.features import SLOTS, scaled_slots, weighted_points
 from forecourt.operators.seeding import draw_candidates
 from forecourt.operators.segments import (
     AxisSegments,
+    Segments,
     measure_scales,
     require_divisible,
     scaled_points,
@@ -92,7 +93,7 @@ def best_of_starts(features: DataFrame, n_starts: int = 10, seed: int = DEFAULT_
     with cached(scaled_points(points, "axis", scales)) as scaled:
         wholes = kmeans.overall(scaled, len(scales))
         candidates = draw_candidates(scaled, wholes, seed)
-        starts = [group.random_start(2, random) for group in candidates for _ in range(n_starts)]
+        starts = [start for group in candidates for start in group.random_pairs(n_starts, random)]
         results = kmeans.lloyd(scaled, starts)
 
     rows = []
@@ -103,7 +104,7 @@ def best_of_starts(features: DataFrame, n_starts: int = 10, seed: int = DEFAULT_
         costs = [cost_of[result.membership] for result in own]
         best = costs.index(min(costs))
         rows += [
-            (axis, no + 1, whole.smallest_size, whole.cost, cost, result.smallest_size, no == best)
+            (axis, no + 1, whole.size, whole.cost, cost, result.smallest_size, no == best)
             for no, (result, cost) in enumerate(zip(own, costs))
         ]
     return small_frame(
@@ -137,28 +138,28 @@ def _sweep(points: DataFrame, axes: Sequence[str], max_k: int, seed: int) -> lis
         by_k = [whole, *(result for result in results if result.group_no == whole.group_no)]
         for k in range(1, max_k + 1):
             best = min(by_k[:k], key=lambda result: result.cost)
-            rows.append((axis, k, whole.smallest_size, whole.cost, best.cost, best.smallest_size))
+            rows.append((axis, k, whole.size, whole.cost, best.cost, best.smallest_size))
     return rows
 
 
 def _scaled_with_class(segments: AxisSegments) -> DataFrame:
     """Scaled points with the mean, size and cost of their own class and of the other one."""
 
-    def figures(found, label: int) -> tuple:
+    def figures(found: Segments, label: int) -> tuple:
         return found.means[label].tolist(), found.sizes[label], found.costs[label]
 
     classes = small_frame(
         segments.points.sparkSession,
         [
-            (axis.name, label, s.scale.low, s.scale.high, *figures(s, label), *figures(s, 1 - label))
-            for (axis, s), label in product(segments.of.items(), CLASSES)
+            (axis.name, c, s.scale.low, s.scale.high, *figures(s, c), *figures(s, 1 - c))
+            for (axis, s), c in product(segments.of.items(), CLASSES)
         ],
         "axis string, cluster_no int, low array<double>, high array<double>,"
         " mean array<double>, size bigint, cost double,"
         " other_mean array<double>, other_size bigint, other_cost double",
     )
     return (
-        segments.points.withColumn("cluster_no", F.coalesce(segments.class_of_point(), F.lit(0)))
+        segments.points.withColumn("cluster_no", segments.class_of_point())
         .join(F.broadcast(classes), ["axis", "cluster_no"])
         .withColumns(scaled_slots())
         .fillna(0.0, list(SLOTS))

@@ -107,7 +107,9 @@ class AxisSegments:
 
     def class_of_point(self) -> Column:
         """The class of a row of ``points``, on the axis that it belongs to."""
-        return for_own_axis(self.of, lambda a: self.of[a].classify(SLOTS[: len(a.features)]))
+        own = for_own_axis(self.of, lambda a: self.of[a].classify(SLOTS[: len(a.features)]))
+        # It is never null. Saying so keeps a join on it from computing it again in a null check.
+        return F.zeroifnull(own)
 
 
 def fit_segments(
@@ -180,11 +182,9 @@ def require_divisible(scales: Mapping[str, Scale], axes: Sequence[Axis]) -> None
 
 def scaled_points(points: DataFrame, group: str, scales: Mapping[str, Scale]) -> DataFrame:
     """The points of the groups in ``scales`` as k-means takes them, numbered in that order."""
-    ranges = small_frame(
-        points.sparkSession,
-        [(name, no, s.low.tolist(), s.high.tolist()) for no, (name, s) in enumerate(scales.items())],
-        f"{group} string, group_no int, low array<double>, high array<double>",
-    )
+    rows = [(name, no, scale.low, scale.high) for no, (name, scale) in enumerate(scales.items())]
+    schema = f"{group} string, group_no int, low array<double>, high array<double>"
+    ranges = small_frame(points.sparkSession, rows, schema)
     slots = [F.coalesce(value, F.lit(0.0)).alias(slot) for slot, value in scaled_slots().items()]
     return points.join(F.broadcast(ranges), group).select("group_no", "weight", *slots)
 

@@ -1,13 +1,14 @@
 """Training without labels: cluster each axis, then teach a forest to recognise the clusters."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.axes import AXES, Axis, LoyaltyForm
+from forecourt.axes import AXES, CLASSES, Axis, LoyaltyForm
+from forecourt.errors import MissingClassError
 from forecourt.functions.labels import CUTOFF, exceeds_cutoff
 from forecourt.operators.eligibility import STANDARD, Eligibility
 from forecourt.operators.evaluation import confusion_counts, confusion_table
@@ -33,57 +34,64 @@ class TrainingSettings:
 DEFAULT_TRAINING = TrainingSettings()
 
 
+@dataclass(frozen=True)
+class TrainedAxis:
+    """One axis's forest, with the rules that gave a row its class and held it out."""
+
+    forest: Forest
+    class_sizes: Sequence[int]
+    cluster_no: Column
+    is_test: Column
+
+    def judge(self, rows: DataFrame, cutoff: float) -> DataFrame:
+        """Set ``cluster_no``, ``is_test``, ``probability`` and ``predicted``."""
+        return (
+            rows.withColumns({"cluster_no": self.cluster_no, "is_test": self.is_test})
+            .withColumn("probability", self.forest.probability())
+            .withColumn("predicted", exceeds_cutoff("probability", cutoff))
+        )
+
+
 @dataclass(frozen=True)
 class Training:
-    """The outcome of ``train``: a forest per axis, and the rows and clusters behind it."""
+    """The outcome of ``train``, with the feature rows and the weighted points behind it."""
 
     features: DataFrame
-    segments: AxisSegments
-    forests: Sequence[Forest]
-    settings: TrainingSettings
+    points: DataFrame
+    of: Mapping[Axis, TrainedAxis]
+    cutoff: float
+
+    @property
+    def forests(self) -> list[Forest]:
+        return [trained.forest for trained in self.of.values()]
 
     def labelled_rows(self, axis: Axis) -> DataFrame:
-        """The axis's rows with ``is_test``, ``cluster_no``, ``probability`` and ``predicted``."""
-        (forest,) = (forest for forest in self.forests if forest.axis == axis)
-        return (
-            self.features.where(is_usable(axis))
-            .withColumn("cluster_no", self.segments.class_of_row(axis))
-            .withColumn("probability", forest.probability())
-            .withColumn("predicted", exceeds_cutoff("probability", self.settings.cutoff))
-        )
+        """Every row usable on the axis, with its cluster beside the forest's verdict."""
+        return self.of[axis].judge(self.features.where(is_usable(axis)), self.cutoff)
 
     def confusion(self) -> DataFrame:
         """The held-out confusion tables. They measure agreement with the clusters, not truth."""
-
-        def verdicts(forest: Forest) -> DataFrame:
-            return of_axis(self.segments.points.where("is_test"), forest.axis).select(
-                "axis",
-                "weight",
-                self.segments.class_of_row(forest.axis).alias("actual"),
-                exceeds_cutoff(forest.probability(), self.settings.cutoff).alias("predicted"),
-            )
-
-        held_out = reduce(DataFrame.union, map(verdicts, self.forests))
-        return confusion_table(confusion_counts(held_out, list(self.segments.of)))
+        verdicts = (
+            trained.judge(of_axis(self.points, axis), self.cutoff)
+            .where("is_test")
+            .selectExpr("axis", "cluster_no AS actual", "predicted", "weight")
+            for axis, trained in self.of.items()
+        )
+        return confusion_table(confusion_counts(reduce(DataFrame.union, verdicts), list(self.of)))
 
     def with_class_sizes(self, confusion: DataFrame) -> DataFrame:
         """Put each axis's ``n_rows`` and ``n_class_1`` beside its confusion table."""
-        of = self.segments.of
-        return confusion.select(
-            "axis",
-            "predicted",
-            for_own_axis(of, lambda a: F.lit(sum(of[a].sizes))).cast("bigint").alias("n_rows"),
-            for_own_axis(of, lambda a: F.lit(of[a].sizes[1])).cast("bigint").alias("n_class_1"),
-            "actual_1",
-            "actual_0",
-        )
+        sizes = for_own_axis(self.of, lambda axis: F.lit(self.of[axis].class_sizes))
+        n_class_0, n_class_1 = (sizes[label].cast("bigint") for label in CLASSES)
+        sized = confusion.withColumns({"n_rows": n_class_0 + n_class_1, "n_class_1": n_class_1})
+        return sized.select("axis", "predicted", "n_rows", "n_class_1", "actual_1", "actual_0")
 
     def importances(self) -> DataFrame:
         """One row per axis and feature; an axis's importances add up to 1."""
         rows = [
-            (forest.axis.name, feature, sum(self.segments.of[forest.axis].sizes), importance)
-            for forest in self.forests
-            for feature, importance in zip(forest.axis.features, forest.importances)
+            (axis.name, feature, sum(trained.class_sizes), importance)
+            for axis, trained in self.of.items()
+            for feature, importance in zip(axis.features, trained.forest.importances)
         ]
         schema = "axis string, feature string, n_rows bigint, importance double"
         return small_frame(self.features.sparkSession, rows, schema)
@@ -103,10 +111,22 @@ def train(
         by_pair=False,
     )
     segments = fit_segments(features, axes, keep=["is_test"])
-
-    def fit(axis: Axis) -> Forest:
-        examples = of_axis(segments.points.where("NOT is_test"), axis)
-        labelled = examples.withColumn("label", segments.class_of_row(axis))
-        return fit_forest(labelled, axis, settings.forest, settings.loyalty_form)
-
-    return Training(features, segments, in_parallel(usage.sparkSession, fit, axes), settings)
+    trained = in_parallel(usage.sparkSession, lambda a: _train_axis(segments, a, settings), axes)
+    return Training(features, segments.points, dict(zip(axes, trained)), settings.cutoff)
+
+
+def _train_axis(segments: AxisSegments, axis: Axis, settings: TrainingSettings) -> TrainedAxis:
+    """A class of a few outliers may be drawn for evaluation entirely; it is trained on instead."""
+    cluster_no = segments.class_of_row(axis)
+    points = of_axis(segments.points, axis).withColumn("label", cluster_no)
+    tested_classes = set(CLASSES)
+    while True:
+        is_test = F.col("is_test") & cluster_no.isin(tested_classes)
+        try:
+            forest = fit_forest(
+                points.where(~is_test), axis, settings.forest, settings.loyalty_form
+            )
+        except MissingClassError as missing:
+            tested_classes.remove(missing.label)
+        else:
+            return TrainedAxis(forest, segments.of[axis].sizes, cluster_no, is_test)

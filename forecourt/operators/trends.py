@@ -69,7 +69,9 @@ def sales_by_month(approvals: DataFrame, first_month: str, last_month: str) -> D
     )
 
 
-def district_sales_as_of(approvals: DataFrame, stations: DataFrame, changes: DataFrame) -> DataFrame:
+def district_sales_as_of(
+    approvals: DataFrame, stations: DataFrame, changes: DataFrame
+) -> DataFrame:
     """Monthly sales per district, each visit credited to where its station was at that moment.
 
     Before its first change a station is where the master has it; while closed it is nowhere.

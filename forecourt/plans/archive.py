@@ -21,16 +21,19 @@ class ApprovalArchive:
     path: str
 
     def write(self, approvals: DataFrame) -> None:
-        """Replace the folder of each month that occurs in ``approvals``."""
+        """Replace the folder of each month that occurs in ``approvals``.
+
+        Spark stages the new folders and swaps them in only when all are written.
+        """
+        once = schemas.conform(approvals, schemas.APPROVALS, "approvals").distinct()
         ym = F.coalesce(month_tag("approved_at"), F.lit(UNKNOWN_MONTH))
-        writer = _once(approvals).withColumn("ym", ym).write.partitionBy("ym")
+        writer = once.withColumn("ym", ym).write.partitionBy("ym")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def write_month(self, approvals: DataFrame, month: str) -> None:
         """Replace one month's folder with that month's part of ``approvals``."""
         parsed = Month.parse(month)
-        own = _once(approvals.where(in_months("approved_at", parsed, parsed)))
-        own.write.parquet(f"{self.path}/ym={parsed}", mode="overwrite")
+        self.write(approvals.where(in_months("approved_at", parsed, parsed)))
 
     def read(self) -> DataFrame:
         schema = schemas.ddl({**schemas.APPROVALS, "ym": "string"})
@@ -52,7 +55,3 @@ class ApprovalArchive:
                 total(F.length("memo")).alias("memo_chars"),
             )
         )
-
-
-def _once(approvals: DataFrame) -> DataFrame:
-    return schemas.conform(approvals, schemas.APPROVALS, "approvals").distinct()

@@ -10,7 +10,7 @@ from forecourt.operators.forest import Forest
 from forecourt.operators.scoring import score_by_axis
 from forecourt.operators.trends import counters_for_windows
 from forecourt.operators.visits import usage_from_counters
-from forecourt.runtime import in_parallel
+from forecourt.runtime import in_parallel, materialize
 from forecourt.sources.tables import PartitionedTable
 
 _HISTORY = {
@@ -44,11 +44,12 @@ class ShareHistory:
 
         def publish_month(month: str) -> None:
             usage = usage_from_counters(monthly, stations, month)
-            self._table.partition(month).replace(
+            shares = materialize(
                 score_by_axis(usage, forests, keep=["reg_no"])
                 .groupBy("reg_no", "axis")
                 .agg(F.count("*").alias("n_rows"), F.avg("predicted").alias("share"))
             )
+            self._table.partition(month).replace(shares)
 
         in_parallel(monthly.sparkSession, publish_month, sorted(set(months)))
 

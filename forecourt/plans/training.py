@@ -11,7 +11,6 @@ from forecourt.months import Month
 from forecourt.operators.evaluation import confusion_table
 from forecourt.operators.forest import Forest
 from forecourt.operators.hand_labels import confusion_with_labels
-from forecourt.operators.quality import table_shape
 from forecourt.operators.training import DEFAULT_TRAINING, Training, TrainingSettings, train
 from forecourt.runtime import in_parallel, materialize
 from forecourt.sources.models import ModelStore
@@ -56,7 +55,7 @@ def ensure_models(
 
 def training_summary(training: Training, store: ModelStore, month: str) -> DataFrame:
     """The stored confusion tables of a run, beside the sizes of its classes."""
-    return training.with_class_sizes(store.load_confusion(month, list(training.segments.of)))
+    return training.with_class_sizes(store.load_confusion(month, list(training.of)))
 
 
 def audit_forests(
@@ -68,7 +67,3 @@ def audit_forests(
     confusion = materialize(confusion_table(confusion_with_labels(usage, labels, forests)))
     in_parallel(usage.sparkSession, lambda axis: store.save_confusion(confusion, axis, month), axes)
     return store.load_confusion(month, axes)
-
-
-def log_shape(rows: DataFrame, name: str) -> None:
-    log.info("%s has %d rows and %d columns", name, *table_shape(rows).first())

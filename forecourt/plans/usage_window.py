@@ -26,6 +26,9 @@ class UsageWindow:
         self._totals = KeyedTable(spark, f"{path}/totals", _TOTALS, PAIR)
         self._marks = PartitionedTable(spark, f"{path}/marks", _MARKS, "ym")
 
+    def exists(self) -> bool:
+        return bool(self._totals.versions())
+
     def start(self, approvals: DataFrame, month: str) -> None:
         """Store the first window in full."""
         first = Month.parse(month)

@@ -1,13 +1,17 @@
-"""The check that runs before training or scoring."""
+"""The checks that run before training or scoring."""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators.quality import with_faults
+from forecourt.operators.quality import table_shape, with_faults
 from forecourt.runtime import in_parallel, materialize
 from forecourt.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def validate_usage(usage: DataFrame, clean: Table, quarantine: Table) -> DataFrame:
     """Put each usage row in one of two tables, and return the quarantined ones with ``reasons``."""
@@ -16,3 +20,7 @@ def validate_usage(usage: DataFrame, clean: Table, quarantine: Table) -> DataFra
     outputs = [(quarantine, checked.where(~sound)), (clean, checked.where(sound).drop("reasons"))]
     flagged, _ = in_parallel(usage.sparkSession, lambda out: out[0].replace(out[1]), outputs)
     return flagged
+
+
+def log_shape(rows: DataFrame, name: str) -> None:
+    log.info("%s has %d rows and %d columns", name, *table_shape(rows).first())

@@ -108,5 +108,6 @@ listed AS (SELECT reg_no, count(*) AS times FROM fuel_stations GROUP BY reg_no)
 SELECT reg_no, coalesce(times, 0) AS n_listings, coalesce(n, 0) AS n_rows,
     coalesce(eligible, 0) AS n_eligible, coalesce(amount, 0) AS app_amt,
     CASE WHEN times IS NULL THEN 'unlisted' WHEN n IS NULL THEN 'no_usage'
-        WHEN eligible = 0 THEN 'none_eligible' WHEN times > 1 THEN 'repeated' ELSE 'ok' END AS status
+        WHEN eligible = 0 THEN 'none_eligible' WHEN times > 1 THEN 'repeated'
+        ELSE 'ok' END AS status
 FROM used FULL JOIN listed USING (reg_no) WHERE reg_no IS NOT NULL"""

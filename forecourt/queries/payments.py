@@ -31,7 +31,7 @@ def usage_from_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_window_roll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the window as known at the end of the month before, roll it on, and show the changes."""
+    """Store last month's window as it was known then, roll it on, and show the changes."""
     approvals = Inputs(spark, data_dir).approvals
     month_before = Month.parse(LAST_PAYMENT_MONTH) - 1
     window = UsageWindow(spark, scratch_folder(spark, "usage-window"))

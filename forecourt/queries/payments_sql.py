@@ -16,7 +16,8 @@ USAGE_WINDOW_ROLL = f"""
 WITH {VISITS}, earlier AS (
     SELECT {_PAIR_TOTALS} AS was FROM visits
     WHERE ym BETWEEN '202101' AND '202106' AND received_at < '2021-07-01' GROUP BY ALL),
-later AS (SELECT {_PAIR_TOTALS} AS now FROM visits WHERE ym BETWEEN '202102' AND '202107' GROUP BY ALL)
+later AS (
+    SELECT {_PAIR_TOTALS} AS now FROM visits WHERE ym BETWEEN '202102' AND '202107' GROUP BY ALL)
 SELECT reg_no, member_no, coalesce(now[1], 0) AS app_cnt, coalesce(now[2], 0) AS app_amt,
     coalesce(now[3], 0) AS oil_ml,
     CASE WHEN was IS NULL THEN 'inserted' WHEN now IS NULL THEN 'deleted'
@@ -71,10 +72,12 @@ FROM listed FULL JOIN latest USING (reg_no) WHERE is_closed IS NOT TRUE"""
 DISTRICT_SALES_AS_OF = f"""
 WITH {VISITS}, {DISTRICTS}, credited AS (
     SELECT ym, v.reg_no, app_amt,
-        CASE WHEN change_id IS NULL THEN gungu_cd WHEN NOT is_closed THEN left(h_code, 5) END AS code
+        CASE WHEN change_id IS NULL THEN gungu_cd
+            WHEN NOT is_closed THEN left(h_code, 5) END AS code
     FROM visits v LEFT JOIN districts USING (reg_no)
     LEFT JOIN station_changes c ON c.reg_no = v.reg_no AND changed_at <= approved_at
-    QUALIFY row_number() OVER (PARTITION BY approval_id ORDER BY changed_at DESC, change_id DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY approval_id
+                               ORDER BY changed_at DESC, change_id DESC) = 1)
 SELECT ym, coalesce(code, 'unknown') AS gungu_cd, count(*) AS app_cnt,
     {summed("app_amt")} AS app_amt, count(DISTINCT reg_no) AS n_stations
 FROM credited GROUP BY ALL"""

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from forecourt.axes import AXES, COMMUTE, FULL, REGULAR, ROW_AXES, WEEKEND, Axis, LoyaltyForm
 from forecourt.functions import dates
 from forecourt.functions.labels import exceeds_cutoff
-from forecourt.operators import eligibility, features, hand_labels, quality, report, shares, stations
+from forecourt.operators import (
+    eligibility,
+    features,
+    hand_labels,
+    quality,
+    report,
+    shares,
+    stations,
+)
 from forecourt.operators.scoring import score, score_by_axis
 from forecourt.plans.training import train_models
 from forecourt.queries.defaults import CURRENT_VERSION, USAGE_MONTH, new_catalog_table, new_store
@@ -136,7 +144,9 @@ def threshold_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the class used in evaluation: 1 only above the cut-off."""
-    return threshold_inclusive(spark, data_dir).withColumn("predicted", exceeds_cutoff("probability"))
+    return threshold_inclusive(spark, data_dir).withColumn(
+        "predicted", exceeds_cutoff("probability")
+    )
 
 
 def score_regular(spark: SparkSession, data_dir: str) -> DataFrame:

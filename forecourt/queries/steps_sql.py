@@ -53,7 +53,9 @@ FILTER_ELIGIBLE = f"SELECT * REPLACE ({WITHOUT_NAN}) FROM station_usage WHERE {E
 DISTRICT_CODE = "SELECT reg_no, h_code, left(h_code, 5) AS gungu_cd FROM fuel_stations"
 MONTH_TAG = "SELECT approval_id, strftime(approved_at, '%Y%m') AS ym FROM card_approvals"
 
-JOIN_MEMBER_TOTALS = f"{_WITH_FEATURES} SELECT reg_no, member_no, app_cnt, total_app_cnt FROM features"
+JOIN_MEMBER_TOTALS = f"""{_WITH_FEATURES}
+SELECT reg_no, member_no, app_cnt, total_app_cnt FROM features"""
+
 FEATURES_REGULAR = _features(REGULAR)
 FEATURES_COMMUTE = _features(COMMUTE)
 FEATURES_FULL = _features(FULL)
@@ -80,7 +82,8 @@ THRESHOLD_INCLUSIVE = f"""{SCORED}
 SELECT reg_no, member_no, axis, probability, label AS predicted FROM scores"""
 
 THRESHOLD_STRICT = f"""{SCORED}
-SELECT reg_no, member_no, axis, probability, (votes * 10 > trees * 9)::INT AS predicted FROM scores"""
+SELECT reg_no, member_no, axis, probability, (votes * 10 > trees * 9)::INT AS predicted
+FROM scores"""
 
 SCORE_REGULAR = _scored(REGULAR)
 SCORE_COMMUTE = _scored(COMMUTE)

@@ -18,7 +18,8 @@ STREAM_USAGE_COUNTERS = f"""
 WITH {VISITS}
 SELECT ym, reg_no, member_no, count(*) AS app_cnt, {summed("app_amt")} AS app_amt,
     {summed("oil_ml")} AS oil_ml, {counted("hour(approved_at) IN (7, 8, 18, 19)")} AS commute,
-    {counted("isodow(approved_at) < 6")} AS weekday, {counted("isodow(approved_at) >= 6")} AS weekend
+    {counted("isodow(approved_at) < 6")} AS weekday,
+    {counted("isodow(approved_at) >= 6")} AS weekend
 FROM visits GROUP BY ALL"""
 
 STREAM_DISTRICT_DAILY_PRICE = f"""
@@ -40,7 +41,8 @@ QUALIFY row_number() OVER (PARTITION BY reg_no, member_no ORDER BY approved_at,
 
 STREAM_SCORE_USAGE = f"""
 {SCORED}
-SELECT reg_no, member_no, axis, probability, label AS predicted FROM scores WHERE axis <> 'regular'"""
+SELECT reg_no, member_no, axis, probability, label AS predicted
+FROM scores WHERE axis <> 'regular'"""
 
 STREAM_LOYAL_SHARE = f"""
 {SCORED}, {shares("scores")}

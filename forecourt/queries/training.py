@@ -9,7 +9,8 @@ from forecourt.axes import AXES, COMMUTE, FULL, REGULAR, WEEKEND, Axis, LoyaltyF
 from forecourt.operators import hand_labels
 from forecourt.operators.forest_fit import ForestSettings
 from forecourt.operators.training import DEFAULT_TRAINING, TrainingSettings, train
-from forecourt.plans.training import log_shape, train_models, training_summary
+from forecourt.plans.training import train_models, training_summary
+from forecourt.plans.validation import log_shape
 from forecourt.queries.defaults import USAGE_MONTH, new_store, new_table
 from forecourt.schemas import PAIR
 from forecourt.sources.csv_export import TRAINING_LAYOUT, load_export

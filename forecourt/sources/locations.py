@@ -27,7 +27,9 @@ class Locations:
     database: Database | None = None
     split_by: str | None = None
 
-    def usage(self, location: str, layout: csv_export.Layout = csv_export.USAGE_LAYOUT) -> DataFrame:
+    def usage(
+        self, location: str, layout: csv_export.Layout = csv_export.USAGE_LAYOUT
+    ) -> DataFrame:
         kind, name = _split(location)
         if kind == "csv":
             return self._export(name, layout)

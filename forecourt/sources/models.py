@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
@@ -12,7 +12,7 @@ from forecourt.errors import ModelError
 from forecourt.functions.numeric import total
 from forecourt.months import Month
 from forecourt.operators.forest import MAX_NODES, Forest, Node
-from forecourt.runtime import small_frame
+from forecourt.runtime import fits_broadcast, small_frame
 from forecourt.sources.files import is_complete
 
 _SAVED_TREES = {**schemas.TREES, "features": "array<string>", "loyalty_form": "string"}
@@ -29,14 +29,15 @@ def read_forests(trees: DataFrame, version: str, axes: Sequence[Axis] = AXES) ->
         (F.col("model_ym") == str(Month.parse(version)))
         & F.col("axis").isin(*(axis.name for axis in axes))
     )
-    (n_nodes,) = wanted.agg(total(F.size("nodes"))).first()
-    if n_nodes > MAX_NODES * len(axes):
-        raise ModelError(f"forests {version} have {n_nodes} nodes; each may have {MAX_NODES}")
+    if not fits_broadcast(trees):
+        (n_nodes,) = wanted.agg(total(F.size("nodes"))).first()
+        if n_nodes > MAX_NODES * len(axes):
+            raise ModelError(f"forests {version} have {n_nodes} nodes; each may have {MAX_NODES}")
     rows = sorted(wanted.collect(), key=lambda row: row.tree_id)
     return [_forest(axis, version, [row for row in rows if row.axis == axis.name]) for axis in axes]
 
 
-def _forest(axis: Axis, version: str, rows: list) -> Forest:
+def _forest(axis: Axis, version: str, rows: Sequence[Row]) -> Forest:
     if not rows:
         raise ModelError(f"there is no {axis.name} forest of version {version}")
     recorded = rows[0].asDict()

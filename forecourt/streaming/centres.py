@@ -59,9 +59,9 @@ class SegmentRefresh(StreamJob):
         states = self._load(batch_no - 1) if batch_no else {}
         points = materialize(weighted_points(axis_features(batch)))
         scales = measure_scales(points, "axis")
-        started = _start(points, {name: s for name, s in scales.items() if name not in states})
-        moved = self._follow(points, {name: s for name, s in scales.items() if name in states}, states)
-        self._save(states | started | moved, batch_no)
+        known = {name: scale for name, scale in scales.items() if name in states}
+        new = {name: scale for name, scale in scales.items() if name not in states}
+        self._save(states | self._follow(points, known, states) | _start(points, new), batch_no)
 
     def read(self) -> DataFrame:
         """The centres after every batch; the highest ``batch_no`` has the current ones."""
@@ -117,7 +117,8 @@ class SegmentRefresh(StreamJob):
 
 def _start(points: DataFrame, scales: dict[str, Scale]) -> dict[str, _AxisState]:
     anchors = {axis.name: axis.anchor_position for axis in AXES}
-    return {
-        name: _AxisState(s.scale, s.scale.undo(s.means), np.array(s.sizes, float), np.array(s.sizes))
-        for name, s in split_in_two(points, "axis", scales, anchors).items()
-    }
+    states = {}
+    for name, found in split_in_two(points, "axis", scales, anchors).items():
+        sizes = np.array(found.sizes)
+        states[name] = _AxisState(found.scale, found.scale.undo(found.means), sizes * 1.0, sizes)
+    return states

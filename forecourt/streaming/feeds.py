@@ -17,7 +17,7 @@ _LARGEST_FILE_ROWS = 4_000_000
 def deliveries(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear in ``folder``, oldest first; by default all new ones at once."""
+    """The Parquet files that appear in ``folder``, oldest first; by default all at once."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(ddl(schema)).options(**limit).parquet(folder)
 

@@ -35,7 +35,10 @@ _USAGE_LINES = [
     f"#1,9223372036854775808,10,10,m,{_TAIL},1",
     f"#1,1,10,10,m,{_TAIL},1",
     *(f"1,{bad},10,10,m,{_TAIL},1" for bad in ("+5", " 5", "5 ", "5.0", "1e3", "-", "\uff15")),
-    *(f"1,5,10,10,m,6,4,{bad},23,1,6,1,21,2,1,3,1" for bad in ("NaN", ".5", "5.", "1d", "Infinity")),
+    *(
+        f"1,5,10,10,m,6,4,{bad},23,1,6,1,21,2,1,3,1"
+        for bad in ("NaN", ".5", "5.", "1d", "Infinity")
+    ),
     f'1,5,10,10,m,{_TAIL},"1',
     f'1,"5,10,10,m,{_TAIL},1',
     f'"reg_no",5,10,10,m,{_TAIL},1',

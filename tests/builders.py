@@ -31,7 +31,9 @@ _PAYMENT = {"reg_no": "001", "member_no": "m1", "app_amt": 40_000, "oil_ml": 40_
 
 
 def table(spark: SparkSession, schema: schemas.Schema, rows: list[dict]) -> DataFrame:
-    return small_frame(spark, [[row.get(name) for name in schema] for row in rows], schemas.ddl(schema))
+    return small_frame(
+        spark, [[row.get(name) for name in schema] for row in rows], schemas.ddl(schema)
+    )
 
 
 def usage(spark: SparkSession, *rows: dict) -> DataFrame:
@@ -50,7 +52,9 @@ def approvals(spark: SparkSession, *payments: dict) -> DataFrame:
 
 def stumps(axis: Axis, *thresholds: float) -> Forest:
     """One tree per threshold, voting 1 where the axis's anchor lies above it."""
-    return Forest(axis, [[Node(axis.anchor, t, 1, 2), Node(vote=0), Node(vote=1)] for t in thresholds])
+    return Forest(
+        axis, [[Node(axis.anchor, t, 1, 2), Node(vote=0), Node(vote=1)] for t in thresholds]
+    )
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -42,7 +42,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple]) -> None:
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [value for value in row if isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else round(value, 7)) for value in floats]
+    return exact, [
+        (math.isnan(value), 0 if math.isnan(value) else round(value, 7)) for value in floats
+    ]
 
 
 def _same(a: object, b: object) -> bool:

@@ -1,7 +1,12 @@
-"""Every query with an exact result must agree with its statement in DuckDB's SQL."""
+"""Every query with an exact result must agree with its statement in DuckDB's SQL.
+
+Each runs on the given tables, and on awkward ones with broadcasts off, so that joins take the
+route that they take on large tables.
+"""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,23 +14,38 @@ from forecourt.queries.catalog import ready_made_queries
 from tests.compare import assert_same_table, run_sql
 
 
-def _statement(query) -> str | None:
+def statement_of(query) -> str | None:
     module = f"{query.__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-EXACT = {name: query for name, query in ready_made_queries().items() if _statement(query)}
+EXACT = {name: query for name, query in ready_made_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("query", EXACT.values(), ids=EXACT)
-def test_on_the_given_tables(spark, medium_dir, query):
-    expected = run_sql(_statement(query), medium_dir)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, medium_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, medium_dir, awkward_dir):
+    """Starts the selected tests' queries ahead, several at a time; one alone idles most cores."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    setups = {"given": (spark, medium_dir), "awkward": (without_broadcasts, awkward_dir)}
+
+    def run(name: str, tables: str):
+        session, folder = setups[tables]
+        return EXACT[name](session, folder).toArrow(), run_sql(statement_of(EXACT[name]), folder)
 
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", EXACT.values(), ids=EXACT)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast, query):
-    assert_same_table(query(spark, awkward_dir), run_sql(_statement(query), awkward_dir))
+
+@pytest.mark.parametrize("tables", ["given", "awkward"])
+@pytest.mark.parametrize("name", EXACT)
+def test_query_equals_its_sql(results, name, tables):
+    actual, expected = results[name, tables].result()
+    assert expected.num_rows > 0
+    assert_same_table(actual, expected)

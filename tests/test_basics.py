@@ -15,7 +15,9 @@ from tests.compare import assert_rows, rows_of
 
 
 @pytest.mark.parametrize(
-    "text", ["", "2020", "202013", "202000", "2020-11", "202011\n", "\uff12\uff1020211", 202011, None]
+    "text", [
+        "", "2020", "202013", "202000", "2020-11", "202011\n", "\uff12\uff1020211", 202011, None
+    ]
 )
 def test_malformed_months_are_refused(text):
     with pytest.raises(InputError):
@@ -31,7 +33,10 @@ def test_month_arithmetic_crosses_years():
 def test_calendar_terms_read_the_clock_as_stored(spark):
     moments = [datetime(2021, 1, 31, 23, 59), datetime(2021, 3, 14, 7), datetime(2021, 3, 12, 20)]
     terms = small_frame(spark, zip(moments), "t timestamp_ntz").select(
-        dates.month_tag("t"), dates.in_commute_hours("t"), dates.on_weekend("t"), dates.month_number("t")
+        dates.month_tag("t"),
+        dates.in_commute_hours("t"),
+        dates.on_weekend("t"),
+        dates.month_number("t"),
     )
     january, march = Month.parse("202101").number, Month.parse("202103").number
     assert rows_of(terms) == [
@@ -43,7 +48,9 @@ def test_calendar_terms_read_the_clock_as_stored(spark):
 
 def test_special_numbers(spark):
     values = small_frame(spark, zip([1.5, None, math.nan, math.inf, -math.inf]), "v double")
-    cleaned = values.select(numeric.nan_to_null("v"), numeric.finite_or_null("v"), numeric.infinite_to_zero("v"))
+    cleaned = values.select(
+        numeric.nan_to_null("v"), numeric.finite_or_null("v"), numeric.infinite_to_zero("v")
+    )
     assert_rows(
         cleaned,
         [
@@ -81,7 +88,9 @@ def test_conform_adapts_case_and_number_widths(spark):
 
 
 def test_conform_names_every_fault(spark):
-    usage = builders.usage(spark).drop("oil_amt").withColumns({"reg_no": F.lit(1), "app_cnt": F.lit(1.5)})
+    usage = builders.usage(spark).drop("oil_amt").withColumns(
+        {"reg_no": F.lit(1), "app_cnt": F.lit(1.5)}
+    )
     with pytest.raises(InputError, match="reg_no is int.*app_cnt is double.*oil_amt is missing"):
         training_columns(usage)
 

@@ -29,7 +29,9 @@ def fills(spark, *litres):
 
 
 def cost(points: np.ndarray, clusters: np.ndarray) -> float:
-    return sum(points[clusters == c].var(axis=0).sum() * (clusters == c).sum() for c in set(clusters))
+    return sum(
+        points[clusters == c].var(axis=0).sum() * (clusters == c).sum() for c in set(clusters)
+    )
 
 
 def plain_kmeans(points: np.ndarray, centres: np.ndarray, iterations: int = 300) -> np.ndarray:
@@ -48,7 +50,9 @@ def test_simultaneous_runs_equal_separate_plain_ones(spark, iterations):
     random = np.random.default_rng(3)
     groups, weights = random.random((2, 60, 4)), random.integers(1, 4, (2, 60))
     rows = [(g, w, *point) for g in (0, 1) for w, point in zip(weights[g], groups[g])]
-    points = small_frame(spark, rows, "group_no int, weight bigint, x1 double, x2 double, x3 double, x4 double")
+    points = small_frame(
+        spark, rows, "group_no int, weight bigint, x1 double, x2 double, x3 double, x4 double"
+    )
     starts = [kmeans.Start(g, groups[g][:k]) for g, k in ((0, 2), (0, 5), (1, 1), (1, 3))]
     for start, found in zip(starts, kmeans.lloyd(points, starts, max_iterations=iterations)):
         repeated = groups[start.group_no].repeat(weights[start.group_no], axis=0)
@@ -69,13 +73,20 @@ def test_class_one_is_finally_the_higher_on_the_anchor(spark):
     # The cluster that starts on the anchor's upper half is pulled to its lower end.
     high = {"avg_app_amt": 1, "oil_prc_diff": 1, "avg_oil_prc": 1}
     low = dict.fromkeys(high, 0)
-    rows = [{**high, "avg_oil_amt": 80}, *[{**high, "avg_oil_amt": 8}] * 5, *[{**low, "avg_oil_amt": 40}] * 20]
-    found = segment_rows(builders.usage(spark, *rows), FULL).groupBy("avg_oil_amt", "cluster_no").count()
+    rows = [
+        {**high, "avg_oil_amt": 80},
+        *[{**high, "avg_oil_amt": 8}] * 5,
+        *[{**low, "avg_oil_amt": 40}] * 20,
+    ]
+    classed = segment_rows(builders.usage(spark, *rows), FULL)
+    found = classed.groupBy("avg_oil_amt", "cluster_no").count()
     assert_rows(found, [(80.0, 0, 1), (8.0, 0, 5), (40.0, 1, 20)])
 
 
 def test_classes_do_not_depend_on_partitioning(small):
-    assert_same_table(segment_rows(small.usage.repartition(7), FULL), segment_rows(small.usage, FULL))
+    assert_same_table(
+        segment_rows(small.usage.repartition(7), FULL), segment_rows(small.usage, FULL)
+    )
 
 
 def test_clustering_fails_clearly(spark):
@@ -102,7 +113,10 @@ def test_silhouette_equals_the_pairwise_definition(spark, litres):
             scores[row] = (b - a) / max(a, b)
     by_class = [scores[clusters == c] for c in (0, 1)]
     found = silhouette(fit_segments(axis_features(fills(spark, *litres), [FULL]), [FULL]))
-    assert_rows(found, [("full", c, len(s), s.mean(), int((s < 0.25).sum())) for c, s in enumerate(by_class)])
+    assert_rows(
+        found,
+        [("full", c, len(s), s.mean(), int((s < 0.25).sum())) for c, s in enumerate(by_class)],
+    )
 
 
 def test_districts_can_be_taken_in_turns(spark, awkward_dir):
@@ -130,7 +144,9 @@ def test_the_count_sweep_is_near_the_best_of_many_plain_runs(spark, small_dir):
         assert own.cost.is_monotonic_decreasing and own.cost[1] == own.total_cost[1]
         assert own.n_smallest[1] == own.n_rows[1] == len(rows)
         for k in range(1, 7):
-            best = min(cost(points, plain_kmeans(points, random.choice(points, k))) for _ in range(20))
+            best = min(
+                cost(points, plain_kmeans(points, random.choice(points, k))) for _ in range(20)
+            )
             assert own.cost[k] <= 1.1 * best
 
 
@@ -139,7 +155,9 @@ def test_the_count_sweep_is_optimal_on_few_points_and_skips_empty_axes(spark):
     rows = builders.usage(spark, *({"avg_oil_amt": value, "all_day": 0} for value in litres))
     sweep = count_sweep(axis_features(rows)).toPandas().set_index(["axis", "k"]).cost
     points = (np.array(litres)[:, None] - 8) / 72
-    best = [min(cost(points, np.array(c)) for c in product(range(k), repeat=5)) for k in range(1, 7)]
+    best = [
+        min(cost(points, np.array(c)) for c in product(range(k), repeat=5)) for k in range(1, 7)
+    ]
     assert sweep["full"].tolist() == pytest.approx(best)
     assert sweep["weekend"].tolist() == [0] * 6 and "commute" not in sweep
     assert count_sweep(axis_features(builders.usage(spark))).isEmpty()
@@ -147,7 +165,9 @@ def test_the_count_sweep_is_optimal_on_few_points_and_skips_empty_axes(spark):
 
 def test_peer_groups_are_settled_and_numbered_by_size(spark, medium_dir):
     result = reports.station_mix_clusters(spark, medium_dir).toArrow()
-    means = ", ".join(f"avg({name}) AS {name[3:]}_share" for name in LABELS if name.startswith("is_"))
+    means = ", ".join(
+        f"avg({name}) AS {name[3:]}_share" for name in LABELS if name.startswith("is_")
+    )
     sql = f"""SELECT reg_no, {means} FROM type_labels WHERE reg_no NOTNULL GROUP BY reg_no
     HAVING least(count(is_regular), count(is_commute), count(is_full), count(is_weekend)) >= 10"""
     assert_same_table(result.drop_columns("peer_group"), run_sql(sql, medium_dir))
@@ -156,7 +176,9 @@ def test_peer_groups_are_settled_and_numbered_by_size(spark, medium_dir):
     groups = stations.pop("peer_group")
     sizes = groups.value_counts().sort_index()
     assert list(sizes.index) == [1, 2, 3, 4] and sizes.is_monotonic_decreasing
-    gaps = np.linalg.norm(stations.to_numpy()[:, None] - stations.groupby(groups).mean().to_numpy(), axis=2)
+    gaps = np.linalg.norm(
+        stations.to_numpy()[:, None] - stations.groupby(groups).mean().to_numpy(), axis=2
+    )
     assert (gaps[np.arange(len(gaps)), groups - 1] <= gaps.min(axis=1) + 0.01).all()
 
 

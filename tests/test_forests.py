@@ -79,7 +79,7 @@ def test_loading_refuses_missing_and_foreign_forests(small):
         read_forests(swapped, "202011")
 
 
-def test_an_oversized_forest_is_refused_before_it_is_fetched(small, monkeypatch):
+def test_an_oversized_forest_is_refused_before_it_is_fetched(small, no_broadcast, monkeypatch):
     monkeypatch.setattr("forecourt.sources.models.MAX_NODES", 10)
     with pytest.raises(ModelError, match="nodes"):
         read_forests(small.trees, "202011")
@@ -124,8 +124,12 @@ def test_fitting_needs_both_classes(spark):
 
 def test_the_store_replaces_one_axis_and_month_only(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
-    first, second, other = (builders.stumps(a, t) for a, t in ((FULL, 1), (FULL, 0.1 + 0.2), (WEEKEND, 3)))
-    for forest, month in ((first, "202010"), (first, "202011"), (other, "202011"), (second, "202011")):
+    first, second, other = (
+        builders.stumps(a, t) for a, t in ((FULL, 1), (FULL, 0.1 + 0.2), (WEEKEND, 3))
+    )
+    for forest, month in (
+        (first, "202010"), (first, "202011"), (other, "202011"), (second, "202011")
+    ):
         store.save(forest, month)
     assert store.load("202011", [FULL, WEEKEND]) == [second, other]
     assert store.load("202010", [FULL]) == [first]

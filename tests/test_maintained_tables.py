@@ -57,24 +57,39 @@ def test_the_window_rolls_in_new_and_late_visits_once(spark, tmp_path):
     window.roll(july, "202107")
     assert_rows(
         window.changes("202107").select("member_no", "app_cnt", "change_kind"),
-        [("m1", 3, "updated"), ("gone", 0, "deleted"), ("early", 1, "inserted"), ("same", 1, "unchanged")],
+        [
+            ("m1", 3, "updated"),
+            ("gone", 0, "deleted"),
+            ("early", 1, "inserted"),
+            ("same", 1, "unchanged"),
+        ],
     )
 
     very_late = payment(9, "2021-03-02", received="2021-08-09", member_no="same")
     window.roll(july.union(approvals(spark, very_late)), "202108")
-    assert_rows(window.read("202108").select("member_no", "app_cnt"), [("m1", 2), ("early", 1), ("same", 2)])
+    assert_rows(
+        window.read("202108").select("member_no", "app_cnt"), [("m1", 2), ("early", 1), ("same", 2)]
+    )
 
 
 def test_the_master_ignores_repeats_and_outdated_changes(spark, tmp_path):
     def changes(*rows):
-        dated = [(no, code, datetime(2021, 1, day), closed, area) for no, code, day, closed, area in rows]
+        dated = [
+            (no, code, datetime(2021, 1, day), closed, area) for no, code, day, closed, area in rows
+        ]
         return small_frame(spark, dated, schemas.ddl(schemas.STATION_CHANGES))
 
     master = StationMaster(spark, str(tmp_path))
-    listed = [("kept", "3"), ("kept", "2"), ("moved", "1"), ("closed", "1"), ("back", "1"), (None, "1")]
+    listed = [
+        ("kept", "3"), ("kept", "2"), ("moved", "1"), ("closed", "1"), ("back", "1"), (None, "1")
+    ]
     master.start(small_frame(spark, listed, schemas.ddl(schemas.STATIONS)))
-    first = changes((1, "moved", 9, False, "7777788"), (2, "closed", 9, True, None), (3, "back", 2, True, None))
-    second = changes((4, "moved", 1, False, "5"), (5, "closed", 1, False, "5"), (6, "back", 2, False, None))
+    first = changes(
+        (1, "moved", 9, False, "7777788"), (2, "closed", 9, True, None), (3, "back", 2, True, None)
+    )
+    second = changes(
+        (4, "moved", 1, False, "5"), (5, "closed", 1, False, "5"), (6, "back", 2, False, None)
+    )
     master.apply(first)
     stopped_before_merging(lambda: master.apply(second))
     master.apply(second)
@@ -91,7 +106,10 @@ def test_the_master_ignores_repeats_and_outdated_changes(spark, tmp_path):
 
 def test_rewriting_an_archived_month_touches_no_other(spark, tmp_path):
     def others():
-        return {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet") if "ym=202103" not in p.parts}
+        return {
+            p: p.stat().st_mtime_ns
+            for p in tmp_path.rglob("*.parquet") if "ym=202103" not in p.parts
+        }
 
     archive = ApprovalArchive(spark, str(tmp_path))
     old, timeless = payment(1, "2020-01-01"), payment(2, "2021-01-01", approved_at=None)
@@ -100,7 +118,10 @@ def test_rewriting_an_archived_month_touches_no_other(spark, tmp_path):
     march = [payment(4, "2021-03-31 23:59:59"), payment(5, "2021-03-02")]
     archive.write_month(approvals(spark, *march, *march, payment(6, "2021-04-01")), "202103")
     assert others() == before
-    assert_rows(archive.summary().select("ym", "n_approvals"), [("202001", 1), ("unknown", 1), ("202103", 2)])
+    assert_rows(
+        archive.summary().select("ym", "n_approvals"),
+        [("202001", 1), ("unknown", 1), ("202103", 2)],
+    )
     assert_rows(archive.read_window("202106").select("approval_id"), [(4,), (5,)])
 
 

@@ -42,7 +42,9 @@ PROBABILITIES = [
     ("005", "m3", 0.95, 1, 0.2, 0.3),
     (None, "m8", 1, 1, 1, 1),
 ]
-FORESTS = [builders.stumps(a, t) for a, t in ((REGULAR, 0.8), (COMMUTE, 0.6), (FULL, 40), (WEEKEND, 0.6))]
+FORESTS = [
+    builders.stumps(a, t) for a, t in ((REGULAR, 0.8), (COMMUTE, 0.6), (FULL, 40), (WEEKEND, 0.6))
+]
 
 
 @pytest.fixture

@@ -20,9 +20,13 @@ from tests.compare import assert_rows, assert_same_table, run_sql
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 @pytest.mark.parametrize("other", ["id", "0"], ids=["varied rows", "copies"])
-def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, configure, no_broadcast, hot_key, other):
+def test_lookup_spreads_a_key_that_holds_half_the_rows(
+    spark, configure, no_broadcast, hot_key, other
+):
     configure("spark.sql.adaptive.enabled", False)
-    rows = spark.range(0, 20_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key", f"{other} AS other")
+    rows = spark.range(0, 20_000, 1, 32).selectExpr(
+        f"if(id % 2 = 0, {hot_key}, id) AS key", f"{other} AS other"
+    )
     table = spark.range(15_000).selectExpr("id AS key", "id * 2 AS value")
     joined = lookup(rows, table, ["key"], spread_by="other")
     assert_same_table(joined, rows.join(table, "key", "left"))
@@ -45,7 +49,9 @@ def test_medians_equal_those_of_sorted_lists(spark):
         "halves": [0.0] * 20 + [1.0] * 20,
     }
     for size in range(2, 40):
-        groups[str(size)] = [draw.choice([draw.random(), draw.randrange(4) / 3]) for _ in range(size)]
+        groups[str(size)] = [
+            draw.choice([draw.random(), draw.randrange(4) / 3]) for _ in range(size)
+        ]
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     shares = small_frame(spark, [*rows, (None, 0.2), ("empty", None)], "name string, share double")
     found = {name: figures for name, *figures in share_median(shares, ["name"], "share").collect()}
@@ -83,7 +89,10 @@ def test_rivals_do_not_depend_on_who_counts_as_roaming(spark, awkward_dir, no_br
 
 def test_a_member_of_fifty_thousand_stations_is_not_paired_up(spark):
     usage = spark.range(50_000).selectExpr(
-        "lpad(id, 5, '0') AS reg_no", "'fleet' AS member_no", "6 + id AS app_cnt", "40D AS avg_oil_amt"
+        "lpad(id, 5, '0') AS reg_no",
+        "'fleet' AS member_no",
+        "6 + id AS app_cnt",
+        "40D AS avg_oil_amt",
     )
     first_choices = strongest_rivals(usage).where("rank_no = 1").groupBy("rival_reg_no").count()
     assert_rows(first_choices, [("49999", 49_999), ("49998", 1)])

@@ -52,14 +52,18 @@ def test_every_line_is_skipped_loaded_or_quarantined(spark, quarantine):
         "1,a,2,1e3": "not_a_number:litres",
     }
     texts = [*skipped, *good, *good, *bad]
-    lines = small_frame(spark, [(n, "f", t) for n, t in enumerate(texts)], schemas.ddl(schemas.CSV_LINES))
+    lines = small_frame(
+        spark, [(n, "f", t) for n, t in enumerate(texts)], schemas.ddl(schemas.CSV_LINES)
+    )
     assert_rows(csv_export.load_export(lines, LAYOUT, quarantine), [*good.values()] * 2)
     assert_rows(quarantine.read(), [(texts.index(t), "f", t, why) for t, why in bad.items()])
 
 
 def test_files_are_read_by_their_own_header(spark, quarantine, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_text(f"\ufefflitres,visits,code,{csv_export.RECORD_COUNT}\r\n1.5,3,007,1\r\n", "utf-8")
+    path.write_text(
+        f"\ufefflitres,visits,code,{csv_export.RECORD_COUNT}\r\n1.5,3,007,1\r\n", "utf-8"
+    )
     assert_rows(csv_export.read_typed(spark, str(path), LAYOUT, quarantine), [("007", 3, 1.5)])
     assert quarantine.read().isEmpty()
 
@@ -76,7 +80,11 @@ def test_an_export_without_records(spark, quarantine):
 
 
 def test_usage_survives_a_database_read_in_ranges(spark, database):
-    rows = [{"reg_no": code, "app_cnt": n} for code in (None, "", "007", " 7 ") for n in (None, -5, 9, 9)]
+    rows = [
+        {"reg_no": code, "app_cnt": n}
+        for code in (None, "", "007", " 7 ")
+        for n in (None, -5, 9, 9)
+    ]
     table = database.table("usage_rows", split_by='"app_cnt"')
     table.replace(builders.usage(spark, *rows, {"oil_amt": math.nan}, {"oil_amt": -math.inf}))
     loaded = read_usage(table)
@@ -89,7 +97,9 @@ def test_usage_survives_a_database_read_in_ranges(spark, database):
 
 
 def test_the_report_goes_from_database_to_database(small, small_dir, forests, database):
-    usage, stations, target = (database.table(name) for name in ("usage_rows", "stations", "report"))
+    usage, stations, target = (
+        database.table(name) for name in ("usage_rows", "stations", "report")
+    )
     usage.replace(small.usage)
     stations.replace(small.stations.toDF("DBR_REG_NO", "H_CODE").withColumn("OWNER", F.lit("x")))
     target.replace(small.stations)

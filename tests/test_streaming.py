@@ -68,7 +68,10 @@ def test_a_late_visit_moves_or_withdraws_a_finding(spark, tmp_path, deliver):
     job = NewlyEligible(spark, str(tmp_path / "job"))
     visits = [payment(day, f"2021-07-0{day}") for day in range(1, 7)]
     expired = payment(10, "2021-01-31 23:59:59")
-    assert_rows(deliver(job, approvals(spark, *visits, expired)), [("001", "m1", 6, datetime(2021, 7, 6), 6)])
+    assert_rows(
+        deliver(job, approvals(spark, *visits, expired)),
+        [("001", "m1", 6, datetime(2021, 7, 6), 6)],
+    )
     late = approvals(spark, payment(11, "2021-02-01"), visits[0])
     assert_rows(deliver(job, late), [("001", "m1", 5, datetime(2021, 7, 5), 6)])
     assert deliver(job, approvals(spark, payment(12, "2021-03-01", oil_ml=900_000))).isEmpty()
@@ -99,8 +102,9 @@ def test_centres_follow_new_rows_while_old_ones_fade(spark, tmp_path, deliver):
     with pytest.raises(StreamingQueryException):
         deliver(fail_after_writing(job(), failing_batch=2), fills(20))
     centres = job().catch_up(deliveries(spark, str(tmp_path / "feed"), schemas.USAGE, 1))
+    litres = centres.where("feature = 'avg_oil_amt'")
     assert_rows(
-        centres.where("feature = 'avg_oil_amt'").select("batch_no", "cluster_no", "centre", "weight", "n_rows"),
+        litres.select("batch_no", "cluster_no", "centre", "weight", "n_rows"),
         [(1, 0, 12.0, 2.0, 2), (1, 1, 62.0, 2.0, 2), (2, 0, 16.0, 2.0, 3), (2, 1, 62.0, 1.0, 2)],
     )
 

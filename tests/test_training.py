@@ -7,18 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt import AXES, COMMUTE, WEEKEND, InputError, TrainingError, schemas
+from forecourt import AXES, COMMUTE, FULL, WEEKEND, InputError, TrainingError, schemas
 from forecourt.operators.eligibility import eligible_rows
 from forecourt.operators.features import with_holdout
 from forecourt.operators.forest_fit import ForestSettings
 from forecourt.operators.hand_labels import extend_labels
 from forecourt.operators.report import MEDIAN_COLUMNS, SALES_REPORT_COLUMNS, SHARE_COLUMNS
-from forecourt.operators.training import TrainingSettings
+from forecourt.operators.training import TrainingSettings, train
 from forecourt.plans.training import ensure_models, train_models
 from forecourt.queries import common_sql, customers, reports, segments_sql, steps, training
 from forecourt.queries.intake_sql import typed_usage_lines
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.models import ModelStore
+from tests import builders
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
 from tests.plain_forest import gini_importances
 
@@ -101,7 +102,8 @@ def test_training_on_the_pair_form_of_the_loyalty_ratio(spark, medium_dir):
             [use_reg_cnt, max_reg_use_cnt, max_reg_use_cnt / app_cnt] AS x
         FROM station_usage WHERE {common_sql.ELIGIBLE} AND use_reg_cnt + max_reg_use_cnt NOTNULL),
     {common_sql.clusters()} {CLASS_SIZES}"""
-    summary = training.train_regular_pair_ratio(spark, medium_dir).withColumn("axis", F.lit("regular"))
+    summary = training.train_regular_pair_ratio(spark, medium_dir)
+    summary = summary.withColumn("axis", F.lit("regular"))
     assert_sound_confusion(summary, rows_of(run_sql(sql, medium_dir)), 0.98)
 
 
@@ -146,7 +148,9 @@ def test_importances_resemble_those_of_an_exhaustive_forest(spark, medium_dir):
 
 def test_a_report_with_new_forests_follows_the_clusters(spark, medium_dir):
     labelled = "labelled AS (SELECT *, cluster_no AS label FROM clusters)"
-    expected = run_sql(f"{CLUSTERED}, {labelled}, {common_sql.report('labelled', '202011')}", medium_dir)
+    expected = run_sql(
+        f"{CLUSTERED}, {labelled}, {common_sql.report('labelled', '202011')}", medium_dir
+    )
     report = reports.train_and_report(spark, medium_dir).toArrow()
     assert_same_table(report.select(SALES_REPORT_COLUMNS), expected.select(SALES_REPORT_COLUMNS))
     got, wanted = (table.sort_by("reg_no").to_pandas() for table in (report, expected))
@@ -191,20 +195,32 @@ def test_a_restart_trains_only_what_is_missing(spark, small, tmp_path):
     half_written.parent.mkdir(parents=True)
     half_written.write_text("half a file, made up for the test")
 
-    assert [forest.axis for forest in ensure_models(small.usage, store, "202011", QUICK)] == list(AXES)
+    forests = ensure_models(small.usage, store, "202011", QUICK)
+    assert [forest.axis for forest in forests] == list(AXES)
     complete = files_in(tmp_path)
     assert finished.items() < complete.items() and half_written not in complete
     ensure_models(small.usage.limit(0), store, "202011", QUICK)
     assert files_in(tmp_path) == complete
 
     train_models(small.usage, store, "202011", [COMMUTE], QUICK)
-    changed = {path.relative_to(tmp_path).parts[0] for path, _ in files_in(tmp_path).items() ^ complete.items()}
+    changed = {
+        path.relative_to(tmp_path).parts[0]
+        for path, _ in files_in(tmp_path).items() ^ complete.items()
+    }
     assert changed == {"commute"}
     (csv,) = Path(store.confusion_path(COMMUTE, "202011")).glob("*.csv")
     assert csv.read_text().splitlines()[0] == "axis,predicted,actual_1,actual_0"
     assert_rows(store.load_confusion("202011").groupBy("predicted").count(), [(0, 4), (1, 4)])
 
 
+def test_a_class_that_would_be_held_out_entirely_is_trained_on(spark):
+    usage = builders.usage(spark, *({"avg_oil_amt": litres} for litres in (8, 9, 10, 80)))
+    outcome = train(usage, [FULL], TrainingSettings(test_share=1.0))
+    rows = outcome.labelled_rows(FULL).select("cluster_no", "is_test")
+    assert_rows(rows, [(0, False)] * 3 + [(1, False)])
+    assert outcome.forests[0].importances == (0, 1, 0, 0)
+
+
 def test_a_failed_training_stores_nothing(spark, small, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(InputError, match="YYYYMM"):
