@@ -22,7 +22,8 @@ def hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = min(tasks * _BUCKETS_PER_TASK, _MAX_BUCKETS)
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {n_buckets})"
+    # Keys are hashed as text, so that the answer also holds in a table with wider number types.
+    bucket = f"pmod(xxhash64({', '.join(f'string(`{key}`)' for key in keys)}), {n_buckets})"
     counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
     n_rows = sum(counts.values())
     limit = max(n_rows / tasks / 2, 4 * n_rows / n_buckets, _MIN_HOT_ROWS)

@@ -74,6 +74,13 @@ def test_files_are_read_by_their_own_header(spark, quarantine, tmp_path):
         csv_export.read_typed(spark, str(path), csv_export.STATION_LAYOUT, quarantine)
 
 
+def test_files_with_different_headers_are_refused(spark, quarantine, tmp_path):
+    (tmp_path / "a.csv").write_text("code,visits,litres\n007,3,40\n")
+    (tmp_path / "b.csv").write_text("code,litres,visits\n007,40,3\n")
+    with pytest.raises(InputError, match="different headers"):
+        csv_export.read_typed(spark, str(tmp_path), LAYOUT, quarantine)
+
+
 def test_an_export_without_records(spark, quarantine):
     lines = small_frame(spark, [(1, "f", "")], schemas.ddl(schemas.CSV_LINES))
     assert csv_export.load_export(lines, LAYOUT, quarantine).isEmpty()
