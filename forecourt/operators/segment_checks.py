@@ -11,7 +11,7 @@ from forecourt.axes import AXES, CLASSES
 from forecourt.functions.draws import DEFAULT_SEED
 from forecourt.functions.numeric import ratio, total
 from forecourt.operators import kmeans
-from forecourt.operators.features import SLOTS, scaled_slots, weighted_points
+from forecourt.operators.features import SLOTS, weighted_points
 from forecourt.operators.seeding import draw_candidates
 from forecourt.operators.segments import (
     AxisSegments,
@@ -33,7 +33,7 @@ def describe_segments(segments: AxisSegments) -> DataFrame:
     mean, weight = F.col("mean"), F.col("weight")
     gaps = [F.col(slot) - mean[no] for no, slot in enumerate(SLOTS)]
     variances = (
-        _scaled_with_class(segments)
+        _with_class_figures(segments)
         .groupBy("axis", "cluster_no")
         .agg(F.array(*(F.sum(weight * gap * gap) / F.sum(weight) for gap in gaps)))
     )
@@ -72,7 +72,7 @@ def silhouette(segments: AxisSegments) -> DataFrame:
     score = ratio(F.col("between") - F.col("within"), F.greatest("within", "between"))
     weight = F.col("weight")
     return (
-        _scaled_with_class(segments)
+        _with_class_figures(segments)
         .withColumns({"within": within, "between": between})
         .withColumn("score", F.coalesce(score, F.lit(0.0)))
         .groupBy("axis", "cluster_no")
@@ -142,7 +142,7 @@ def _sweep(points: DataFrame, axes: Sequence[str], max_k: int, seed: int) -> lis
     return rows
 
 
-def _scaled_with_class(segments: AxisSegments) -> DataFrame:
+def _with_class_figures(segments: AxisSegments) -> DataFrame:
     """Scaled points with the mean, size and cost of their own class and of the other one."""
 
     def figures(found: Segments, label: int) -> tuple:
@@ -151,16 +151,10 @@ def _scaled_with_class(segments: AxisSegments) -> DataFrame:
     classes = small_frame(
         segments.points.sparkSession,
         [
-            (axis.name, c, s.scale.low, s.scale.high, *figures(s, c), *figures(s, 1 - c))
-            for (axis, s), c in product(segments.of.items(), CLASSES)
+            (axis.name, label, *figures(found, label), *figures(found, 1 - label))
+            for (axis, found), label in product(segments.of.items(), CLASSES)
         ],
-        "axis string, cluster_no int, low array<double>, high array<double>,"
-        " mean array<double>, size bigint, cost double,"
+        "axis string, cluster_no int, mean array<double>, size bigint, cost double,"
         " other_mean array<double>, other_size bigint, other_cost double",
     )
-    return (
-        segments.points.withColumn("cluster_no", segments.class_of_point())
-        .join(F.broadcast(classes), ["axis", "cluster_no"])
-        .withColumns(scaled_slots())
-        .fillna(0.0, list(SLOTS))
-    )
+    return segments.classified_points().join(F.broadcast(classes), ["axis", "cluster_no"])

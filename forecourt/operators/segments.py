@@ -86,9 +86,8 @@ class Segments:
     def costs(self) -> list[float]:
         return self.clustering.costs[self._clusters].tolist()
 
-    def classify(self, features: Sequence[str]) -> Column:
-        """The class of a row, from the named unscaled features; null if one is null."""
-        point = self.scale.of_columns(features)
+    def classify(self, point: Sequence[Column]) -> Column:
+        """The class of a scaled point; null if one of its features is."""
         to_first, to_second = (kmeans.squared_distance(point, c) for c in self.clustering.centres)
         in_second = to_second < to_first
         return (in_second if self._clusters == [0, 1] else ~in_second).cast("int")
@@ -103,13 +102,17 @@ class AxisSegments:
 
     def class_of_row(self, axis: Axis) -> Column:
         """The class on one axis, where its features go by their own names."""
-        return self.of[axis].classify(axis.features)
-
-    def class_of_point(self) -> Column:
-        """The class of a row of ``points``, on the axis that it belongs to."""
-        own = for_own_axis(self.of, lambda a: self.of[a].classify(SLOTS[: len(a.features)]))
+        found = self.of[axis]
+        return found.classify(found.scale.of_columns(axis.features))
+
+    def classified_points(self) -> DataFrame:
+        """The ``scaled_points`` of all axes, with their class as ``cluster_no``."""
+        scales = {axis.name: found.scale for axis, found in self.of.items()}
+        point = [F.col(slot) for slot in SLOTS]
+        cluster_no = for_own_axis(self.of, lambda axis: self.of[axis].classify(point))
+        scaled = scaled_points(self.points, "axis", scales)
         # It is never null. Saying so keeps a join on it from computing it again in a null check.
-        return F.zeroifnull(own)
+        return scaled.withColumn("cluster_no", F.zeroifnull(cluster_no))
 
 
 def fit_segments(
@@ -186,7 +189,7 @@ def scaled_points(points: DataFrame, group: str, scales: Mapping[str, Scale]) ->
     schema = f"{group} string, group_no int, low array<double>, high array<double>"
     ranges = small_frame(points.sparkSession, rows, schema)
     slots = [F.coalesce(value, F.lit(0.0)).alias(slot) for slot, value in scaled_slots().items()]
-    return points.join(F.broadcast(ranges), group).select("group_no", "weight", *slots)
+    return points.join(F.broadcast(ranges), group).select(group, "group_no", "weight", *slots)
 
 
 def split_in_two(

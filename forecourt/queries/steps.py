@@ -143,7 +143,7 @@ def threshold_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with the class used in evaluation: 1 only above the cut-off."""
+    """Per axis and row, the probability and the evaluated class: 1 only above the cut-off."""
     return threshold_inclusive(spark, data_dir).withColumn(
         "predicted", exceeds_cutoff("probability")
     )
@@ -185,12 +185,12 @@ def count_members_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_rows_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per station and hand-labelled class, on the other three axes."""
+    """Rows per station and hand-labelled class on the commuting, fill and weekend axes."""
     return shares.counts_by_class(Inputs(spark, data_dir).labels, ROW_AXES)
 
 
 def pivot_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts with one row per station and a named column per class, 0 where absent."""
+    """Hand-labelled class counts per station, a named column for each class, 0 where absent."""
     return shares.class_counts(Inputs(spark, data_dir).labels)
 
 
@@ -220,22 +220,22 @@ def join_axis_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median of each of those shares."""
+    """The exact median over all stations of each hand-labelled share."""
     return report.share_medians(join_axis_shares(spark, data_dir))
 
 
 def attach_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those shares with the four medians on every row."""
+    """Each station's hand-labelled shares beside the four medians."""
     return report.with_medians(materialize(join_axis_shares(spark, data_dir)))
 
 
 def join_station_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those shares once per listing in the station master, with the district."""
+    """Hand-labelled shares once per listing in the station master, with the district."""
     return report.per_listing(join_axis_shares(spark, data_dir), Inputs(spark, data_dir).stations)
 
 
 def join_station_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those shares with each station's sales."""
+    """Each station's hand-labelled shares with its sales."""
     return report.with_sales(join_axis_shares(spark, data_dir), Inputs(spark, data_dir).usage)
 
 

@@ -31,7 +31,8 @@ def gini_importances(x: np.ndarray, y: np.ndarray, features_per_split: int, tree
             gain, cut, feature = max((*_best_split(x[rows, f], y[rows]), f) for f in tried)
             decrease[feature] += gain
             pending += [rows[x[rows, feature] <= cut], rows[x[rows, feature] > cut]]
-        shares.append(decrease / decrease.sum())
+        if decrease.any():
+            shares.append(decrease / decrease.sum())
     return np.mean(shares, axis=0)
 
 
