@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.axes import LoyaltyForm
 from forecourt.functions.dates import month_number, month_tag
 from forecourt.functions.draws import DEFAULT_SEED, uniform
 from forecourt.functions.numeric import finite_or_null, ratio
 from forecourt.months import WINDOW_MONTHS
 from forecourt.operators.eligibility import STANDARD, Eligibility
-from forecourt.operators.features import is_usable
+from forecourt.operators.features import derive_features, is_usable
 from forecourt.operators.forest import Forest
 from forecourt.operators.reshape import aggregate_as_rows, as_rows
-from forecourt.operators.scoring import features_for, score
+from forecourt.operators.scoring import score
 from forecourt.operators.shares import label_means, means_by_axis
 from forecourt.operators.stations import with_district
 from forecourt.operators.visits import visits
@@ -109,11 +110,6 @@ def shares_from_sample(
     """
     axes = [forest.axis for forest in forests]
     known = usage.where(F.col("member_no").isNotNull())
-    everyone = (
-        features_for(known, forests)
-        .groupBy("member_no")
-        .agg(*(F.bool_or(is_usable(axis)).alias(f"in_{axis.name}") for axis in axes))
-    )
     drawn = (
         score(known.where(uniform("sample", seed, "member_no") < fraction), forests)
         .groupBy("member_no")
@@ -123,7 +119,7 @@ def shares_from_sample(
         )
     )
     return aggregate_as_rows(
-        everyone.unionByName(drawn, allowMissingColumns=True),
+        _population(known, forests).unionByName(drawn, allowMissingColumns=True),
         (
             {
                 "axis": name,
@@ -136,6 +132,22 @@ def shares_from_sample(
     )
 
 
+def _population(usage: DataFrame, forests: Sequence[Forest]) -> DataFrame:
+    """Per member, ``in_<axis>``: whether a full run would score one of their rows on that axis.
+
+    No join is needed for that: a member's total matters only in that it must not be 0.
+    """
+
+    def is_scored(forest: Forest) -> Column:
+        has_row = F.bool_or(STANDARD.holds() & is_usable(forest.axis))
+        return has_row & (F.sum("app_cnt") != 0) if forest.needs_member_totals else has_row
+
+    rows = derive_features(usage, [forest.axis for forest in forests], LoyaltyForm.PAIR)
+    return rows.groupBy("member_no").agg(
+        *(is_scored(f).alias(f"in_{f.axis.name}") for f in forests)
+    )
+
+
 def _member_sketch(counted: Column) -> Column:
     """Codes are hashed first, because the sketch would pass over an empty one."""
     member = F.when(counted & F.col("member_no").isNotNull(), F.xxhash64("member_no"))

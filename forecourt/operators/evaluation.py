@@ -1,6 +1,7 @@
 """How well forests do: confusion tables, cut-offs, version changes and drift."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,10 +11,10 @@ from forecourt.axes import AXES, CLASSES, FULL, Axis
 from forecourt.functions.labels import reaches_cutoff
 from forecourt.functions.numeric import total
 from forecourt.operators.eligibility import STANDARD
-from forecourt.operators.features import axis_features
+from forecourt.operators.features import axis_features, of_axis
 from forecourt.operators.forest import Forest
 from forecourt.operators.medians import share_median
-from forecourt.operators.reshape import aggregate_as_rows, as_rows, row_per_axis
+from forecourt.operators.reshape import as_rows, row_per_axis
 from forecourt.operators.scoring import features_for, score_by_axis
 from forecourt.operators.segments import fit_segments
 from forecourt.runtime import materialize, small_frame
@@ -117,28 +118,30 @@ def cluster_agreement(usage: DataFrame, versions: Mapping[str, Sequence[Forest]]
     """Per version and axis: how often the forest agrees with clusters fitted on ``usage`` now."""
     forests = [forest for version in versions.values() for forest in version]
     axes = [axis for axis in AXES if any(forest.axis == axis for forest in forests)]
-    features = features_for(usage, forests)
-    segments = fit_segments(features, axes)
-    cases = [(ym, f, f"{f.axis.name}_{ym}") for ym, version in versions.items() for f in version]
-    errors = features.withColumns({a.label_column: segments.class_of_row(a) for a in axes}).select(
-        *(
-            (reaches_cutoff(forest.probability()) - F.col(forest.axis.label_column)).alias(error)
-            for _, forest, error in cases
+    segments = fit_segments(features_for(usage, forests), axes)
+
+    def verdicts(axis: Axis) -> DataFrame:
+        per_version = as_rows(
+            {"model_ym": ym, "predicted": reaches_cutoff(forest.probability())}
+            for ym, version in versions.items()
+            for forest in version
+            if forest.axis == axis
+        )
+        actual = segments.class_of_row(axis).alias("actual")
+        return of_axis(segments.points, axis).select("axis", "weight", actual, per_version)
+
+    def rows_where(condition: str) -> Column:
+        return total(F.when(F.expr(condition), F.col("weight")))
+
+    return (
+        reduce(DataFrame.union, map(verdicts, axes))
+        .groupBy("model_ym", "axis")
+        .agg(
+            F.sum("weight").alias("n_rows"),
+            rows_where("predicted < actual").alias("n_missed"),
+            rows_where("predicted > actual").alias("n_extra"),
+            (rows_where("predicted = actual") / F.sum("weight")).alias("agreement"),
         )
-    )
-    return aggregate_as_rows(
-        errors,
-        (
-            {
-                "model_ym": ym,
-                "axis": forest.axis.name,
-                "n_rows": F.count(error),
-                "n_missed": F.count_if(F.col(error) < 0),
-                "n_extra": F.count_if(F.col(error) > 0),
-                "agreement": F.count_if(F.col(error) == 0) / F.count(error),
-            }
-            for ym, forest, error in cases
-        ),
     )
 
 

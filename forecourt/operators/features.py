@@ -42,15 +42,23 @@ def axis_features(
     is skipped if no axis needs them or if ``usage`` already carries ``total_app_cnt``.
     """
     rows = usage.where(rule.holds())
-    features = {name: finite_or_null(name) for name in FULL.features}
-    features["commute_rto"] = ratio("commute", "all_day")
-    features["holy_rto"] = ratio("weekend", F.col("weekend").cast("double") + F.col("weekday"))
-    if REGULAR in axes:
-        visits = "app_cnt" if loyalty_form is LoyaltyForm.PAIR else "total_app_cnt"
-        if visits not in usage.columns:
-            rows = with_member_totals(rows, usage)
-        features["max_reg_use_rto"] = ratio("max_reg_use_cnt", visits)
-    return rows.withColumns(features)
+    needs_totals = REGULAR in axes and loyalty_form is LoyaltyForm.MEMBER
+    if needs_totals and "total_app_cnt" not in usage.columns:
+        rows = with_member_totals(rows, usage)
+    return derive_features(rows, axes, loyalty_form)
+
+
+def derive_features(rows: DataFrame, axes: Sequence[Axis], loyalty_form: LoyaltyForm) -> DataFrame:
+    """The row-by-row part of ``axis_features``."""
+    visits = "app_cnt" if loyalty_form is LoyaltyForm.PAIR else "total_app_cnt"
+    formulas = {
+        "max_reg_use_rto": ratio("max_reg_use_cnt", visits),
+        "commute_rto": ratio("commute", "all_day"),
+        "holy_rto": ratio("weekend", F.col("weekend").cast("double") + F.col("weekday")),
+        **{name: finite_or_null(name) for name in FULL.features},
+    }
+    needed = {name for axis in axes for name in axis.features}
+    return rows.withColumns({name: value for name, value in formulas.items() if name in needed})
 
 
 def is_usable(axis: Axis) -> Column:

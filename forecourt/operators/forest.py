@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.axes import Axis, LoyaltyForm
+from forecourt.axes import REGULAR, Axis, LoyaltyForm
 from forecourt.errors import ModelError
 
 # A forest travels to every task, so its size is limited.
@@ -61,6 +61,11 @@ class Forest:
         if not 0 < sum(map(len, self.trees)) <= MAX_NODES:
             raise ModelError(f"the {self.axis.name} forest must have 1 to {MAX_NODES} nodes")
 
+    @property
+    def needs_member_totals(self) -> bool:
+        """Whether a row's score depends on the member's other rows."""
+        return self.axis == REGULAR and self.loyalty_form is LoyaltyForm.MEMBER
+
     def probability(self) -> Column:
         """The share of trees voting 1; null unless every feature of the axis is finite."""
         return self._vote_share(*(F.col(name).cast("double") for name in self.axis.features))

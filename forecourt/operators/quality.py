@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numeric import finite_or_null, nan_to_null, ratio, total
 from forecourt.operators.joins import lookup
 from forecourt.operators.reshape import as_rows
-from forecourt.runtime import small_frame
+from forecourt.runtime import small_frame, snapshot
 from forecourt.schemas import PAIR, USAGE, USAGE_MEASURES
 
 _DOUBLES = tuple(name for name, kind in USAGE.items() if kind == "double")
@@ -17,8 +17,9 @@ _ADDITIVE = ("app_cnt", "app_amt", "oil_amt", "commute", "all_day", "weekday", "
 
 
 def with_faults(usage: DataFrame) -> DataFrame:
-    """Add ``reasons``: the rules that the row breaks, joined by commas, or null if it is sound."""
-    repeated = (
+    """Add ``reasons``: the rules that the row breaks, joined by commas; empty if it is sound."""
+    # Repeated pairs are usually few. Once written out, their true size decides on a broadcast.
+    repeated = snapshot(
         usage.dropna(subset=list(PAIR))
         .groupBy(*PAIR)
         .agg((F.count("*") > 1).alias("is_repeated"))
@@ -36,7 +37,7 @@ def with_faults(usage: DataFrame) -> DataFrame:
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     checked = lookup(usage, repeated, PAIR, spread_by="app_amt")
-    return checked.select(*usage.columns, reasons.alias("reasons")).replace("", None, "reasons")
+    return checked.select(*usage.columns, reasons.alias("reasons"))
 
 
 def table_shape(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.operators.quality import table_shape, with_faults
-from forecourt.runtime import in_parallel, materialize
+from forecourt.runtime import in_parallel
 from forecourt.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -15,8 +15,8 @@ log = logging.getLogger(__name__)
 
 def validate_usage(usage: DataFrame, clean: Table, quarantine: Table) -> DataFrame:
     """Put each usage row in one of two tables, and return the quarantined ones with ``reasons``."""
-    checked = materialize(with_faults(schemas.conform(usage, schemas.USAGE, "usage")))
-    sound = F.col("reasons").isNull()
+    checked = with_faults(schemas.conform(usage, schemas.USAGE, "usage"))
+    sound = F.col("reasons") == ""
     outputs = [(quarantine, checked.where(~sound)), (clean, checked.where(sound).drop("reasons"))]
     flagged, _ = in_parallel(usage.sparkSession, lambda out: out[0].replace(out[1]), outputs)
     return flagged

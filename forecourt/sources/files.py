@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 # Spark writes this file last, so a folder without it is an unfinished write.
 _FINISHED = "_SUCCESS"
 
+# The write option that produces it, even on a cluster that has switched it off.
+MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""

@@ -13,7 +13,7 @@ from forecourt.functions.numeric import total
 from forecourt.months import Month
 from forecourt.operators.forest import MAX_NODES, Forest, Node
 from forecourt.runtime import fits_broadcast, small_frame
-from forecourt.sources.files import is_complete
+from forecourt.sources.tables import ParquetTable
 
 _SAVED_TREES = {**schemas.TREES, "features": "array<string>", "loyalty_form": "string"}
 _CONFUSION = {"axis": "string", "predicted": "int", "actual_1": "bigint", "actual_0": "bigint"}
@@ -60,7 +60,7 @@ class ModelStore:
     root: str
 
     def has(self, axis: Axis, month: str) -> bool:
-        return is_complete(self.spark, self.forest_path(axis, month))
+        return ParquetTable(self.spark, self.forest_path(axis, month)).exists()
 
     def save(self, forest: Forest, month: str) -> None:
         """Store the trees with their ordered feature names and the form of the loyalty ratio."""
@@ -70,7 +70,7 @@ class ModelStore:
             for tree_id, nodes in enumerate(forest.trees)
         ]
         trees = small_frame(self.spark, rows, schemas.ddl(_SAVED_TREES))
-        trees.coalesce(1).write.mode("overwrite").parquet(self.forest_path(axis, month))
+        ParquetTable(self.spark, self.forest_path(axis, month)).replace(trees.coalesce(1))
 
     def load(self, month: str, axes: Sequence[Axis] = AXES) -> list[Forest]:
         return read_forests(self.trees(month, axes), month, axes)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import InputError
 from forecourt.schemas import Schema, ddl
-from forecourt.sources.files import is_complete, subfolders
+from forecourt.sources.files import MARK_WHEN_COMPLETE, is_complete, subfolders
 
 
 class Table(Protocol):
@@ -36,7 +36,7 @@ class ParquetTable:
         return self.spark.read.parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(self.path)
+        rows.write.option(MARK_WHEN_COMPLETE, True).parquet(self.path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
 

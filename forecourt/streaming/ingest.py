@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.numeric import total
-from forecourt.operators.visits import flaw, is_late
+from forecourt.operators.visits import flaw, is_late, without_copies
 from forecourt.runtime import cached
 from forecourt.sources.tables import PartitionedTable
 from forecourt.streaming.job import StreamJob
@@ -24,7 +24,7 @@ class ApprovalIngest(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         status = F.coalesce(flaw(), F.when(is_late(), "late").otherwise("on_time"))
         payments = schemas.conform(stream, schemas.APPROVALS, "approvals")
-        return payments.dropDuplicates(["approval_id"]).withColumn("status", status)
+        return without_copies(payments).withColumn("status", status)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):

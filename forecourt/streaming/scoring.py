@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.axes import CLASSES, REGULAR, LoyaltyForm
+from forecourt.axes import CLASSES, REGULAR
 from forecourt.errors import ModelError
 from forecourt.functions.labels import class_share, reaches_cutoff
 from forecourt.functions.numeric import ratio
@@ -42,7 +42,7 @@ class UsageScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, forests: Sequence[Forest]):
         super().__init__(spark, folder)
-        if any(_needs_member_totals(forest) for forest in forests):
+        if any(forest.needs_member_totals for forest in forests):
             raise ModelError("loyalty depends on a member's other rows; use LoyalShare for it")
         self.forests = forests
         self.table = PartitionedTable(spark, f"{folder}/table", _SCORES, "batch_no")
@@ -67,7 +67,7 @@ class LoyalShare(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, forest: Forest):
         super().__init__(spark, folder)
-        if not _needs_member_totals(forest):
+        if not forest.needs_member_totals:
             raise ModelError("LoyalShare needs a loyalty forest trained on member totals")
         self.forest = forest
         logged = {**_LOYALTY_INPUTS, "batch_no": "bigint"}
@@ -123,7 +123,3 @@ class LoyalShare(StreamJob):
                 for label, name in zip(CLASSES, REGULAR.count_columns)
             )
         )
-
-
-def _needs_member_totals(forest: Forest) -> bool:
-    return forest.axis == REGULAR and forest.loyalty_form is LoyaltyForm.MEMBER

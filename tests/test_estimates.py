@@ -76,11 +76,11 @@ def test_rolling_district_members(spark, data_dir):
     assert_close_counts(rows.n_members, rows.exact)
 
 
-def test_shares_from_a_sample(spark, medium_dir):
+def test_shares_from_a_sample(spark, data_dir):
     sql = f"""{SCORED}
     SELECT axis, count(DISTINCT member_no) AS n_members, avg(label) AS exact
     FROM scores WHERE member_no NOTNULL GROUP BY axis"""
-    rows = beside_exact(estimates.approx_shares_from_sample(spark, medium_dir), sql, medium_dir)
+    rows = beside_exact(estimates.approx_shares_from_sample(spark, data_dir), sql, data_dir)
     for row in rows.itertuples():
         assert abs(row.n_sampled - 0.1 * row.n_members) <= 2 * math.sqrt(row.n_members)
         assert abs(row.estimate - row.exact) <= 3 / math.sqrt(row.n_sampled)
