@@ -1,4 +1,4 @@
-"""The levels inside an area code. Codes are text; a short one is kept whole."""
+"""Station and area codes. They are text; an area code shorter than a level is kept whole."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,8 @@ def province_code(area_code: ColumnOrName) -> Column:
 
 def district_code(area_code: ColumnOrName) -> Column:
     return F.substring(area_code, 1, DISTRICT_WIDTH)
+
+
+def bare_code(code: ColumnOrName) -> Column:
+    """What a spreadsheet leaves of a code: no blanks around it and no leading zeros."""
+    return F.nullif(F.ltrim(F.trim(code), F.lit("0")), F.lit(""))

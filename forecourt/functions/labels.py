@@ -9,6 +9,9 @@ from forecourt.functions.numeric import ColumnOrName, column, infinite_to_zero,
 # A customer gets a type only when the forest is this sure of it.
 CUTOFF = 0.9
 
+# Standard deviations that span a two-sided 95% interval.
+Z_95 = 1.96
+
 
 def reaches_cutoff(probability: ColumnOrName, cutoff: float = CUTOFF) -> Column:
     """The class used for publishing: 1 at the cut-off or above it."""
@@ -28,3 +31,12 @@ def valid_label(label: ColumnOrName) -> Column:
 def class_share(negative: ColumnOrName, positive: ColumnOrName) -> Column:
     """Class 1's part of both counts: null if there is nothing to count, and never infinite."""
     return infinite_to_zero(ratio(positive, column(negative) + column(positive)))
+
+
+def share_interval(share: Column, n: Column, z: float = Z_95) -> tuple[Column, Column]:
+    """Wilson's score interval of a share seen in ``n`` customers; it holds for small ``n`` too."""
+    centre = n * share + z**2 / 2
+    margin = z * F.sqrt(n * share * (1 - share) + z**2 / 4)
+    low = F.when(share == 0, 0.0).otherwise((centre - margin) / (n + z**2))
+    high = F.when(share == 1, 1.0).otherwise((centre + margin) / (n + z**2))
+    return low, high

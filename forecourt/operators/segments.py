@@ -28,7 +28,7 @@ from forecourt.operators.features import (
 )
 from forecourt.operators.reshape import for_own_axis
 from forecourt.operators.stations import with_district
-from forecourt.runtime import cached, materialize, small_frame
+from forecourt.runtime import cached, materialize, small_frame, snapshot
 from forecourt.schemas import PAIR
 
 # The most groups whose ranges and centres are held and broadcast at one time.
@@ -123,7 +123,9 @@ def fit_segments(
     Raises:
         TrainingError: An axis has no usable row, or its anchor is the same in all of them.
     """
-    points = materialize(weighted_points(features, axes, keep))
+    points = weighted_points(features, axes, keep)
+    # One axis has nearly all the points; later work on the others should not have to read them.
+    points = snapshot(points, partition_by=["axis"]) if len(axes) > 1 else materialize(points)
     scales = measure_scales(points, "axis")
     require_divisible(scales, axes)
     found = split_in_two(points, "axis", scales, {a.name: a.anchor_position for a in axes})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.codes import district_code
+from forecourt.functions.codes import bare_code, district_code
 from forecourt.functions.numeric import total
 from forecourt.operators.eligibility import STANDARD, Eligibility
 from forecourt.operators.joins import lookup
@@ -60,3 +60,19 @@ def coverage(usage: DataFrame, stations: DataFrame, rule: Eligibility = STANDARD
         )
         .withColumn("status", status)
     )
+
+
+def code_repairs(usage: DataFrame, stations: DataFrame) -> DataFrame:
+    """Unlisted codes that differ from exactly one listed station only in blanks or leading zeros.
+
+    The report loses their sales. Nothing is changed here; the list is for whoever owns the data.
+    """
+    bare = bare_code("reg_no").alias("bare")
+    unambiguous = (
+        stations.groupBy(bare)
+        .agg(F.min("reg_no").alias("listed_reg_no"), F.max("reg_no").alias("other"))
+        .where("listed_reg_no = other")
+    )
+    unlisted = coverage(usage, stations).where("status = 'unlisted'").select("*", bare)
+    repairs = unlisted.join(unambiguous, "bare")
+    return repairs.select("reg_no", "listed_reg_no", "n_rows", "n_eligible", "app_amt")

@@ -111,3 +111,9 @@ SELECT reg_no, coalesce(times, 0) AS n_listings, coalesce(n, 0) AS n_rows,
         WHEN eligible = 0 THEN 'none_eligible' WHEN times > 1 THEN 'repeated'
         ELSE 'ok' END AS status
 FROM used FULL JOIN listed USING (reg_no) WHERE reg_no IS NOT NULL"""
+
+STATION_CODE_REPAIRS = f"""
+SELECT u.reg_no, min(s.reg_no) AS listed_reg_no, n_rows, n_eligible, app_amt
+FROM ({STATION_COVERAGE_AUDIT}) u
+JOIN fuel_stations s ON ltrim(trim(u.reg_no), '0') = nullif(ltrim(trim(s.reg_no), '0'), '')
+WHERE n_listings = 0 GROUP BY ALL HAVING count(DISTINCT s.reg_no) = 1"""

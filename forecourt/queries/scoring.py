@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import evaluation
+from forecourt.operators.report import share_standing
 from forecourt.operators.scoring import score
 from forecourt.operators.shares import type_combinations
 from forecourt.plans.monthly import publish_customer_types
@@ -25,6 +26,12 @@ def customer_type_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_combinations(score(inputs.usage, read_forests(inputs.trees, CURRENT_VERSION)))
 
 
+def station_share_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations lie above or below the median share by more than their size can explain."""
+    inputs = Inputs(spark, data_dir)
+    return share_standing(score(inputs.usage, read_forests(inputs.trees, CURRENT_VERSION)))
+
+
 def stored_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a confusion CSV per axis that sets the published forests against hand labels."""
     inputs = Inputs(spark, data_dir)

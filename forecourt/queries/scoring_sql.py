@@ -8,6 +8,7 @@ from forecourt.queries.common_sql import (
     clusters,
     counted,
     scores,
+    shares,
     summed,
 )
 
@@ -32,6 +33,18 @@ SELECT *, app_amt / nullif(sum(app_amt) OVER (PARTITION BY reg_no), 0) AS amt_sh
         {summed("app_amt")} AS app_amt
     FROM features JOIN typed USING (row_id) WHERE reg_no IS NOT NULL GROUP BY ALL)"""
 
+STATION_SHARE_STANDING = f"""
+{SCORED}, {shares("scores")}, reported AS (
+    SELECT *, n0 + n1 AS n, median(share) OVER (PARTITION BY axis) AS median,
+        1.96 * sqrt(1.96 ^ 2 + 4 * n0 * n1 / n) AS root
+    FROM class_counts JOIN shares USING (reg_no))
+SELECT reg_no, axis, n AS n_customers, share, median,
+    if(n1 = 0, 0, (2 * n1 + 1.96 ^ 2 - root) / (2 * (n + 1.96 ^ 2))) AS share_low,
+    if(n0 = 0, 1, (2 * n1 + 1.96 ^ 2 + root) / (2 * (n + 1.96 ^ 2))) AS share_high,
+    CASE WHEN share_low > median THEN 'above' WHEN share_high < median THEN 'below'
+        ELSE 'typical' END AS standing
+FROM reported"""
+
 STORED_FOREST_CONFUSION = f"""
 {SCORED}, {HAND_LABELS}, {AXIS_NAMES}, judged AS (
     SELECT axis, (votes * 10 > trees * 9)::INT AS predicted, actual

@@ -46,11 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: later scans prune columns and know the size."""
+def snapshot(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later scans can be pruned and know the size."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "snapshot")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 """Upserts and deletes on plain Parquet."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ class KeyedTable:
         self._compacted = PartitionedTable(spark, f"{path}/compacted", stored, "version")
 
     def versions(self) -> list[int]:
-        return _numbers(self._changes)
+        return _versions(self._changes)
 
     def merge(self, rows: DataFrame, version: int, delete_when: Column | None = None) -> None:
         """Insert or update ``rows``, one per key; those matching ``delete_when`` are deleted."""
@@ -67,12 +68,13 @@ class KeyedTable:
 
     def _needed_for(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The latest whole copy, if there is one, and the merges after it."""
-        base = _numbers(self._compacted, as_of)[-1:]
-        return base, [v for v in _numbers(self._changes, as_of) if not base or v > base[0]]
+        last = math.inf if as_of is None else as_of
+        base = _versions(self._compacted, up_to=last)[-1:]
+        return base, _versions(self._changes, after=max(base, default=-1), up_to=last)
 
     def _write(self, table: PartitionedTable, rows: DataFrame, version: int) -> None:
         table.partition(version).replace(rows.select(*self.columns, "is_deleted"))
 
 
-def _numbers(table: PartitionedTable, up_to: int | None = None) -> list[int]:
-    return sorted(v for v in map(int, table.partitions()) if up_to is None or v <= up_to)
+def _versions(table: PartitionedTable, after: int = -1, up_to: float = math.inf) -> list[int]:
+    return sorted(map(int, table.partitions(lambda version: after < int(version) <= up_to)))

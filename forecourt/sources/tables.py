@@ -1,5 +1,6 @@
 """Tables that jobs publish by replacing them, as a whole or a month at a time."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -70,15 +71,16 @@ class PartitionedTable:
     schema: Schema
     key: str
 
-    def partitions(self) -> list[str]:
-        found = subfolders(self.spark, self.path, self.key)
+    def partitions(self, wanted: Callable[[str], bool] | None = None) -> list[str]:
+        """The complete partitions, or just the ``wanted`` ones among them."""
+        found = filter(wanted, subfolders(self.spark, self.path, self.key))
         return [value for value in found if self.partition(value).exists()]
 
     def partition(self, value: object) -> ParquetTable:
         """One partition, without the key column."""
         return ParquetTable(self.spark, f"{self.path}/{self.key}={value}")
 
-    def read(self, partitions: list | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         values = self.partitions() if partitions is None else partitions
         folders = [self.partition(value).path for value in values]
         reader = self.spark.read.schema(ddl(self.schema))

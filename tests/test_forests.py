@@ -3,8 +3,11 @@
 import math
 import random
 import shutil
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -58,6 +61,12 @@ def test_scoring_equals_walking_every_tree(spark, trees, depth):
     assert [p for (p,) in rows_of(rows.select(forest.probability()))] == expected + [None] * 4
 
 
+def test_executors_can_score_without_this_package(spark):
+    shipped = cloudpickle.dumps(builders.stumps(FULL, 40)._vote_share.func)
+    program = "import pickle, sys; sys.modules['forecourt'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=shipped, check=True, timeout=120)
+
+
 def test_a_forest_that_never_votes_one(spark):
     forest = Forest(FULL, [[Node(vote=0)]])
     assert rows_of(builders.usage(spark, {}).select(forest.probability())) == [(0.0,)]

@@ -31,6 +31,12 @@ def fail_after_writing(job, failing_batch: int):
     return job
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(configure):
+    """Each partition of state costs several files per batch."""
+    configure("spark.sql.shuffle.partitions", 2)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Hands a job one more file and lets it catch up from its checkpoint."""
@@ -64,6 +70,18 @@ def test_resuming_neither_loses_nor_doubles_rows(spark, small, forests, tmp_path
     assert_same_table(job(*arguments).catch_up(feed), run_sql(sql, small.folder))
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    flood = approvals(spark, *[payment(1, "2021-07-01")] * 5000, payment(2, "2021-07-01"))
+    flood.coalesce(1).write.parquet(folder)
+    job = ApprovalIngest(spark, str(tmp_path / "job"))
+    query = job.start(deliveries(spark, folder, schemas.APPROVALS))
+    query.awaitTermination()
+    (dropping,) = query.lastProgress.stateOperators
+    assert dropping.customMetrics["numDroppedDuplicateRows"] == 0
+    assert_rows(job.accepted.read().select("approval_id"), [(1,), (2,)])
+
+
 def test_a_late_visit_moves_or_withdraws_a_finding(spark, tmp_path, deliver):
     job = NewlyEligible(spark, str(tmp_path / "job"))
     visits = [payment(day, f"2021-07-0{day}") for day in range(1, 7)]
