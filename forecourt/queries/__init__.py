@@ -2,5 +2,5 @@
 
 Every query takes ``(spark, data_dir)`` and returns a DataFrame. One that writes does so in a
 fresh folder under ``spark.checkpoint.dir``. A ``*_sql`` module states the same results in
-DuckDB's SQL, written independently so that tests can compare the two.
+DuckDB's SQL, so that tests can compare the two.
 """
