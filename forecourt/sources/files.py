@@ -11,19 +11,20 @@ MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/{_FINISHED}")
+    file_system, marker = resolve(spark, f"{folder}/{_FINISHED}")
     return file_system.exists(marker)
 
 
 def subfolders(spark: SparkSession, folder: str, key: str) -> list[str]:
     """The sorted values of the subfolders named ``key=value``."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(path))
     return sorted(name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}="))
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system for a location, and the location as a path in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
