@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.decontamination import Decontamination
+from forecourt.llm.jaccard_join import JaccardJoin
+from forecourt.llm.quality_rules import QualityRules
 from forecourt.llm.spans import total_length
 from forecourt.llm.suffix_dedup import SuffixDedup
 
@@ -11,6 +14,36 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of the documents that are labelled good and not labelled toxic."""
+    labels = read_table(spark, folder, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document has 13 words in a row of a benchmark item, at most two replaced."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    found = Decontamination().find(docs, benchmark)
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "n_covered_words",
+    )
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and number of links at a Jaccard similarity of 0.8 or more."""
+    return JaccardJoin().find(read_table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, its likeness to the documents labelled good, and the verdict."""
+    docs = read_table(spark, folder, "documents")
+    return QualityRules().fit(docs, trusted_documents(spark, folder)).judge(docs)
+
+
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 200-byte string that occurs twice is removed."""
     found = SuffixDedup().find(read_table(spark, folder, "documents"))

@@ -188,7 +188,7 @@ class SuffixDedup:
 
     def _merge_buckets(self, stretches: DataFrame) -> DataFrame:
         stretches = stretches.select("bucket", "digest", "data", "copies")
-        return map_groups(stretches, "bucket", self._runs, f"digest binary, runs {SPANS}")
+        return map_groups(stretches, ["bucket"], self._runs, f"digest binary, runs {SPANS}")
 
     def _runs(self, stretches: pa.RecordBatch) -> pa.RecordBatch:
         """Each stretch's runs of repeated windows. Small buckets share a merge."""

@@ -3,7 +3,7 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,6 +18,8 @@ from forecourt.llm.arrays import run_offsets
 from forecourt.runtime import scratch_folder
 from forecourt.sources.files import resolve
 
+Step = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 # Steps keep tens of bytes of arrays for each byte of text, so they get little text at a time.
 CHUNK_BYTES = 2**19
 
@@ -53,17 +55,13 @@ def write_shared_file(spark: SparkSession, purpose: str, suffix: str, content: b
     return file_system.makeQualified(path).toString()
 
 
-def map_batches(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     """Apply ``step`` to each Arrow batch of ``rows``."""
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(step, batches), schema)
 
 
-def map_chunks(
-    rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, by: str = "text"
-) -> DataFrame:
+def map_chunks(rows: DataFrame, step: Step, schema: str, by: str = "text") -> DataFrame:
     """Apply ``step`` to whole rows, about ``CHUNK_BYTES`` of the column ``by`` at a time."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +79,8 @@ def chunks(batch: pa.RecordBatch, by: str = "text") -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, stop - first)
 
 
-def map_groups(
-    rows: DataFrame, key: str, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Apply ``step`` to batches of whole groups, sorted by the whole number ``key``.
+def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) -> DataFrame:
+    """Apply ``step`` to batches of whole groups, sorted by the whole numbers ``keys``.
 
     Unlike ``applyInArrow`` this costs no call per group. The caller bounds the groups' sizes.
     """
@@ -92,7 +88,7 @@ def map_groups(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            last_group = run_offsets(batch[key].to_numpy())[-2]
+            last_group = run_offsets(*(batch[key].to_numpy() for key in keys))[-2]
             if last_group:
                 yield step(pa.concat_batches([*waiting, batch.slice(0, last_group)]))
                 waiting = []
@@ -101,4 +97,4 @@ def map_groups(
             yield step(pa.concat_batches(waiting))
 
     prepare_workers(rows.sparkSession)
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
