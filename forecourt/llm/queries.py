@@ -1,13 +1,43 @@
 """The corpus operators with their production settings, on a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.errors import InputError
+from forecourt.llm.bpe import BpeCodec, Vocabulary
 from forecourt.llm.decontamination import Decontamination
+from forecourt.llm.html_extraction import HtmlExtractor
 from forecourt.llm.jaccard_join import JaccardJoin
+from forecourt.llm.license_scan import LicenseScanner
+from forecourt.llm.paragraph_dedup import ParagraphDedup
+from forecourt.llm.quality_classifier import CoTraining
 from forecourt.llm.quality_rules import QualityRules
 from forecourt.llm.spans import total_length
 from forecourt.llm.suffix_dedup import SuffixDedup
+from forecourt.llm.url_filter import UrlFilter
+from forecourt.runtime import small_frame
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+# The crawl's rules, as host, path and verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+# Tracking, gambling and pill-selling sites of the crawl, blocked where no rule fits.
+BLOCKED_SITES = (
+    "ads-track.example.com",
+    "casino-win.example.com",
+    "cheap-pills.example.com",
+    "free-bets.example.com",
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +50,14 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
+def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The byte-level vocabulary of 50,257 ids, by default from the folder ``$TOKENIZER_DIR``."""
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_dir:
+        raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return Vocabulary.from_file(Path(tokenizer_dir, TOKENIZER_FILE))
+
+
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document has 13 words in a row of a benchmark item, at most two replaced."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -27,30 +65,100 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         "contaminated",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.size("spans").cast("long").alias("n_spans"),
+        _size("item_ids").alias("n_items"),
+        _size("spans").alias("n_spans"),
         "n_covered_words",
     )
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages")
+    extracted = HtmlExtractor.fit(pages).extract(pages)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept_blocks")
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component and number of links at a Jaccard similarity of 0.8 or more."""
     return JaccardJoin().find(read_table(spark, folder, "documents"))
 
 
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 200-byte string that occurs twice is removed."""
+    found = SuffixDedup().find(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        total_length("spans").alias("n_removed"),
+        _size("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, co-trained from the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    return CoTraining().fit(docs, read_table(spark, folder, "labels")).score(docs)
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict under the crawl's rules and its list of blocked sites."""
+    rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
+    sites = small_frame(spark, [(site, "") for site in BLOCKED_SITES], "host string, path string")
+    return UrlFilter().judge(read_table(spark, folder, "pages"), rules, sites)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    docs = read_table(spark, folder, "documents")
+    coded = BpeCodec.compile(docs, production_vocabulary()).round_trip(docs)
+    return coded.select(
+        "doc_id",
+        _size("ids").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence phrases and notices; the score is the best template coverage."""
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
+
+    scanned = LicenseScanner().scan(read_table(spark, folder, "documents"))
+    everything = F.concat("phrases", "notices")
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _size("phrases").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        labels(F.col("phrases")).alias("base_labels"),
+        labels(everything).alias("labels"),
+        F.coalesce(F.array_max(everything["coverage"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its likeness to the documents labelled good, and the verdict."""
     docs = read_table(spark, folder, "documents")
     return QualityRules().fit(docs, trusted_documents(spark, folder)).judge(docs)
 
 
-def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when every 200-byte string that occurs twice is removed."""
-    found = SuffixDedup().find(read_table(spark, folder, "documents"))
+def paragraph_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the paragraphs and long passages that an earlier one has too."""
+    found = ParagraphDedup().find(read_table(spark, folder, "documents"))
     return found.select(
         "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
+        (F.col("n_shared") > 0).alias("has_repeats"),
+        "n_shared",
+        _size("spans").alias("n_spans"),
         total_length("spans").alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )
+
+
+def _size(column: str) -> Column:
+    return F.size(column).cast("long")
