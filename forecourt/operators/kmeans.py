@@ -66,12 +66,9 @@ class Clustering:
 
 
 def lloyd(
-    points: DataFrame,
-    starts: Sequence[Start],
-    tolerance: float | None = None,
-    max_iterations: int = MAX_ITERATIONS,
+    points: DataFrame, starts: Sequence[Start], max_iterations: int = MAX_ITERATIONS
 ) -> list[Clustering]:
-    """Iterate each start until no point moves, or no centre moves further than ``tolerance``."""
+    """Iterate each start until no point moves."""
     results: dict[int, Clustering] = {}
     unfinished = dict(enumerate(starts))
     for _ in range(max_iterations):
@@ -80,8 +77,7 @@ def lloyd(
         current = list(unfinished.items())
         for (no, start), result in zip(current, assign(points, list(unfinished.values()))):
             results[no] = result
-            shift = np.linalg.norm(result.means - result.centres, axis=1).max()
-            if result.membership == start.membership or (tolerance and shift <= tolerance):
+            if result.membership == start.membership:
                 del unfinished[no]
             else:
                 unfinished[no] = result.next_start()
@@ -102,7 +98,7 @@ def assign(points: DataFrame, starts: Sequence[Start], by: str | None = None) ->
             F.expr("sum(weight) AS size"),
             F.expr(f"array({', '.join(sums)}) AS sums"),
             F.expr(f"sum(weight * {_own_sql(distances)}) AS spread"),
-            F.expr(f"sum(hash({', '.join(SLOTS)})) AS fingerprint"),
+            F.expr(f"struct(count(*), sum(hash({', '.join(SLOTS)}))) AS fingerprint"),
         )
     )
     by_start = defaultdict(list)
@@ -161,7 +157,7 @@ def _own_sql(names: Sequence[str]) -> str:
 
 def _clustering(start: Start, totals: Sequence[Row]) -> Clustering:
     means = start.centres.astype(float)
-    sizes = np.zeros(len(means), dtype=np.int64)
+    sizes = np.zeros(len(means), np.result_type(0, *(row.size for row in totals)))
     spreads = np.zeros(len(means))
     for row in totals:
         means[row.cluster] = np.array(row.sums) / row.size
@@ -169,5 +165,5 @@ def _clustering(start: Start, totals: Sequence[Row]) -> Clustering:
         spreads[row.cluster] = row.spread
     # The spread was measured around the centre; around the mean it is smaller by this much.
     costs = np.maximum(spreads - sizes * ((means - start.centres) ** 2).sum(axis=1), 0)
-    membership = frozenset((row.size, row.fingerprint) for row in totals)
+    membership = frozenset(row.fingerprint for row in totals)
     return Clustering(start.group_no, start.centres, means, sizes, costs, membership)

@@ -12,10 +12,6 @@ from forecourt.operators.seeding import draw_candidates
 from forecourt.operators.shares import label_means
 from forecourt.runtime import cached, materialize
 
-# Once no centre moves further than this, no station is nearer to another group's mean than to
-# its own by more than twice as much: less than one percentage point of a share.
-_TOLERANCE = 0.004
-
 
 def peer_groups(
     labelled: DataFrame, k: int = 4, min_labels: int = 10, seed: int = DEFAULT_SEED
@@ -35,7 +31,7 @@ def peer_groups(
     with cached(materialize(distinct)) as points:
         (candidates,) = draw_candidates(points, kmeans.overall(points, 1), seed)
         start = candidates.good_start(k, np.random.default_rng(seed))
-        (clustering,) = kmeans.lloyd(points, [start], _TOLERANCE)
+        (clustering,) = kmeans.lloyd(points, [start])
 
     cluster = kmeans.nearest([F.col(share) for share in shares], clustering.centres)
     clustered = mixes.withColumn("peer_group", cluster)

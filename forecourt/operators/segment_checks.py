@@ -15,6 +15,7 @@ from forecourt.operators.features import SLOTS, weighted_points
 from forecourt.operators.seeding import draw_candidates
 from forecourt.operators.segments import (
     AxisSegments,
+    RandomStarts,
     Segments,
     measure_scales,
     require_divisible,
@@ -24,9 +25,6 @@ from forecourt.runtime import cached, materialize, small_frame
 
 BORDERLINE_SILHOUETTE = 0.25
 
-# Comparing numbers of clusters needs no last decimal: centres may stop within this distance.
-_SWEEP_TOLERANCE = 0.01
-
 
 def describe_segments(segments: AxisSegments) -> DataFrame:
     """Per axis, class and feature: the size, the mean and the population standard deviation."""
@@ -89,22 +87,11 @@ def best_of_starts(features: DataFrame, n_starts: int = 10, seed: int = DEFAULT_
     points = materialize(weighted_points(features))
     scales = measure_scales(points, "axis")
     require_divisible(scales, AXES)
-    random = np.random.default_rng(seed)
-    with cached(scaled_points(points, "axis", scales)) as scaled:
-        wholes = kmeans.overall(scaled, len(scales))
-        candidates = draw_candidates(scaled, wholes, seed)
-        starts = [start for group in candidates for start in group.random_pairs(n_starts, random)]
-        results = kmeans.lloyd(scaled, starts)
-
     rows = []
-    for axis, whole in zip(scales, wholes):
-        own = [result for result in results if result.group_no == whole.group_no]
-        # Starts that end in one division share one cost, so that rounding never picks the best.
-        cost_of = {result.membership: min(result.cost, whole.cost) for result in own}
-        costs = [cost_of[result.membership] for result in own]
-        best = costs.index(min(costs))
+    for axis, tried in RandomStarts(n_starts, seed).run(points, "axis", scales).items():
+        whole, own, costs = tried
         rows += [
-            (axis, no + 1, whole.size, whole.cost, cost, result.smallest_size, no == best)
+            (axis, no + 1, whole.size, whole.cost, cost, result.smallest_size, no == tried.best)
             for no, (result, cost) in enumerate(zip(own, costs))
         ]
     return small_frame(
@@ -132,7 +119,7 @@ def _sweep(points: DataFrame, axes: Sequence[str], max_k: int, seed: int) -> lis
     wholes = kmeans.overall(points, len(axes))
     candidates = draw_candidates(points, wholes, seed)
     starts = [group.good_start(k, random) for group in candidates for k in range(2, max_k + 1)]
-    results = kmeans.lloyd(points, starts, _SWEEP_TOLERANCE)
+    results = kmeans.lloyd(points, starts)
     rows = []
     for axis, whole in zip(axes, wholes):
         by_k = [whole, *(result for result in results if result.group_no == whole.group_no)]

@@ -2,20 +2,22 @@
 
 Random starts would make the types, and which of them is called 1, differ from run to run. So
 clustering starts from the upper and lower half of the axis's anchor feature, and class 1 is in
-the end the cluster that is higher on it.
+the end the cluster that is higher on it. Where one outlier would make up such a half, the
+tightest of several seeded ``RandomStarts`` serves better.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.axes import AXES, CLASSES, FULL, Axis
-from forecourt.errors import TrainingError
+from forecourt.errors import InputError, TrainingError
 from forecourt.functions.draws import DEFAULT_SEED, one_of
 from forecourt.operators import kmeans
 from forecourt.operators.features import (
@@ -27,6 +29,7 @@ from forecourt.operators.features import (
     weighted_points,
 )
 from forecourt.operators.reshape import for_own_axis
+from forecourt.operators.seeding import draw_candidates
 from forecourt.operators.stations import with_district
 from forecourt.runtime import cached, materialize, small_frame, snapshot
 from forecourt.schemas import PAIR
@@ -60,6 +63,46 @@ class Scale:
         return self.low + scaled * self.span
 
 
+class Trials(NamedTuple):
+    """One group as a whole, and its division and cost from each of several starts."""
+
+    whole: kmeans.Clustering
+    results: list[kmeans.Clustering]
+    costs: list[float]
+
+    @property
+    def best(self) -> int:
+        return self.costs.index(min(self.costs))
+
+
+@dataclass(frozen=True)
+class RandomStarts:
+    """Several reproducible random starts for a split in two."""
+
+    count: int = 10
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self):
+        if self.count < 1:
+            raise InputError(f"k-means needs at least one start; got {self.count}")
+
+    def run(self, points: DataFrame, group: str, scales: Mapping[str, Scale]) -> dict[str, Trials]:
+        """Run every start of every group in ``scales`` until no point moves."""
+        random = np.random.default_rng(self.seed)
+        with cached(scaled_points(points, group, scales)) as scaled:
+            wholes = kmeans.overall(scaled, len(scales))
+            candidates = draw_candidates(scaled, wholes, self.seed)
+            starts = [start for own in candidates for start in own.random_pairs(self.count, random)]
+            results = kmeans.lloyd(scaled, starts)
+        trials = {}
+        for name, whole in zip(scales, wholes):
+            own = [result for result in results if result.group_no == whole.group_no]
+            # Starts that end in one division share one cost, so that rounding never picks the best.
+            cost_of = {result.membership: min(result.cost, whole.cost) for result in own}
+            trials[name] = Trials(whole, own, [cost_of[result.membership] for result in own])
+        return trials
+
+
 @dataclass(frozen=True)
 class Segments:
     """The two classes of one group. ``sizes``, ``means`` (scaled) and ``costs`` go by class."""
@@ -67,30 +110,31 @@ class Segments:
     scale: Scale
     clustering: kmeans.Clustering
     anchor_position: int
+    trials: Trials | None = None
 
     @property
-    def _clusters(self) -> list[int]:
+    def clusters(self) -> list[int]:
         """The clusters that are class 0 and class 1."""
         first, second = self.clustering.means[:, self.anchor_position]
         return [1, 0] if first > second else [0, 1]
 
     @property
     def sizes(self) -> list[int]:
-        return self.clustering.sizes[self._clusters].tolist()
+        return self.clustering.sizes[self.clusters].tolist()
 
     @property
     def means(self) -> np.ndarray:
-        return self.clustering.means[self._clusters]
+        return self.clustering.means[self.clusters]
 
     @property
     def costs(self) -> list[float]:
-        return self.clustering.costs[self._clusters].tolist()
+        return self.clustering.costs[self.clusters].tolist()
 
     def classify(self, point: Sequence[Column]) -> Column:
         """The class of a scaled point; null if one of its features is."""
         to_first, to_second = (kmeans.squared_distance(point, c) for c in self.clustering.centres)
         in_second = to_second < to_first
-        return (in_second if self._clusters == [0, 1] else ~in_second).cast("int")
+        return (in_second if self.clusters == [0, 1] else ~in_second).cast("int")
 
 
 @dataclass(frozen=True)
@@ -116,7 +160,10 @@ class AxisSegments:
 
 
 def fit_segments(
-    features: DataFrame, axes: Sequence[Axis] = AXES, keep: Sequence[str] = ()
+    features: DataFrame,
+    axes: Sequence[Axis] = AXES,
+    keep: Sequence[str] = (),
+    starts: RandomStarts | None = None,
 ) -> AxisSegments:
     """Cluster all ``axes`` together, reading ``features`` once. Points retain the ``keep`` columns.
 
@@ -128,7 +175,14 @@ def fit_segments(
     points = snapshot(points, partition_by=["axis"]) if len(axes) > 1 else materialize(points)
     scales = measure_scales(points, "axis")
     require_divisible(scales, axes)
-    found = split_in_two(points, "axis", scales, {a.name: a.anchor_position for a in axes})
+    anchors = {axis.name: axis.anchor_position for axis in axes}
+    if starts is None:
+        found = split_in_two(points, "axis", scales, anchors)
+    else:
+        found = {
+            name: Segments(scales[name], tried.results[tried.best], anchors[name], tried)
+            for name, tried in starts.run(points, "axis", scales).items()
+        }
     return AxisSegments(points, {axis: found[axis.name] for axis in axes})
 
 
