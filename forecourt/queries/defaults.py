@@ -1,7 +1,5 @@
 """The periods that the ready-made queries cover, and where they put their output."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 from forecourt.runtime import scratch_folder
@@ -25,8 +23,8 @@ def new_table(spark: SparkSession, purpose: str) -> ParquetTable:
     return ParquetTable(spark, scratch_folder(spark, purpose))
 
 
-def new_catalog_table(spark: SparkSession, purpose: str) -> CatalogTable:
-    return CatalogTable(spark, f"{purpose}_{uuid.uuid4().hex}", scratch_folder(spark, purpose))
+def named_table(spark: SparkSession, name: str) -> CatalogTable:
+    return CatalogTable(spark, name, scratch_folder(spark, name))
 
 
 def new_store(spark: SparkSession) -> ModelStore:

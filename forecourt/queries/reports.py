@@ -12,7 +12,7 @@ from forecourt.queries.defaults import (
     CURRENT_VERSION,
     LAST_PAYMENT_MONTH,
     USAGE_MONTH,
-    new_catalog_table,
+    named_table,
     new_store,
     new_table,
 )
@@ -39,7 +39,7 @@ def monthly_report_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda export: load_export(*export, quarantine=new_table(spark, "bad-lines")),
         [(inputs.usage_lines, USAGE_LAYOUT), (inputs.station_lines, STATION_LAYOUT)],
     )
-    target = new_catalog_table(spark, "station_report")
+    target = named_table(spark, "station_report")
     return publish_report(usage, stations, forests, USAGE_MONTH, target)
 
 

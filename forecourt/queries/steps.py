@@ -17,7 +17,7 @@ from forecourt.operators import (
 )
 from forecourt.operators.scoring import score, score_by_axis
 from forecourt.plans.training import train_models
-from forecourt.queries.defaults import CURRENT_VERSION, USAGE_MONTH, new_catalog_table, new_store
+from forecourt.queries.defaults import CURRENT_VERSION, USAGE_MONTH, named_table, new_store
 from forecourt.queries.training import train_and_summarise
 from forecourt.runtime import materialize
 from forecourt.schemas import PAIR
@@ -243,7 +243,7 @@ def sink_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales report saved as a named catalog table and read back."""
     inputs = Inputs(spark, data_dir)
     sales = report.sales_report(inputs.usage, inputs.stations, USAGE_MONTH)
-    return new_catalog_table(spark, "station_sales").replace(sales)
+    return named_table(spark, "station_sales").replace(sales)
 
 
 def _features(

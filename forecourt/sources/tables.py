@@ -1,4 +1,9 @@
-"""Tables that jobs publish by replacing them, as a whole or a month at a time."""
+"""Tables that jobs publish by replacing them, as a whole or a month at a time.
+
+Spark's overwrite deletes before it computes. So a table that exists is replaced only from a
+finished copy of its new rows in the shared folder: a run that fails leaves the old table, and
+the new rows may be computed from the old ones.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import InputError
+from forecourt.runtime import snapshot
 from forecourt.schemas import Schema, ddl
 from forecourt.sources.files import MARK_WHEN_COMPLETE, is_complete, subfolders
 
@@ -37,7 +43,8 @@ class ParquetTable:
         return self.spark.read.parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        rows.write.option(MARK_WHEN_COMPLETE, True).parquet(self.path, mode="overwrite")
+        finished = snapshot(rows) if self.exists() else rows
+        finished.write.option(MARK_WHEN_COMPLETE, True).parquet(self.path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
 
@@ -54,7 +61,8 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         location = {"path": self.path} if self.path else {}
-        rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", **location)
+        finished = snapshot(rows) if self.spark.catalog.tableExists(self.name) else rows
+        finished.write.saveAsTable(self.name, format="parquet", mode="overwrite", **location)
         return self.read()
 
 

@@ -29,6 +29,9 @@ def results(request, spark, medium_dir, awkward_dir):
     """Starts the selected tests' queries ahead, several at a time; one alone idles most cores."""
     without_broadcasts = spark.newSession()
     without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Some queries replace a table of a fixed name, and their two runs may overlap.
+    without_broadcasts.sql("CREATE DATABASE IF NOT EXISTS awkward")
+    without_broadcasts.catalog.setCurrentDatabase("awkward")
     setups = {"given": (spark, medium_dir), "awkward": (without_broadcasts, awkward_dir)}
 
     def run(name: str, tables: str):
