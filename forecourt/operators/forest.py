@@ -4,14 +4,15 @@ Every leaf is a box in feature space, and a row lies in exactly one leaf of each
 votes for class 1 are the number of class 1 boxes that contain it. For each feature, a table
 gives the boxes open to a value as a bit set; a row costs one binary search per feature, an AND
 and a bit count, however deep the trees are. (Compare QuickScorer, Lucchese et al., SIGIR 2015.)
+Leaves that hold both classes are kept in sets of their own, whose bits are weighed, not counted.
 
 This runs in an Arrow UDF because the same forests as SQL expressions exceed the size of method
 that the JVM compiles, and are several times slower.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -31,13 +32,25 @@ _BOXES_PER_BLOCK = 2048
 
 
 class Node(NamedTuple):
-    """A split, which sends values up to ``threshold`` left, or a leaf, which has only a vote."""
+    """A split, which sends values up to ``threshold`` left, or a leaf, which has a vote.
+
+    A leaf may also have a ``probability`` of class 1, which then counts instead of the vote.
+    """
 
     feature: str | None = None
     threshold: float | None = None
     left_node: int | None = None
     right_node: int | None = None
     vote: int | None = None
+    probability: float | None = None
+
+
+class _Leaf(NamedTuple):
+    """A leaf's tree and position, its probability, and its bounds ``low < value <= high``."""
+
+    place: tuple[int, int]
+    probability: float
+    box: tuple[list[float], list[float]]
 
 
 @dataclass(frozen=True)
@@ -45,13 +58,15 @@ class Forest:
     """The trees of one axis. Each is a list of nodes that starts with its root.
 
     ``importances`` is known for a forest that was just fitted: each feature's share of the
-    decrease in Gini impurity, averaged over the trees.
+    decrease in Gini impurity, averaged over the trees. ``record`` tells how the forest was
+    trained, and is stored with it.
     """
 
     axis: Axis
     trees: Sequence[Sequence[Node]] = field(repr=False)
     loyalty_form: LoyaltyForm = LoyaltyForm.MEMBER
     importances: tuple[float, ...] | None = field(default=None, compare=False)
+    record: Mapping[str, object] = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         named = {node.feature for tree in self.trees for node in tree}
@@ -67,38 +82,70 @@ class Forest:
         return self.axis == REGULAR and self.loyalty_form is LoyaltyForm.MEMBER
 
     def probability(self) -> Column:
-        """The share of trees voting 1; null unless every feature of the axis is finite."""
-        return self._vote_share(*(F.col(name).cast("double") for name in self.axis.features))
+        """The mean over the trees of the leaf's probability or vote; null without finite features."""
+        return self._mean_of_leaves(*self._inputs())
+
+    def reached_leaves(self) -> Column:
+        """For a row with finite features, the numbers of its leaves, one for each tree."""
+        blocks = [_bit_tables(block) for block in _in_blocks(self._leaves)]
+        block_size, n_trees = _BOXES_PER_BLOCK, len(self.trees)
+        containing = _box_test()
+
+        @F.arrow_udf("array<bigint>")
+        def reached_leaves(*features: pa.Array) -> pa.Array:
+            values = np.array([feature.to_numpy(zero_copy_only=False) for feature in features])
+            found = []
+            for no, block in enumerate(blocks):
+                rows, boxes = np.unpackbits(containing(block, values).view(np.uint8), 1).nonzero()
+                found.append((rows, no * block_size + boxes))
+            rows, leaves = np.hstack(found)
+            offsets = np.arange(values.shape[1] + 1) * n_trees
+            return pa.ListArray.from_arrays(offsets, leaves[np.argsort(rows, kind="stable")])
+
+        # Marked so that Spark cannot move it ahead of the filter for finite features.
+        return reached_leaves.asNondeterministic()(*self._inputs())
+
+    def with_probabilities(self, by_leaf: Mapping[int, float]) -> "Forest":
+        """A copy in which the leaves with these numbers have these probabilities."""
+        trees = [list(tree) for tree in self.trees]
+        for no, probability in by_leaf.items():
+            tree, position = self._leaves[no].place
+            trees[tree][position] = trees[tree][position]._replace(probability=probability)
+        return replace(self, trees=trees)
+
+    def _inputs(self) -> list[Column]:
+        return [F.col(name).cast("double") for name in self.axis.features]
 
     @cached_property
-    def _vote_share(self):
-        boxes = np.array([box for tree in self.trees for box in self._class_1_boxes(tree)])
-        blocks = [
-            _bit_tables(boxes[first : first + _BOXES_PER_BLOCK])
-            for first in range(0, len(boxes), _BOXES_PER_BLOCK)
-        ]
+    def _mean_of_leaves(self):
+        certain = _in_blocks([leaf for leaf in self._leaves if leaf.probability == 1])
+        mixed = _in_blocks([leaf for leaf in self._leaves if 0 < leaf.probability < 1])
+        counted = [_bit_tables(block) for block in certain]
+        weighed = [(_bit_tables(block), _byte_sums(block)) for block in mixed]
         n_trees = len(self.trees)
+        containing = _box_test()
 
         # The function holds only arrays, so executors need not have this package installed.
         @F.arrow_udf("double")
-        def vote_share(*features: pa.Array) -> pa.Array:
+        def mean_of_leaves(*features: pa.Array) -> pa.Array:
             values = np.array([feature.to_numpy(zero_copy_only=False) for feature in features])
-            votes = np.zeros(values.shape[1], dtype=np.int64)
-            for block in blocks:
-                open_boxes = (
-                    bits.take(np.searchsorted(cuts, value), axis=0)
-                    for (cuts, bits), value in zip(block, values)
-                )
-                inside = next(open_boxes)
-                for bits in open_boxes:
-                    inside &= bits
-                votes += np.bitwise_count(inside).sum(axis=1, dtype=np.int64)
-            return pa.array(votes / n_trees, mask=~np.isfinite(values).all(axis=0))
-
-        return vote_share
-
-    def _class_1_boxes(self, tree: Sequence[Node]) -> Iterator[tuple[list, list]]:
-        """The leaves that vote 1, as bounds ``low < value <= high`` on each feature."""
+            sums = np.zeros(values.shape[1])
+            for block in counted:
+                sums += np.bitwise_count(containing(block, values)).sum(axis=1, dtype=np.int64)
+            for block, byte_sums in weighed:
+                inside = containing(block, values).view(np.uint8)
+                rows, places = inside.nonzero()
+                sums += np.bincount(rows, byte_sums[places, inside[rows, places]], len(sums))
+            return pa.array(sums / n_trees, mask=~np.isfinite(values).all(axis=0))
+
+        return mean_of_leaves
+
+    @cached_property
+    def _leaves(self) -> list[_Leaf]:
+        return [leaf for no in range(len(self.trees)) for leaf in self._reachable_leaves(no)]
+
+    def _reachable_leaves(self, tree_no: int) -> Iterator[_Leaf]:
+        tree = self.trees[tree_no]
         features = self.axis.features
         pending = [(0, 0, [-math.inf] * len(features), [math.inf] * len(features))]
         while pending:
@@ -107,8 +154,8 @@ class Forest:
                 raise ModelError(f"a walk through a {self.axis.name} tree ends in no leaf")
             node = tree[position]
             if node.feature is None:
-                if node.vote == 1:
-                    yield low, high
+                chance = float(node.vote == 1) if node.probability is None else node.probability
+                yield _Leaf((tree_no, position), chance, (low, high))
                 continue
             if node.threshold is None or math.isnan(node.threshold):
                 raise ModelError(f"a split in a {self.axis.name} tree has no threshold")
@@ -121,14 +168,40 @@ class Forest:
                 pending.append((node.right_node, depth + 1, above, high))
 
 
-def _bit_tables(boxes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+def _in_blocks(leaves: Sequence[_Leaf]) -> list[Sequence[_Leaf]]:
+    return [leaves[at : at + _BOXES_PER_BLOCK] for at in range(0, len(leaves), _BOXES_PER_BLOCK)]
+
+
+def _box_test():
+    """The function that gives each row's bit set of boxes. Being local, it is shipped by value."""
+
+    def containing(block: list[tuple[np.ndarray, np.ndarray]], values: np.ndarray) -> np.ndarray:
+        open_boxes = (
+            bits.take(np.searchsorted(cuts, value), axis=0)
+            for (cuts, bits), value in zip(block, values)
+        )
+        inside = next(open_boxes)
+        for bits in open_boxes:
+            inside &= bits
+        return inside
+
+    return containing
+
+
+def _byte_sums(leaves: Sequence[_Leaf]) -> np.ndarray:
+    """For each byte of a bit set and each value it can have, the sum of its leaves' probabilities."""
+    probabilities = np.pad([leaf.probability for leaf in leaves], (0, -len(leaves) % 8))
+    return probabilities.reshape(-1, 8) @ np.unpackbits(np.arange(256, dtype=np.uint8)[None], 0)
+
+
+def _bit_tables(leaves: Sequence[_Leaf]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per feature: its sorted cuts, and the bit set of boxes open to each interval between them."""
     tables = []
-    for low, high in boxes.transpose(2, 1, 0):
+    for low, high in np.array([leaf.box for leaf in leaves]).transpose(2, 1, 0):
         bounds = np.union1d(low, high)
         cuts = bounds[np.isfinite(bounds)]
         interval_ends = np.append(cuts, np.inf)[:, np.newaxis]
         is_open = (low < interval_ends) & (interval_ends <= high)
-        whole_words = np.pad(is_open, ((0, 0), (0, -len(boxes) % 64)))
+        whole_words = np.pad(is_open, ((0, 0), (0, -len(leaves) % 64)))
         tables.append((cuts, np.packbits(whole_words, axis=1).view(np.uint64)))
     return tables

@@ -1,39 +1,29 @@
-"""Fitting a random forest with MLlib, at a cost that stops growing with the data.
-
-MLlib passes over its input once per tree level, and only ever looks at which bin a value falls
-in. So Spark first counts all rows into the cells of a grid, in two passes, and the forest is
-grown on those weighted cells. Every row takes part; none is sampled away.
-"""
+"""Fitting a random forest with MLlib, on rows with their features as they are."""
 
 import math
-import re
-from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.axes import CLASSES, Axis, LoyaltyForm
-from forecourt.errors import MissingClassError, TrainingError
-from forecourt.functions.draws import DEFAULT_SEED
+from forecourt.errors import MissingClassError
+from forecourt.functions.draws import DEFAULT_SEED, uniform
 from forecourt.functions.numeric import total
 from forecourt.operators.forest import Forest, Node
-from forecourt.runtime import materialize
+from forecourt.runtime import materialize, scratch_folder
 
-# Histogram buckets per unit of asinh(value): steps of 0.2%, whatever the scale or the outliers.
-_HISTOGRAM_RESOLUTION = 512
+_ROWS_PER_TASK = 10_000
 
-# A tree's bootstrap draws whole input rows. A busy cell is entered in several parts, so that it
-# is seldom missed altogether, just as its many rows would not be.
-_PARTS_PER_CELL = 4
+# When rows are drawn, a rare class gets at least this part of them, and less weight in return.
+_MIN_CLASS_SHARE = 0.01
 
-_CELLS_PER_TASK = 2000
+# A forest has stalled if over 5% of its trees misclassify this many more rows than its best tree.
+_STALL_MARGIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -42,152 +32,129 @@ class ForestSettings:
 
     Attributes:
         features_per_split: How many random features a split chooses among; None for the square
-            root of their number, rounded down. MLlib ends a branch if none of them varies there,
-            so a single one leaves mixed leaves, and too few votes to pass a high cut-off.
-        knots: The most values per feature that the grid tells apart.
+            root of their number, rounded down.
+        widen_if_stalled: MLlib ends a branch if none of the drawn features varies there, and such
+            trees keep every row below a high cut-off. If that happens, fit again with one more.
+        bins: The most thresholds that MLlib tries on one feature.
+        max_rows: The bound on the labelled rows that a forest is fitted on. Of more, about this
+            many are drawn, reproducibly. Clustering, evaluation and scoring use all rows.
     """
 
     trees: int = 100
     max_depth: int = 30
     features_per_split: int | None = 2
-    knots: int = 32
+    widen_if_stalled: bool = True
+    bins: int = 256
+    max_rows: int = 100_000
     seed: int = DEFAULT_SEED
 
 
 FULLY_GROWN = ForestSettings()
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows as MLlib takes them. Their vectors hold ``features``: those that are not constant."""
+
+    rows: DataFrame
+    axis: Axis
+    features: Sequence[str]
+    drawn_share: float
+
+
 def fit_forest(
     examples: DataFrame,
     axis: Axis,
     settings: ForestSettings = FULLY_GROWN,
     loyalty_form: LoyaltyForm = LoyaltyForm.MEMBER,
 ) -> Forest:
-    """Learn ``label`` from the axis's unscaled features; a row counts ``weight`` times.
+    """Learn ``label`` from the axis's unscaled features; an example stands for ``weight`` rows.
 
     The result depends on the rows and the seed, not on their order or partitioning.
     """
-    return grow_forest(grid_cells(examples, axis, settings.knots), axis, settings, loyalty_form)
-
-
-def grid_cells(examples: DataFrame, axis: Axis, max_knots: int) -> DataFrame:
-    """Move each value to its nearest knot and add up equal rows, as input for ``grow_forest``.
+    return grow_forest(training_set(examples, axis, settings), settings, loyalty_form)
 
-    There are at most ``2 * max_knots ** len(axis.features)`` cells. MLlib splits midway between
-    neighbouring values, which is where rows were divided, so its trees apply to raw features.
-    """
-    knots = [_contested_values(buckets, max_knots) for buckets in _histograms(examples, axis)]
-    bins = [f"{name}_bin" for name in axis.features]
-    binned = Bucketizer(
-        splitsArray=[_bin_edges(values) for values in knots],
-        inputCols=list(axis.features),
-        outputCols=bins,
-    ).transform(examples)
-    snapped = [
-        f"element_at(array({', '.join(f'{knot!r}D' for knot in own)}), int({bin_no})) AS {name}"
-        for name, bin_no, own in zip(axis.features, bins, knots)
-    ]
-    cells = binned.groupBy(*bins, "label").agg(F.sum("weight").alias("weight"))
-    return _as_training_set(materialize(cells.selectExpr(*snapped, "label", "weight")), axis)
 
+def training_set(examples: DataFrame, axis: Axis, settings: ForestSettings) -> TrainingSet:
+    """One row per copy of an example, laid out by value, since the bootstrap follows the layout."""
+    sizes, varies = examples.agg(
+        F.array(*(total(F.when(F.col("label") == c, F.col("weight"))) for c in CLASSES)),
+        F.array(*(F.min(name) < F.max(name) for name in axis.features)),
+    ).first()
+    for label in CLASSES:
+        if not sizes[label]:
+            raise MissingClassError(axis.name, label)
+    features = [name for name, flag in zip(axis.features, varies) if flag] or list(axis.features)
 
-def grow_forest(
-    cells: DataFrame,
-    axis: Axis,
-    settings: ForestSettings,
-    loyalty_form: LoyaltyForm = LoyaltyForm.MEMBER,
-) -> Forest:
-    """Fit MLlib's random forest on ``grid_cells``."""
-    classifier = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.knots,
-        featureSubsetStrategy=str(settings.features_per_split or math.isqrt(len(axis.features))),
-        weightCol="weight",
-        seed=settings.seed,
-    )
-    # fit() would go on to build a Python wrapper per tree, which takes as long as the fitting.
-    model = classifier._fit_java(cells)
-    trees = read_trees(model.toDebugString(), axis.features)
-    if sum(map(len, trees)) != model.totalNumNodes():
-        raise TrainingError("this version of MLlib describes its trees in an unknown way")
-    return Forest(axis, trees, loyalty_form, tuple(model.featureImportances().toArray()))
-
-
-def read_trees(description: str, features: Sequence[str]) -> list[list[Node]]:
-    """The trees in an MLlib model's description, which lists each one's nodes depth first."""
-    entries = deque(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description))
-
-    def subtree(position: int) -> list[Node]:
-        feature, threshold, vote = entries.popleft()
-        if vote:
-            return [Node(vote=int(float(vote)))]
-        left = subtree(position + 1)
-        right_position = position + 1 + len(left)
-        split = Node(features[int(feature)], float(threshold), position + 1, right_position)
-        return [split, *left, *subtree(right_position)]
-
-    trees = []
-    while entries:
-        trees.append(subtree(0))
-    return trees
-
-
-def _as_training_set(cells: DataFrame, axis: Axis) -> DataFrame:
-    """Cells as feature vectors, laid out by value, since the bootstrap follows the layout."""
-    parts = F.least("weight", F.lit(_PARTS_PER_CELL))
-    identity = [*axis.features, "label", "part"]
+    share = min(settings.max_rows / sum(sizes), 1.0)
+    shares = [min(max(share, _MIN_CLASS_SHARE * settings.max_rows / n), 1.0) for n in sizes]
+    own_share = F.lit(shares)[F.col("label")]
+    identity = [*axis.features, "label"]
+    copies = F.floor(F.sum("weight") * own_share + uniform("training", settings.seed, *identity))
     rows = (
-        cells.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-        .withColumn("weight", F.col("weight") / parts)
-        .repartition(math.ceil(cells.count() / _CELLS_PER_TASK), *identity)
-        .sortWithinPartitions(*identity)
+        examples.groupBy(*identity)
+        .agg(copies.alias("copies"))
+        .where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("weight", share / own_share)
+        .repartition(math.ceil(share * sum(sizes) / _ROWS_PER_TASK), *identity, "copy")
+        .sortWithinPartitions(*identity, "copy")
     )
-    vectors = VectorAssembler(inputCols=list(axis.features), outputCol="features").transform(rows)
-    training_set = materialize(vectors.select("features", "label", "weight"))
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+    vectors = materialize(vectors.select("features", "label", "weight"))
     # Told the number of classes, MLlib spends no pass on finding it.
-    return training_set.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-
-
-def _histograms(examples: DataFrame, axis: Axis) -> list[pd.DataFrame]:
-    """Per feature, its buckets in order, each with a value and the weight of both classes."""
-    values = F.array(*(F.col(name).cast("double") for name in axis.features))
-    buckets = (
-        examples.select("label", "weight", F.posexplode(values).alias("position", "value"))
-        .groupBy("position", F.floor(F.asinh("value") * _HISTOGRAM_RESOLUTION).alias("bucket"))
-        .agg(
-            F.min("value").alias("value"),
-            *(total(F.when(F.col("label") == c, F.col("weight"))).alias(f"n_{c}") for c in CLASSES),
-        )
-        .toArrow()
-        .to_pandas()
-    )
-    for label in CLASSES:
-        if not buckets[f"n_{label}"].any():
-            raise MissingClassError(axis.name, label)
-    return [own for _, own in buckets.sort_values("value").groupby("position")]
+    vectors = vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return TrainingSet(vectors, axis, features, share)
 
 
-def _contested_values(buckets: pd.DataFrame, max_knots: int) -> list[float]:
-    """Spread the knots evenly over the rows that lie where the classes meet.
-
-    The best split is never inside a stretch of values that holds one class only (Fayyad and
-    Irani, 1992), so only the ends of such a stretch are kept.
-    """
-    purity = np.sign(buckets["n_1"].to_numpy()) - np.sign(buckets["n_0"].to_numpy())
-    changes = purity[1:] != purity[:-1]
-    contested = buckets[(purity == 0) | np.append(changes, False) | np.append(False, changes)]
-    if len(contested) <= max_knots:
-        return contested["value"].tolist()
-    ranks = (contested["n_0"] + contested["n_1"]).cumsum().to_numpy()
-    picks = np.searchsorted(ranks, np.linspace(ranks[0], ranks[-1], max_knots))
-    return contested["value"].iloc[np.unique(picks)].tolist()
-
-
-def _bin_edges(knots: Sequence[float]) -> list[float]:
-    """Edges that put the values nearest to knot ``i`` in bin ``i + 1``; a midpoint goes down.
-
-    Bin 0 stays empty. It gives a feature with one knot the two bins that Bucketizer demands.
-    """
-    midpoints = [(lower + upper) / 2 for lower, upper in pairwise(knots)]
-    return [-math.inf, *(math.nextafter(x, math.inf) for x in [-math.inf, *midpoints]), math.inf]
+def grow_forest(
+    examples: TrainingSet, settings: ForestSettings, loyalty_form: LoyaltyForm = LoyaltyForm.MEMBER
+) -> Forest:
+    """Fit MLlib's random forest. A constant feature is in no split and has no importance."""
+    axis, features = examples.axis, examples.features
+    fewest = min(settings.features_per_split or math.isqrt(len(axis.features)), len(features))
+    for per_split in range(fewest, len(features) + 1):
+        model = RandomForestClassifier(
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.bins,
+            featureSubsetStrategy=str(per_split),
+            weightCol="weight",
+            seed=settings.seed,
+        ).fit(examples.rows)
+        trees, errors = read_trees(examples.rows.sparkSession, model, features)
+        stalled = np.quantile(errors, 0.95) - errors.min() > _STALL_MARGIN
+        if not (stalled and settings.widen_if_stalled):
+            break
+    importance = dict(zip(features, model.featureImportances.toArray().tolist()))
+    importances = tuple(importance.get(name, 0.0) for name in axis.features)
+    record = {"features_per_split": per_split, "drawn_share": examples.drawn_share}
+    return Forest(axis, trees, loyalty_form, importances, record)
+
+
+def read_trees(
+    spark: SparkSession, model: RandomForestClassificationModel, features: Sequence[str]
+) -> tuple[list[list[Node]], np.ndarray]:
+    """The trees as MLlib saves them, and the share of its own rows that each misclassifies."""
+    path = scratch_folder(spark, "mllib-forest")
+    model.save(path)
+    nodes = spark.read.parquet(f"{path}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.split.featureIndex",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0)",
+        "nodeData.leftChild",
+        "nodeData.rightChild",
+        "nodeData.impurityStats",
+    )
+    columns = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")]).to_pydict()
+    trees = [[] for _ in range(model.getNumTrees)]
+    wrong, seen = np.zeros((2, len(trees)))
+    for tree, _, feature, threshold, left, right, (n_0, n_1) in zip(*columns.values()):
+        if left >= 0:
+            trees[tree].append(Node(features[feature], threshold, left, right))
+        else:
+            trees[tree].append(Node(vote=int(n_1 > n_0), probability=n_1 / (n_0 + n_1 or 1)))
+            wrong[tree] += min(n_0, n_1)
+            seen[tree] += n_0 + n_1
+    return trees, wrong / np.maximum(seen, 1)

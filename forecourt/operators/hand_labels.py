@@ -14,7 +14,13 @@ from forecourt.functions.numeric import total
 from forecourt.operators.evaluation import confusion_counts
 from forecourt.operators.features import axis_features, is_usable, with_holdout
 from forecourt.operators.forest import Forest
-from forecourt.operators.forest_fit import ForestSettings, fit_forest, grid_cells, grow_forest
+from forecourt.operators.forest_fit import (
+    ForestSettings,
+    TrainingSet,
+    fit_forest,
+    grow_forest,
+    training_set,
+)
 from forecourt.operators.joins import lookup
 from forecourt.operators.reshape import aggregate_as_rows, row_per_axis
 from forecourt.operators.scoring import features_for
@@ -22,7 +28,7 @@ from forecourt.runtime import in_parallel, materialize, small_frame, snapshot
 from forecourt.schemas import PAIR
 
 # Some hand labels are wrong. Fully grown trees would learn each mistake by heart.
-NOISE_TOLERANT = ForestSettings(max_depth=8)
+NOISE_TOLERANT = ForestSettings(max_depth=8, widen_if_stalled=False, bins=64)
 
 MAJORITY = 0.5
 
@@ -79,6 +85,31 @@ def extend_labels(
     return scored.select("axis", *PAIR, "label", "is_test", "probability")
 
 
+def with_leaf_probabilities(forest: Forest, labelled: DataFrame) -> Forest:
+    """Give each leaf the share of 1 among the hand-labelled rows that reach it, if any do."""
+    shares = (
+        _examples(labelled, forest.axis)
+        .select("label", F.explode(forest.reached_leaves()).alias("leaf"))
+        .groupBy("leaf")
+        .agg(F.avg("label"))
+    )
+    return forest.with_probabilities(dict(shares.collect()))
+
+
+def probabilities_beside_votes(
+    labelled: DataFrame, weighed: Sequence[Forest], voting: Sequence[Forest]
+) -> DataFrame:
+    """Per axis and usable row: its hand label, its mean leaf probability and its share of votes."""
+    pairs = {ours.axis: (ours, theirs) for ours, theirs in zip(weighed, voting, strict=True)}
+
+    def verdict(axis: Axis) -> dict[str, Column]:
+        by_leaves, by_votes = (forest.probability() for forest in pairs[axis])
+        return {"label": F.col(axis.label_column), "probability": by_leaves, "vote_share": by_votes}
+
+    scored = row_per_axis(labelled, pairs, verdict, keep=PAIR).where(F.isnotnull("probability"))
+    return scored.select("axis", *PAIR, "label", "probability", "vote_share")
+
+
 def cross_validate_depth(
     usage: DataFrame,
     labels: DataFrame,
@@ -102,14 +133,14 @@ def cross_validate_depth(
     )
     fold_nos = range(1, folds + 1)
 
-    def cells_without(fold_no: int) -> DataFrame:
-        return grid_cells(points.where(F.col("fold_no") != fold_no), axis, settings.knots)
+    def rows_without(fold_no: int) -> TrainingSet:
+        return training_set(points.where(F.col("fold_no") != fold_no), axis, settings)
 
-    cells = dict(zip(fold_nos, in_parallel(spark, cells_without, fold_nos)))
+    others = dict(zip(fold_nos, in_parallel(spark, rows_without, fold_nos)))
 
     def trial(case: tuple[int, int]) -> dict[str, object]:
         depth, fold_no = case
-        forest = grow_forest(cells[fold_no], axis, replace(settings, max_depth=depth))
+        forest = grow_forest(others[fold_no], replace(settings, max_depth=depth))
         tested = F.col("fold_no") == fold_no
         correct = reaches_cutoff(forest.probability(), MAJORITY) == F.col("label")
         return {

@@ -1,7 +1,8 @@
 """Training without labels: cluster each axis, then teach a forest to recognise the clusters."""
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,23 +13,37 @@ from forecourt.errors import MissingClassError
 from forecourt.functions.labels import CUTOFF, exceeds_cutoff
 from forecourt.operators.eligibility import STANDARD, Eligibility
 from forecourt.operators.evaluation import confusion_counts, confusion_table
-from forecourt.operators.features import TEST_SHARE, axis_features, is_usable, of_axis, with_holdout
+from forecourt.operators.features import (
+    SLOTS,
+    TEST_SHARE,
+    axis_features,
+    is_usable,
+    of_axis,
+    with_holdout,
+)
 from forecourt.operators.forest import Forest
 from forecourt.operators.forest_fit import FULLY_GROWN, ForestSettings, fit_forest
-from forecourt.operators.reshape import for_own_axis
-from forecourt.operators.segments import AxisSegments, fit_segments
+from forecourt.operators.reshape import for_own_axis, row_per_axis
+from forecourt.operators.segments import AxisSegments, RandomStarts, fit_segments
 from forecourt.runtime import in_parallel, small_frame
+from forecourt.schemas import PAIR
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Who is trained on, how many of them are held out, and how forests are grown and judged."""
+    """Who is trained on, how many of them are held out, and how forests are grown and judged.
+
+    Without ``starts``, clustering begins from the halves of each axis's anchor.
+    """
 
     rule: Eligibility = STANDARD
     loyalty_form: LoyaltyForm = LoyaltyForm.MEMBER
     test_share: float = TEST_SHARE
     forest: ForestSettings = FULLY_GROWN
     cutoff: float = CUTOFF
+    starts: RandomStarts | None = None
 
 
 DEFAULT_TRAINING = TrainingSettings()
@@ -42,6 +57,7 @@ class TrainedAxis:
     class_sizes: Sequence[int]
     cluster_no: Column
     is_test: Column
+    scaled_features: Sequence[Column]
 
     def judge(self, rows: DataFrame, cutoff: float) -> DataFrame:
         """Set ``cluster_no``, ``is_test``, ``probability`` and ``predicted``."""
@@ -69,6 +85,23 @@ class Training:
         """Every row usable on the axis, with its cluster beside the forest's verdict."""
         return self.of[axis].judge(self.features.where(is_usable(axis)), self.cutoff)
 
+    def labelled_matrix(self) -> DataFrame:
+        """The same for all axes, one row per axis and usable row, with the scaled features."""
+
+        def verdict(axis: Axis) -> dict[str, Column]:
+            trained = self.of[axis]
+            return {
+                **dict.fromkeys(SLOTS, F.lit(None).cast("double")),
+                **dict(zip(SLOTS, trained.scaled_features)),
+                "cluster_no": trained.cluster_no,
+                "is_test": trained.is_test,
+                "predicted": exceeds_cutoff(trained.forest.probability(), self.cutoff),
+            }
+
+        rows = row_per_axis(self.features, self.of, verdict, keep=PAIR)
+        columns = ["axis", *PAIR, *SLOTS, "cluster_no", "is_test", "predicted"]
+        return rows.where(F.isnotnull("cluster_no")).select(columns)
+
     def confusion(self) -> DataFrame:
         """The held-out confusion tables. They measure agreement with the clusters, not truth."""
         verdicts = (
@@ -110,13 +143,16 @@ def train(
         settings.forest.seed,
         by_pair=False,
     )
-    segments = fit_segments(features, axes, keep=["is_test"])
+    segments = fit_segments(features, axes, keep=["is_test"], starts=settings.starts)
     trained = in_parallel(usage.sparkSession, lambda a: _train_axis(segments, a, settings), axes)
     return Training(features, segments.points, dict(zip(axes, trained)), settings.cutoff)
 
 
 def _train_axis(segments: AxisSegments, axis: Axis, settings: TrainingSettings) -> TrainedAxis:
-    """A class of a few outliers may be drawn for evaluation entirely; it is trained on instead."""
+    """A class of a few outliers may be drawn for evaluation entirely; it is trained on instead.
+
+    That is logged as a warning and noted in the forest's record.
+    """
     cluster_no = segments.class_of_row(axis)
     points = of_axis(segments.points, axis).withColumn("label", cluster_no)
     tested_classes = set(CLASSES)
@@ -127,6 +163,13 @@ def _train_axis(segments: AxisSegments, axis: Axis, settings: TrainingSettings)
                 points.where(~is_test), axis, settings.forest, settings.loyalty_form
             )
         except MissingClassError as missing:
+            log.warning("%s, so none of that class is held out for evaluation", missing)
             tested_classes.remove(missing.label)
         else:
-            return TrainedAxis(forest, segments.of[axis].sizes, cluster_no, is_test)
+            break
+    found = segments.of[axis]
+    record = {**forest.record, "classes_not_held_out": sorted(set(CLASSES) - tested_classes)}
+    if found.trials:
+        record |= {"start_costs": found.trials.costs, "chosen_start": found.trials.best + 1}
+    scaled = found.scale.of_columns(axis.features)
+    return TrainedAxis(replace(forest, record=record), found.sizes, cluster_no, is_test, scaled)

@@ -1,7 +1,8 @@
 """The training job: cluster, fit, evaluate and store a forest for each axis."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +11,15 @@ from forecourt.axes import AXES, Axis
 from forecourt.months import Month
 from forecourt.operators.evaluation import confusion_table
 from forecourt.operators.forest import Forest
-from forecourt.operators.hand_labels import confusion_with_labels
+from forecourt.operators.hand_labels import (
+    confusion_with_labels,
+    probabilities_beside_votes,
+    with_hand_labels,
+    with_leaf_probabilities,
+)
+from forecourt.operators.scoring import features_for
 from forecourt.operators.training import DEFAULT_TRAINING, Training, TrainingSettings, train
-from forecourt.runtime import in_parallel, materialize
+from forecourt.runtime import in_parallel, materialize, snapshot
 from forecourt.sources.models import ModelStore
 
 log = logging.getLogger(__name__)
@@ -24,19 +31,19 @@ def train_models(
     month: str,
     axes: Sequence[Axis] = AXES,
     settings: TrainingSettings = DEFAULT_TRAINING,
+    notes: Mapping[str, object] | None = None,
 ) -> Training:
     """Replace the forest and the confusion CSV of each of ``axes`` for ``month`` (YYYYMM).
 
     Nothing is written until every axis is fitted. Each forest is saved as it was evaluated, with
-    no refit on the held-out rows, and after its CSV, so a forest that exists has one.
+    no refit on the held-out rows. ``notes`` are added to its stored record.
     """
     Month.parse(month)
     training = train(schemas.conform(usage, schemas.TRAINING, "usage"), axes, settings)
     confusion = materialize(training.confusion())
 
     def save(forest: Forest) -> None:
-        store.save_confusion(confusion, forest.axis, month)
-        store.save(forest, month)
+        store.save(replace(forest, record={**forest.record, **(notes or {})}), month, confusion)
         log.info("saved %s", store.forest_path(forest.axis, month))
 
     in_parallel(usage.sparkSession, save, training.forests)
@@ -58,6 +65,22 @@ def training_summary(training: Training, store: ModelStore, month: str) -> DataF
     return training.with_class_sizes(store.load_confusion(month, list(training.of)))
 
 
+def score_by_leaf_probabilities(
+    usage: DataFrame, labels: DataFrame, forests: Sequence[Forest], store: ModelStore, month: str
+) -> DataFrame:
+    """Store copies of voting forests with probabilities from hand labels, and score with those."""
+    axes = [forest.axis for forest in forests]
+    needed = [name for axis in axes for name in (*axis.features, axis.label_column)]
+    labelled = with_hand_labels(features_for(usage, forests), labels, axes, like=usage)
+    labelled = snapshot(labelled.select(*schemas.PAIR, *needed))
+
+    def save(forest: Forest) -> None:
+        store.save(with_leaf_probabilities(forest, labelled), month)
+
+    in_parallel(usage.sparkSession, save, forests)
+    return probabilities_beside_votes(labelled, store.load(month, axes), forests)
+
+
 def audit_forests(
     usage: DataFrame, labels: DataFrame, forests: Sequence[Forest], store: ModelStore, month: str
 ) -> DataFrame:

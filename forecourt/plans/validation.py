@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators.quality import table_shape, with_faults
+from forecourt.operators.quality import with_faults
 from forecourt.runtime import in_parallel
 from forecourt.sources.tables import Table
 
@@ -22,5 +22,8 @@ def validate_usage(usage: DataFrame, clean: Table, quarantine: Table) -> DataFra
     return flagged
 
 
-def log_shape(rows: DataFrame, name: str) -> None:
-    log.info("%s has %d rows and %d columns", name, *table_shape(rows).first())
+def log_shape(rows: DataFrame, name: str, n_dropped: int = 0) -> dict[str, int]:
+    """Log and return a table's shape as it was before ``n_dropped`` columns were dropped."""
+    shape = {"n_rows": rows.count(), "n_columns": len(rows.columns) + n_dropped}
+    log.info("%s has %d rows and %d columns", name, *shape.values())
+    return shape

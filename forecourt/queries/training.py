@@ -1,6 +1,6 @@
 """Fitting, evaluating and storing forests."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from forecourt.axes import AXES, COMMUTE, FULL, REGULAR, WEEKEND, Axis, LoyaltyForm
 from forecourt.operators import hand_labels
 from forecourt.operators.forest_fit import ForestSettings
+from forecourt.operators.segments import RandomStarts
 from forecourt.operators.training import DEFAULT_TRAINING, TrainingSettings, train
 from forecourt.plans.training import train_models, training_summary
 from forecourt.plans.validation import log_shape
 from forecourt.queries.defaults import USAGE_MONTH, new_store, new_table
-from forecourt.schemas import PAIR
+from forecourt.schemas import PAIR, UNUSED_IN_TRAINING
 from forecourt.sources.csv_export import TRAINING_LAYOUT, load_export
 from forecourt.sources.inputs import Inputs
 
@@ -26,8 +27,14 @@ def train_models_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same from the CSV export, whose unused columns are dropped without being checked."""
     lines = Inputs(spark, data_dir).usage_lines
     usage = load_export(lines, TRAINING_LAYOUT, new_table(spark, "bad-lines"))
-    log_shape(usage, "the usage export")
-    return train_and_summarise(usage)
+    shape = log_shape(usage, "the usage export", n_dropped=len(UNUSED_IN_TRAINING))
+    return train_and_summarise(usage, notes={"input": shape})
+
+
+def train_from_best_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all axes on the tightest of ten random clusterings; returns every row's verdict."""
+    usage, settings = Inputs(spark, data_dir).usage, TrainingSettings(starts=RandomStarts())
+    return train_models(usage, new_store(spark), USAGE_MONTH, AXES, settings).labelled_matrix()
 
 
 def train_regular_pair_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +71,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Splits choose among as few features as possible, so that the strongest does not hide the rest.
     """
-    settings = TrainingSettings(forest=ForestSettings(features_per_split=None))
+    narrow = ForestSettings(features_per_split=None, widen_if_stalled=False)
+    settings = TrainingSettings(forest=narrow)
     return train(Inputs(spark, data_dir).usage, AXES, settings).importances()
 
 
@@ -81,9 +89,12 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_summarise(
-    usage: DataFrame, axes: Sequence[Axis] = AXES, settings: TrainingSettings = DEFAULT_TRAINING
+    usage: DataFrame,
+    axes: Sequence[Axis] = AXES,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    notes: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Train into a new store, and return the confusion tables as stored."""
     store = new_store(usage.sparkSession)
-    training = train_models(usage, store, USAGE_MONTH, axes, settings)
+    training = train_models(usage, store, USAGE_MONTH, axes, settings, notes)
     return training_summary(training, store, USAGE_MONTH)

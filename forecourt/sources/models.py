@@ -1,5 +1,6 @@
 """Stored forests: a table with one row per tree, and the folder in which training keeps them."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,16 @@ from forecourt.functions.numeric import total
 from forecourt.months import Month
 from forecourt.operators.forest import MAX_NODES, Forest, Node
 from forecourt.runtime import fits_broadcast, small_frame
+from forecourt.sources.files import is_complete, subfolders
 from forecourt.sources.tables import ParquetTable
 
-_SAVED_TREES = {**schemas.TREES, "features": "array<string>", "loyalty_form": "string"}
+_SAVED_TREES = {
+    **schemas.TREES,
+    "nodes": schemas.TREES["nodes"].replace(">>", ",probability:double>>"),
+    "features": "array<string>",
+    "loyalty_form": "string",
+    "record": "string",
+}
 _CONFUSION = {"axis": "string", "predicted": "int", "actual_1": "bigint", "actual_0": "bigint"}
 
 
@@ -45,15 +53,17 @@ def _forest(axis: Axis, version: str, rows: Sequence[Row]) -> Forest:
     if features != axis.features:
         raise ModelError(f"the {axis.name} forest takes {features}, not {axis.features}")
     trees = [[Node(*node) for node in row.nodes] for row in rows]
-    return Forest(axis, trees, LoyaltyForm(recorded.get("loyalty_form", LoyaltyForm.MEMBER)))
+    form = LoyaltyForm(recorded.get("loyalty_form", LoyaltyForm.MEMBER))
+    return Forest(axis, trees, form, record=json.loads(recorded.get("record") or "{}"))
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Forests and their confusion tables under ``<root>/<axis>/<YYYYMM>/``.
+    """Forests and their confusion tables under ``<root>/<axis>/<YYYYMM>/run=<n>/``.
 
-    A forest exists only once its write has finished, so a stopped run leaves nothing that could
-    be loaded by mistake. Saving one axis and month never touches another.
+    Each save fills the next run's folder and writes the forest last. The latest run with a whole
+    forest is the one in force, so a forest and its table change together or not at all. Earlier
+    runs stay, and saving one axis and month never touches another.
     """
 
     spark: SparkSession
@@ -62,15 +72,16 @@ class ModelStore:
     def has(self, axis: Axis, month: str) -> bool:
         return ParquetTable(self.spark, self.forest_path(axis, month)).exists()
 
-    def save(self, forest: Forest, month: str) -> None:
-        """Store the trees with their ordered feature names and the form of the loyalty ratio."""
+    def save(self, forest: Forest, month: str, confusion: DataFrame | None = None) -> None:
+        """Store the trees with their ordered feature names, loyalty form and training record."""
         axis = forest.axis
-        rows = [
-            (tree_id, month, axis.name, nodes, axis.features, forest.loyalty_form.value)
-            for tree_id, nodes in enumerate(forest.trees)
-        ]
+        about = (axis.features, forest.loyalty_form.value, json.dumps(forest.record))
+        rows = [(no, month, axis.name, nodes, *about) for no, nodes in enumerate(forest.trees)]
         trees = small_frame(self.spark, rows, schemas.ddl(_SAVED_TREES))
-        ParquetTable(self.spark, self.forest_path(axis, month)).replace(trees.coalesce(1))
+        run = self._run_in_force(axis, month) + 1
+        if confusion is not None:
+            self.save_confusion(confusion, axis, month, run)
+        ParquetTable(self.spark, self.forest_path(axis, month, run)).replace(trees.coalesce(1))
 
     def load(self, month: str, axes: Sequence[Axis] = AXES) -> list[Forest]:
         return read_forests(self.trees(month, axes), month, axes)
@@ -83,19 +94,34 @@ class ModelStore:
         paths = [self.forest_path(axis, month) for axis in axes]
         return self.spark.read.schema(schemas.ddl(_SAVED_TREES)).parquet(*paths)
 
-    def save_confusion(self, confusion: DataFrame, axis: Axis, month: str) -> None:
+    def save_confusion(
+        self, confusion: DataFrame, axis: Axis, month: str, run: int | None = None
+    ) -> None:
         """Replace the CSV that holds the axis's two rows of ``confusion``."""
         own = confusion.where(F.col("axis") == axis.name).select(*_CONFUSION)
         own.coalesce(1).sortWithinPartitions(F.desc("predicted")).write.csv(
-            self.confusion_path(axis, month), mode="overwrite", header=True
+            self.confusion_path(axis, month, run), mode="overwrite", header=True
         )
 
     def load_confusion(self, month: str, axes: Sequence[Axis] = AXES) -> DataFrame:
         paths = [self.confusion_path(axis, month) for axis in axes]
         return self.spark.read.csv(paths, schema=schemas.ddl(_CONFUSION), header=True)
 
-    def forest_path(self, axis: Axis, month: str) -> str:
-        return f"{self.root}/{axis.name}/{Month.parse(month)}/forest"
+    def forest_path(self, axis: Axis, month: str, run: int | None = None) -> str:
+        return f"{self._run_folder(axis, month, run)}/forest"
 
-    def confusion_path(self, axis: Axis, month: str) -> str:
-        return f"{self.root}/{axis.name}/{Month.parse(month)}/confusion_{axis.name}_{month}.csv"
+    def confusion_path(self, axis: Axis, month: str, run: int | None = None) -> str:
+        return f"{self._run_folder(axis, month, run)}/confusion_{axis.name}_{month}.csv"
+
+    def _run_folder(self, axis: Axis, month: str, run: int | None) -> str:
+        """The folder of ``run``; by default that in force, or else the first."""
+        return f"{self._folder(axis, month)}/run={run or self._run_in_force(axis, month) or 1}"
+
+    def _run_in_force(self, axis: Axis, month: str) -> int:
+        """The latest run whose forest is complete, or 0."""
+        runs = sorted(map(int, subfolders(self.spark, self._folder(axis, month), "run")))
+        whole = (n for n in runs[::-1] if is_complete(self.spark, self.forest_path(axis, month, n)))
+        return next(whole, 0)
+
+    def _folder(self, axis: Axis, month: str) -> str:
+        return f"{self.root}/{axis.name}/{Month.parse(month)}"

@@ -11,7 +11,7 @@ def vote_share(trees, features: dict[str, float]) -> float:
         while node.feature is not None:
             goes_left = features[node.feature] <= node.threshold
             node = tree[node.left_node if goes_left else node.right_node]
-        votes += node.vote
+        votes += node.vote if node.probability is None else node.probability
     return votes / len(trees)
 
 

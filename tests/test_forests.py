@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt import COMMUTE, FULL, REGULAR, WEEKEND, LoyaltyForm, ModelError, TrainingError
 from forecourt.operators.forest import Forest, Node
-from forecourt.operators.forest_fit import ForestSettings, fit_forest, grid_cells, read_trees
+from forecourt.operators.forest_fit import ForestSettings, fit_forest, read_trees, training_set
 from forecourt.operators.scoring import score
 from forecourt.runtime import small_frame
 from forecourt.sources.models import ModelStore, read_forests
@@ -42,6 +42,7 @@ def random_tree(draw: random.Random, depth: int) -> list[Node]:
 
 def slanted_examples(spark, n: int):
     return spark.range(n).selectExpr(
+        "id",
         "id % 17 AS commute",
         "17 + id % 23 AS all_day",
         "commute / all_day + id * 1e-9 AS commute_rto",
@@ -50,6 +51,23 @@ def slanted_examples(spark, n: int):
     )
 
 
+def priced_examples(spark, price: str, gap: str, label: str):
+    return spark.range(3000).selectExpr(
+        "id",
+        "8 + pmod(hash(id), 7200) / 100 AS avg_oil_amt",
+        f"double({price}) AS avg_oil_prc",
+        f"double({gap}) AS oil_prc_diff",
+        "avg_oil_amt * avg_oil_prc AS avg_app_amt",
+        f"int({label}) AS label",
+        "1 AS weight",
+    )
+
+
+def accuracy(forest: Forest, examples) -> float:
+    right = (forest.probability() > 0.9).cast("int") == F.col("label")
+    return examples.select(right.cast("int").alias("right")).agg(F.avg("right")).first()[0]
+
+
 @pytest.mark.parametrize(("trees", "depth"), [(1, 0), (7, 3), (150, 9)])
 def test_scoring_equals_walking_every_tree(spark, trees, depth):
     draw = random.Random(trees)
@@ -61,8 +79,21 @@ def test_scoring_equals_walking_every_tree(spark, trees, depth):
     assert [p for (p,) in rows_of(rows.select(forest.probability()))] == expected + [None] * 4
 
 
+def test_mixed_leaves_count_by_their_probability(spark):
+    draw = random.Random(2)
+    voting = Forest(FULL, [random_tree(draw, 9) for _ in range(100)])
+    points = [[draw.uniform(-3, 4) for _ in range(4)] for _ in range(200)]
+    rows = small_frame(spark, points, ", ".join(f"{f} double" for f in FULL.features))
+    reached = [leaves for (leaves,) in rows_of(rows.select(voting.reached_leaves()))]
+    chances = {no: draw.choice([0.0, 1.0, draw.random(), draw.random()]) for no in sum(reached, [])}
+    forest = voting.with_probabilities(chances)
+    expected = [vote_share(forest.trees, dict(zip(FULL.features, point))) for point in points]
+    assert [sum(map(chances.get, leaves)) / 100 for leaves in reached] == pytest.approx(expected)
+    assert [p for (p,) in rows_of(rows.select(forest.probability()))] == pytest.approx(expected)
+
+
 def test_executors_can_score_without_this_package(spark):
-    shipped = cloudpickle.dumps(builders.stumps(FULL, 40)._vote_share.func)
+    shipped = cloudpickle.dumps(builders.stumps(FULL, 40)._mean_of_leaves.func)
     program = "import pickle, sys; sys.modules['forecourt'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", program], input=shipped, check=True, timeout=120)
 
@@ -94,22 +125,40 @@ def test_an_oversized_forest_is_refused_before_it_is_fetched(small, no_broadcast
         read_forests(small.trees, "202011")
 
 
-def test_copied_trees_vote_as_the_originals_do(spark):
+def test_copied_trees_score_as_the_originals_do(spark):
     assembler = VectorAssembler(inputCols=list(COMMUTE.features), outputCol="features")
     examples = assembler.transform(slanted_examples(spark, 150))
-    model = RandomForestClassifier(numTrees=3, maxDepth=6, seed=1).fit(examples)
-    copies = read_trees(model.toDebugString, COMMUTE.features)
+    model = RandomForestClassifier(numTrees=3, maxDepth=2, seed=1).fit(examples)
+    copies, _ = read_trees(spark, model, COMMUTE.features)
     assert [len(copy) for copy in copies] == [tree.numNodes for tree in model.trees]
-    for row in examples.collect():
-        votes = [vote_share([copy], row.asDict()) for copy in copies]
-        assert votes == [tree.predict(row.features) for tree in model.trees]
+    scored = model.transform(examples).withColumn("copied", Forest(COMMUTE, copies).probability())
+    assert all(row.copied == pytest.approx(row.probability[1]) for row in scored.collect())
 
 
-def test_the_grid_is_bounded_and_loses_no_row(spark):
-    cells = grid_cells(slanted_examples(spark, 100_000), COMMUTE, max_knots=8)
-    n_cells, weight = cells.agg(F.count_distinct("features", "label"), F.sum("weight")).first()
-    assert n_cells <= 2 * 8**3
-    assert weight == pytest.approx(100_000)
+def test_the_bound_on_rows_keeps_a_rare_class_and_its_weight(spark):
+    examples = slanted_examples(spark, 100_000).withColumn("label", F.expr("int(id < 7)"))
+    rows = training_set(examples, COMMUTE, ForestSettings(max_rows=1000)).rows
+    common, rare = sorted(rows_of(rows.groupBy("label").agg(F.count("*"), F.sum("weight"))))
+    assert common[1] == pytest.approx(1000, rel=0.1)
+    assert rare[1:] == (7, pytest.approx(0.07))
+
+
+def test_a_feature_of_narrow_range_can_decide(spark):
+    examples = priced_examples(spark, "1500 + id % 2", "id % 3", label="id % 2")
+    forest = fit_forest(examples.where("id < 2000"), FULL, ForestSettings(trees=30))
+    assert accuracy(forest, examples.where("id >= 2000")) >= 0.98
+    assert max(forest.importances) == forest.importances[-1]
+
+
+@pytest.mark.parametrize(
+    "price",
+    ["1500", "if(id = 0, 1600, 1500)", "if(avg_oil_amt > 44 AND id % 9 = 0, 1400 + id % 200, 1500)"],
+    ids=["constant", "all_but_one", "constant_in_one_class"],
+)
+def test_constant_prices_do_not_stall_the_trees(spark, price):
+    examples = priced_examples(spark, price, "avg_oil_prc - 1500", label="avg_oil_amt > 44")
+    forest = fit_forest(examples.where("id < 2000"), FULL, ForestSettings(trees=40))
+    assert accuracy(forest, examples.where("id >= 2000")) >= 0.98
 
 
 def test_fitting_is_accurate_and_independent_of_partitioning(spark):
@@ -146,6 +195,25 @@ def test_the_store_replaces_one_axis_and_month_only(spark, tmp_path):
         store.load("202012", [FULL])
 
 
+def test_a_forest_and_its_confusion_table_change_together(spark, tmp_path, monkeypatch):
+    def confusion(n: int):
+        schema = "axis string, predicted int, actual_1 bigint, actual_0 bigint"
+        return small_frame(spark, [("full", 1, n, 0)], schema)
+
+    def stop(*args):
+        raise InterruptedError
+
+    store, old, new = ModelStore(spark, str(tmp_path)), *(builders.stumps(FULL, t) for t in (1, 2))
+    store.save(old, "202011", confusion(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("forecourt.sources.models.ParquetTable.replace", stop)
+        store.save(new, "202011", confusion(2))
+    for forest, n in ((old, 1), (new, 2)):
+        assert store.load("202011", [FULL]) == [forest]
+        assert rows_of(store.load_confusion("202011", [FULL])) == rows_of(confusion(n))
+        store.save(new, "202011", confusion(2))
+
+
 def test_the_store_refuses_unfinished_and_misplaced_forests(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     store.save(Forest(WEEKEND, [[Node(vote=1)]]), "202011")

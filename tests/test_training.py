@@ -1,21 +1,24 @@
 """Training has no exact result, so these tests pin its counts, invariants and accuracy."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt import AXES, COMMUTE, FULL, WEEKEND, InputError, TrainingError, schemas
+from forecourt import AXES, COMMUTE, FULL, REGULAR, WEEKEND, InputError, TrainingError, schemas
 from forecourt.operators.eligibility import eligible_rows
-from forecourt.operators.features import with_holdout
+from forecourt.operators.features import SLOTS, axis_features, with_holdout
 from forecourt.operators.forest_fit import ForestSettings
 from forecourt.operators.hand_labels import extend_labels
 from forecourt.operators.report import MEDIAN_COLUMNS, SALES_REPORT_COLUMNS, SHARE_COLUMNS
+from forecourt.operators.segments import RandomStarts, fit_segments
 from forecourt.operators.training import TrainingSettings, train
 from forecourt.plans.training import ensure_models, train_models
 from forecourt.queries import common_sql, customers, reports, segments_sql, steps, training
+from forecourt.queries.customers_sql import SCALED_AXIS_FEATURES
 from forecourt.queries.intake_sql import typed_usage_lines
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.models import ModelStore
@@ -77,6 +80,50 @@ def test_forests_recognise_the_clusters(spark, medium_dir):
     assert_sound_confusion(training.train_segment_models(spark, medium_dir), sizes, 0.98)
 
 
+def test_one_price_everywhere_does_no_harm(spark, medium_dir):
+    flat = {"avg_oil_prc": F.lit(1500.0), "oil_prc_diff": F.lit(0.0)}
+    outcome = train(Inputs(spark, medium_dir).usage.withColumns(flat), [FULL])
+    rows = outcome.labelled_rows(FULL).where("is_test").toPandas()
+    assert (rows.predicted == rows.cluster_no).mean() >= 0.98
+    assert outcome.forests[0].importances[2:] == (0, 0)
+
+
+def test_the_best_start_is_stable_tight_and_learnt(spark, medium_dir):
+    result = training.train_from_best_start(spark, medium_dir).toArrow()
+    scaled = run_sql(SCALED_AXIS_FEATURES, medium_dir)
+    assert_same_table(result.select(scaled.column_names), scaled)
+    anchored = run_sql(f"{CLUSTERED} SELECT axis, cluster_no, z FROM clusters", medium_dir)
+    anchored = anchored.to_pandas().groupby(["axis", "cluster_no"]).z
+    anchored_costs = anchored.apply(lambda z: len(z) * np.stack(z).var(axis=0).sum())
+    for axis, rows in result.to_pandas().groupby("axis"):
+        points = rows[list(SLOTS)].fillna(0)
+        means = points.groupby(rows.cluster_no).mean().to_numpy()
+        distances = np.square(points.to_numpy()[:, None] - means).sum(axis=2)
+        assert (distances.argmin(axis=1) == rows.cluster_no).all()
+        assert distances.min(axis=1).sum() <= 1.01 * anchored_costs[axis].sum()
+        assert_three_tenths(rows.is_test.sum(), len(rows))
+        assert (rows.predicted == rows.cluster_no)[rows.is_test].mean() >= 0.95
+
+
+def test_random_starts_escape_an_outlier_and_are_recorded(spark, tmp_path):
+    habits = [{"commute": n % 4 + 20 * (n % 2), "all_day": 10 + 20 * (n % 2)} for n in range(200)]
+    usage = builders.usage(spark, *habits, {"commute": 12, "all_day": 1})
+    usage = usage.withColumns({"use_reg_cnt": usage.commute, "max_reg_use_cnt": usage.all_day})
+    usage = usage.withColumn("total_app_cnt", F.expr("if(all_day = 1, 0.01, 40)"))
+    features = axis_features(usage, [REGULAR])
+    anchored, random = (
+        fit_segments(features, [REGULAR], starts=starts).of[REGULAR].clustering
+        for starts in (None, RandomStarts())
+    )
+    assert anchored.smallest_size == 1 and random.cost < anchored.cost / 2
+
+    store = ModelStore(spark, str(tmp_path))
+    train_models(usage, store, "202011", [COMMUTE], replace(QUICK, starts=RandomStarts(4)))
+    record = store.load("202011", [COMMUTE])[0].record
+    assert len(record["start_costs"]) == 4
+    assert record["start_costs"][record["chosen_start"] - 1] == min(record["start_costs"])
+
+
 def test_training_copes_with_awkward_rows(spark, awkward_dir, no_broadcast):
     sizes = rows_of(run_sql(f"{CLUSTERED} {CLASS_SIZES}", awkward_dir))
     assert_sound_confusion(training.train_segment_models(spark, awkward_dir), sizes, 0.9)
@@ -213,12 +260,14 @@ def test_a_restart_trains_only_what_is_missing(spark, small, tmp_path):
     assert_rows(store.load_confusion("202011").groupBy("predicted").count(), [(0, 4), (1, 4)])
 
 
-def test_a_class_that_would_be_held_out_entirely_is_trained_on(spark):
+def test_a_class_that_would_be_held_out_entirely_is_trained_on(spark, caplog):
     usage = builders.usage(spark, *({"avg_oil_amt": litres} for litres in (8, 9, 10, 80)))
     outcome = train(usage, [FULL], TrainingSettings(test_share=1.0))
     rows = outcome.labelled_rows(FULL).select("cluster_no", "is_test")
     assert_rows(rows, [(0, False)] * 3 + [(1, False)])
     assert outcome.forests[0].importances == (0, 1, 0, 0)
+    assert outcome.forests[0].record["classes_not_held_out"] == [0, 1]
+    assert "none of that class is held out" in caplog.text
 
 
 def test_a_failed_training_stores_nothing(spark, small, tmp_path):
