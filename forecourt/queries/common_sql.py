@@ -79,10 +79,9 @@ matrix AS MATERIALIZED (
     WHERE len(list_filter(x, lambda v: isfinite(v))) = len(x))"""
 
 
-def scores(version: str, name: str = "scores") -> str:
-    """``matrix`` with ``votes``, ``trees``, ``probability`` and ``label``, by walking each tree."""
-    return f"""{name} AS MATERIALIZED (
-    WITH RECURSIVE {FEATURE_SLOTS},
+def walks(version: str) -> str:
+    """Recursive: ``walk`` has every node that a row of ``matrix`` passes in each tree."""
+    return f"""{FEATURE_SLOTS},
     forest AS (SELECT * FROM forest_trees WHERE model_ym = '{version}'),
     tree_nodes AS MATERIALIZED (
         SELECT * EXCLUDE (axis) FROM (
@@ -95,7 +94,13 @@ def scores(version: str, name: str = "scores") -> str:
         UNION ALL
         SELECT row_id, x1, x2, x3, x4, tree_id,
             if([x1, x2, x3, x4][slot] <= threshold, left_node, right_node)
-        FROM walk JOIN tree_nodes USING (tree_id, node) WHERE feature IS NOT NULL),
+        FROM walk JOIN tree_nodes USING (tree_id, node) WHERE feature IS NOT NULL)"""
+
+
+def scores(version: str, name: str = "scores") -> str:
+    """``matrix`` with ``votes``, ``trees``, ``probability`` and ``label``, by walking each tree."""
+    return f"""{name} AS MATERIALIZED (
+    WITH RECURSIVE {walks(version)},
     tally AS (
         SELECT row_id, axis, sum(vote) AS votes, count(*) AS trees
         FROM walk JOIN tree_nodes USING (tree_id, node) JOIN forest USING (tree_id)

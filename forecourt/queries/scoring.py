@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import evaluation
+from forecourt.operators.backtest import backtest_types
 from forecourt.operators.report import share_standing
 from forecourt.operators.scoring import score
 from forecourt.operators.shares import type_combinations
 from forecourt.plans.monthly import publish_customer_types
-from forecourt.plans.training import audit_forests
-from forecourt.queries.defaults import CURRENT_VERSION, PREVIOUS_VERSION, new_store, new_table
+from forecourt.plans.training import audit_forests, score_by_leaf_probabilities
+from forecourt.queries.defaults import (
+    CURRENT_VERSION,
+    FIRST_WHOLE_WINDOW,
+    PREVIOUS_VERSION,
+    new_store,
+    new_table,
+)
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.models import read_forests
 
@@ -20,6 +27,20 @@ def score_customer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_customer_types(inputs.usage, forests, new_table(spark, "customer-types"))
 
 
+def score_leaf_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score by the mean of leaf probabilities that hand labels give the published forests."""
+    inputs = Inputs(spark, data_dir)
+    forests, store = read_forests(inputs.trees, CURRENT_VERSION), new_store(spark)
+    return score_by_leaf_probabilities(inputs.usage, inputs.labels, forests, store, CURRENT_VERSION)
+
+
+def customer_type_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the customers of each type behaved in the six months after they were classified."""
+    inputs = Inputs(spark, data_dir)
+    scored = score(inputs.usage, read_forests(inputs.trees, CURRENT_VERSION))
+    return backtest_types(scored, inputs.approvals, FIRST_WHOLE_WINDOW)
+
+
 def customer_type_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of types that bring each station its visits and revenue."""
     inputs = Inputs(spark, data_dir)

@@ -5,11 +5,13 @@ from forecourt.queries.common_sql import (
     DELIVERED_USAGE,
     FEATURES,
     HAND_LABELS,
+    VISITS,
     clusters,
     counted,
     scores,
     shares,
     summed,
+    walks,
 )
 
 SCORED = f"WITH {DELIVERED_USAGE}, {FEATURES}, {scores('202011')}"
@@ -25,6 +27,37 @@ SCORE_CUSTOMER_TYPES = f"""
 SELECT f.reg_no, f.member_no, {_VERDICTS}
 FROM features f LEFT JOIN scores USING (row_id) GROUP BY row_id, f.reg_no, f.member_no"""
 
+SCORE_LEAF_PROBABILITIES = f"""
+WITH RECURSIVE {DELIVERED_USAGE}, {FEATURES}, {HAND_LABELS}, {walks("202011")},
+judged AS (
+    SELECT row_id, axis, reg_no, member_no, max(label) AS label
+    FROM matrix LEFT JOIN hand_labels USING (reg_no, member_no, axis) GROUP BY ALL),
+reached AS (
+    SELECT *, coalesce(avg(label) OVER (PARTITION BY tree_id, node), vote) AS chance
+    FROM walk JOIN tree_nodes USING (tree_id, node)
+        JOIN (SELECT tree_id, axis FROM forest) USING (tree_id) JOIN judged USING (row_id, axis)
+    WHERE feature IS NULL)
+SELECT axis, reg_no, member_no, label, avg(chance) AS probability, avg(vote) AS vote_share
+FROM reached GROUP BY row_id, axis, reg_no, member_no, label"""
+
+CUSTOMER_TYPE_BACKTEST = f"""
+{SCORED}, {VISITS},
+later AS (SELECT * FROM visits WHERE ym BETWEEN '202012' AND '202105'),
+pairs AS (
+    SELECT reg_no, member_no, axis, max(label) AS class_no FROM scores
+    WHERE reg_no IS NOT NULL AND member_no IN (SELECT member_no FROM card_approvals) GROUP BY ALL),
+there AS (
+    SELECT reg_no, member_no, count(*) AS n, sum(oil_ml) AS ml,
+        {counted("hour(approved_at) IN (7, 8, 18, 19)")} AS n_commute,
+        {counted("isodow(approved_at) >= 6")} AS n_weekend
+    FROM later GROUP BY ALL),
+anywhere AS (SELECT member_no, count(*) AS n_anywhere FROM later GROUP BY ALL)
+SELECT axis, class_no, count(*) AS n_pairs, count(n) AS n_returned, {summed("n")} AS app_cnt,
+    {summed("n")} / sum(n_anywhere) AS station_rto, sum(n_commute) / sum(n) AS commute_rto,
+    sum(ml) / 1000 / sum(n) AS avg_oil_amt, sum(n_weekend) / sum(n) AS holy_rto
+FROM pairs LEFT JOIN there USING (reg_no, member_no) LEFT JOIN anywhere USING (member_no)
+GROUP BY axis, class_no"""
+
 CUSTOMER_TYPE_COMBINATIONS = f"""
 {SCORED}, typed AS (SELECT row_id, {_VERDICTS} FROM scores GROUP BY row_id HAVING count(*) = 4)
 SELECT *, app_amt / nullif(sum(app_amt) OVER (PARTITION BY reg_no), 0) AS amt_share FROM (
