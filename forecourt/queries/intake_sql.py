@@ -7,18 +7,22 @@ from forecourt.sources.csv_export import USAGE_HEADER
 _PATTERNS = {"bigint": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?"}
 
 
-def _records(lines: str, width: int) -> str:
-    """Lines of ``width`` fields other than headers, with the fields as the list ``f``."""
+def _split(lines: str) -> str:
+    """Lines with their fields as the list ``f``."""
     return f"""(
-    SELECT len(regexp_extract_all(line_text, '"')) % 2 = 0 AS is_closed,
+    SELECT *, len(regexp_extract_all(line_text, '"')) % 2 = 0 AS is_closed,
         list_transform(
-            regexp_extract_all(',' || line_text, ',((?:[^",]|"[^"]*(?:"|$))*)', 1),
+            regexp_extract_all(',' || line_text, ',\ufeff?((?:[^",]|"[^"]*(?:"|$))*)', 1),
             lambda v: nullif(if(v LIKE '"%"', replace(v[2:-2], '""', '"'), v), '')) AS f
-    FROM {lines} WHERE len(f) = {width} AND f[1] IS DISTINCT FROM 'reg_no')"""
+    FROM {lines})"""
 
 
-def typed_usage_lines(columns: Schema) -> str:
-    fields = {name: f"f[{USAGE_HEADER.index(name) + 1}]" for name in columns}
+def _records(lines: str, width: int) -> str:
+    """Those of ``width`` fields, other than headers."""
+    return f"(FROM {_split(lines)} WHERE len(f) = {width} AND f[1] IS DISTINCT FROM 'reg_no')"
+
+
+def _typed(records: str, columns: Schema, fields: dict[str, str]) -> str:
     checks = [
         f"({field} IS NULL OR regexp_full_match({field}, '{_PATTERNS[columns[name]]}')"
         f" AND {name} IS NOT NULL)"
@@ -26,12 +30,26 @@ def typed_usage_lines(columns: Schema) -> str:
         if columns[name] in _PATTERNS
     ]
     values = [f"TRY_CAST({field} AS {columns[name]}) AS {name}" for name, field in fields.items()]
-    return f"""SELECT {", ".join(values)} FROM {_records("usage_csv_lines", 17)}
-WHERE is_closed AND {" AND ".join(checks)}"""
+    return f"SELECT {', '.join(values)} FROM {records} WHERE is_closed AND {' AND '.join(checks)}"
+
+
+def typed_usage_lines(columns: Schema) -> str:
+    fields = {name: f"f[{USAGE_HEADER.index(name) + 1}]" for name in columns}
+    return _typed(_records("usage_csv_lines", 17), columns, fields)
 
 
 READ_USAGE_CSV = typed_usage_lines(USAGE)
 
+_BRANCH_RECORDS = f"""(
+    SELECT *, list_transform(arg_min(f, line_id) OVER file, lambda v: lower(v)) AS names
+    FROM {_split("branch_csv_lines")} WINDOW file AS (PARTITION BY file_name)
+    QUALIFY line_id > min(line_id) OVER file AND len(f) = len(names)
+        AND list_sort(list_filter(names, lambda v: v IN {list(USAGE)})) = {sorted(USAGE)})"""
+
+READ_BRANCH_CSV = _typed(
+    _BRANCH_RECORDS, USAGE, {name: f"f[list_position(names, '{name}')]" for name in USAGE}
+)
+
 READ_STATION_CSV = f"""
 SELECT f[1] AS reg_no, f[3] AS h_code, left(f[3], 5) AS gungu_cd
 FROM {_records("station_csv_lines", 3)} WHERE is_closed"""

@@ -20,6 +20,11 @@ class Inputs:
         """Six-month totals per station and member."""
         return self._open("station_usage", schemas.USAGE)
 
+    @cached_property
+    def usage_deliveries(self) -> DataFrame:
+        """Usage as it arrived, in numbered deliveries that each add rows."""
+        return self._open("usage_deliveries", {"delivery_no": "int", **schemas.USAGE})
+
     @cached_property
     def stations(self) -> DataFrame:
         """The station master. A station may be listed more than once."""
@@ -55,6 +60,11 @@ class Inputs:
         """A CSV export of the station master, one row per line."""
         return self._open("station_csv_lines", schemas.CSV_LINES)
 
+    @cached_property
+    def branch_lines(self) -> DataFrame:
+        """CSV exports of usage from branch offices, each file in a layout of its own."""
+        return self._open("branch_csv_lines", schemas.CSV_LINES)
+
     def _open(self, name: str, schema: schemas.Schema) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return schemas.conform(rows, schema, name)

@@ -71,6 +71,7 @@ def write_awkward_tables(source: Path, target: Path) -> str:
         "forest_trees": lambda rows, *_: draw.sample(rows, len(rows) * 3 // 4),
         "usage_csv_lines": lambda rows, *_: rows + _lines(_USAGE_LINES),
         "station_csv_lines": lambda rows, *_: rows + _lines(_STATION_LINES),
+        "branch_csv_lines": lambda rows, *_: rows,
     }
     listed = pq.read_table(source / "fuel_stations.parquet")["reg_no"].drop_null().to_pylist()
     for name, make in makers.items():
