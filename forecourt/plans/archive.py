@@ -9,6 +9,7 @@ from forecourt import schemas
 from forecourt.functions.dates import in_months, month_tag
 from forecourt.functions.numeric import total
 from forecourt.months import Month
+from forecourt.sources.files import subfolders
 
 UNKNOWN_MONTH = "unknown"
 
@@ -21,19 +22,17 @@ class ApprovalArchive:
     path: str
 
     def write(self, approvals: DataFrame) -> None:
-        """Replace the folder of each month that occurs in ``approvals``.
-
-        Spark stages the new folders and swaps them in only when all are written.
-        """
-        once = schemas.conform(approvals, schemas.APPROVALS, "approvals").distinct()
-        ym = F.coalesce(month_tag("approved_at"), F.lit(UNKNOWN_MONTH))
-        writer = once.withColumn("ym", ym).write.partitionBy("ym")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        """Add payments. Each month among them is rewritten together with what it already holds."""
+        delivered = _tagged(approvals)
+        if subfolders(self.spark, self.path, "ym"):
+            months = [row.ym for row in delivered.select("ym").distinct().collect()]
+            delivered = delivered.union(self.read().where(F.col("ym").isin(months)))
+        self._replace_months(delivered)
 
     def write_month(self, approvals: DataFrame, month: str) -> None:
         """Replace one month's folder with that month's part of ``approvals``."""
         parsed = Month.parse(month)
-        self.write(approvals.where(in_months("approved_at", parsed, parsed)))
+        self._replace_months(_tagged(approvals).where(in_months("approved_at", parsed, parsed)))
 
     def read(self) -> DataFrame:
         schema = schemas.ddl({**schemas.APPROVALS, "ym": "string"})
@@ -55,3 +54,13 @@ class ApprovalArchive:
                 total(F.length("memo")).alias("memo_chars"),
             )
         )
+
+    def _replace_months(self, tagged: DataFrame) -> None:
+        """Spark stages the new folders and swaps them in only when all are written."""
+        writer = tagged.distinct().write.partitionBy("ym")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+
+def _tagged(approvals: DataFrame) -> DataFrame:
+    ym = F.coalesce(month_tag("approved_at"), F.lit(UNKNOWN_MONTH))
+    return schemas.conform(approvals, schemas.APPROVALS, "approvals").withColumn("ym", ym)

@@ -1,9 +1,13 @@
 """Six-month totals that move on month by month without being rebuilt."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt import schemas
 from forecourt.errors import InputError
+from forecourt.functions.dates import in_months, month_start
 from forecourt.months import Month
 from forecourt.operators.visits import in_window, visits
 from forecourt.schemas import PAIR
@@ -12,19 +16,21 @@ from forecourt.sources.tables import PartitionedTable
 
 _FIGURES = ("app_cnt", "app_amt", "oil_ml")
 _TOTALS = dict.fromkeys(PAIR, "string") | dict.fromkeys(_FIGURES, "bigint")
-_MARKS = {"ym": "string", "received_through": "string"}
 
 
 class UsageWindow:
     """Visits, amount and millilitres per station and member; each month is one version.
 
-    With each month it records the latest ``received_at`` that was known. That is how the next
-    month tells payments that came late from those that are counted already.
+    Every counted visit is logged. Only logged visits leave the totals and only others enter, so
+    none counts twice and no total turns negative. Late visits are sought among those received
+    since ``overlap`` before the latest counted one: deliveries may be out of order by that much.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, overlap: timedelta = timedelta(days=31)):
         self._totals = KeyedTable(spark, f"{path}/totals", _TOTALS, PAIR)
-        self._marks = PartitionedTable(spark, f"{path}/marks", _MARKS, "ym")
+        logged = {**schemas.VISITS, "counted_in": "string"}
+        self._counted = PartitionedTable(spark, f"{path}/counted", logged, "counted_in")
+        self._overlap = overlap
 
     def exists(self) -> bool:
         return bool(self._totals.versions())
@@ -34,8 +40,9 @@ class UsageWindow:
         first = Month.parse(month)
         if set(self._totals.versions()) - {first.number}:
             raise InputError("the usage window has been started with another month")
-        self._mark(approvals, first)
-        self._totals.merge(_signed_totals(approvals, in_window(first).cast("int")), first.number)
+        entering = visits(approvals.where(in_window(first)), keep=["received_at"])
+        entering = self._counted.partition(first).replace(entering)
+        self._totals.merge(_signed_totals(entering.withColumn("sign", F.lit(1))), first.number)
 
     def roll(self, approvals: DataFrame, month: str) -> None:
         """Move on to ``month``, unless that has been done.
@@ -45,11 +52,24 @@ class UsageWindow:
         new = Month.parse(month)
         if new.number in self._totals.versions():
             return
+        entering = self._counted.partition(new).replace(self.uncounted(approvals, month))
+        expired = new.window[0] - 1
+        leaving = self._counted_in(new - 1).where(in_months("approved_at", expired, expired))
+        signed = entering.withColumn("sign", F.lit(1)).union(leaving.withColumn("sign", F.lit(-1)))
+        self._totals.add(_signed_totals(signed), new.number)
+
+    def uncounted(self, approvals: DataFrame, month: str) -> DataFrame:
+        """The visits that a roll to ``month`` would add. The scan gets plain date ranges."""
+        new = Month.parse(month)
         self._require(new - 1)
-        counted = in_window(new - 1) & self._was_known(new - 1)
-        sign = in_window(new).cast("int") - counted.cast("int")
-        self._mark(approvals, new)
-        self._totals.add(_signed_totals(approvals, sign), new.number)
+        counted = self._counted_in(new - 1)
+        (since,) = counted.agg(
+            (F.least(F.max("received_at"), month_start(new)) - self._overlap).cast("string")
+        ).first()
+        recent = F.isnull("received_at") | (F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
+        possible = approvals.where(in_window(new) & (recent | in_months("approved_at", new, new)))
+        known = counted.where(recent).select("approval_id")
+        return visits(possible, keep=["received_at"]).join(known, "approval_id", "left_anti")
 
     def read(self, month: str) -> DataFrame:
         stored = Month.parse(month)
@@ -75,18 +95,15 @@ class UsageWindow:
         if month.number not in self._totals.versions():
             raise InputError(f"the usage window of {month} has not been stored")
 
-    def _mark(self, approvals: DataFrame, month: Month) -> None:
-        latest = F.max("received_at").cast("string").alias("received_through")
-        self._marks.partition(month).replace(approvals.agg(latest))
-
-    def _was_known(self, month: Month) -> Column:
-        mark = F.lit(self._marks.read([month]).first().received_through).cast("timestamp_ntz")
-        return (F.col("received_at") <= mark).eqNullSafe(True)
+    def _counted_in(self, month: Month) -> DataFrame:
+        """The visits in the totals of ``month``. Older runs logged none of them."""
+        stored = self._totals.versions()
+        logged = self._counted.read([run for run in month.window if run.number in stored])
+        return logged.where(in_window(month)).drop("counted_in")
 
 
-def _signed_totals(approvals: DataFrame, sign: Column) -> DataFrame:
-    """Per pair, the figures of its visits, each counted ``sign`` times: 1, -1 or not at all."""
-    signed = visits(approvals.withColumn("sign", sign).where("sign <> 0"), keep=["sign"])
+def _signed_totals(signed: DataFrame) -> DataFrame:
+    """Per pair, the figures of its visits, each counted ``sign`` times."""
     return signed.groupBy(*PAIR).agg(
         F.sum("sign").alias("app_cnt"),
         *(F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("app_amt", "oil_ml")),

@@ -56,6 +56,12 @@ APPROVALS: Schema = {
     "memo": "string",
 }
 
+# What visits need of a payment.
+VISITS: Schema = {
+    name: APPROVALS[name]
+    for name in ("approval_id", *PAIR, "approved_at", "app_amt", "oil_ml", "received_at")
+}
+
 LABELS: Schema = {
     "reg_no": "string",
     "member_no": "string",

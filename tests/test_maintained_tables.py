@@ -13,7 +13,7 @@ from forecourt.plans.validation import validate_usage
 from forecourt.runtime import small_frame
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.tables import ParquetTable
-from tests.builders import approvals, payment, stumps
+from tests.builders import approvals, payment, plan_of, stumps
 from tests.compare import assert_rows, assert_same_table
 
 
@@ -72,6 +72,29 @@ def test_the_window_rolls_in_new_and_late_visits_once(spark, tmp_path):
     )
 
 
+def test_payments_of_the_last_seen_moment_count_once_if_delivered_later(spark, tmp_path, configure):
+    moment = "2021-06-30 12:00"
+    first = [payment(1, "2021-06-01", moment), payment(2, "2021-01-02")]
+    later = [payment(3, "2021-06-02", moment), payment(4, "2021-01-03", moment, member_no="m2")]
+    window = UsageWindow(spark, str(tmp_path / "window"))
+    window.start(approvals(spark, *first), "202106")
+    stored = ParquetTable(spark, str(tmp_path / "all")).replace(approvals(spark, *first, *later))
+
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    (scan,) = (s for s in plan_of(window.uncounted(stored, "202107")).splitlines() if "/all" in s)
+    pushed = scan.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(received_at" in pushed and "LessThan(approved_at" in pushed
+    window.roll(stored, "202107")
+    assert_rows(window.read("202107").select("member_no", "app_cnt"), [("m1", 2)])
+
+
+def test_archiving_in_two_deliveries_equals_archiving_at_once(spark, small, tmp_path):
+    archive = ApprovalArchive(spark, str(tmp_path))
+    archive.write(small.approvals.where("received_at < '2021-07-01'"))
+    archive.write(small.approvals.where("received_at >= '2021-06-28'"))
+    assert_same_table(archive.read().drop("ym"), small.approvals.distinct())
+
+
 def test_the_master_ignores_repeats_and_outdated_changes(spark, tmp_path):
     def changes(*rows):
         dated = [
