@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import quarter_hour_number
 from forecourt.operators.skew import hot_key_splits
 from forecourt.runtime import fits_broadcast
 
-# A stream cannot be searched for hot keys beforehand; each of its keys is split this many ways.
-STREAM_SPLITS = 16
+# A Bloom filter is a table of at most 2**20 rows of 64 bits; a key sets three bits in one row.
+_FILTER_ROW_BITS = 20
 
 
 def lookup(
@@ -33,24 +33,38 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(table, list(keys), how)
-    splits = F.lit(STREAM_SPLITS) if rows.isStreaming else hot_key_splits(like or rows, keys)
+    splits = hot_key_splits(like or rows, keys)
     if splits is None:
         return rows.join(table, list(keys), how)
-    origin = [] if rows.isStreaming else [F.spark_partition_id()]
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by, *origin), splits))
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), splits))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` with a key in ``news``, or all of them if ``news`` is large.
+def possibly_among(rows: DataFrame, others: DataFrame, digest: Column) -> DataFrame:
+    """All rows whose 64-bit ``digest`` is that of one of ``others``, and few more.
 
-    This spares a later shuffle most of its rows. It would be pointless if it needed one itself.
+    This spares a later shuffle most rows and needs none itself: the digests are broadcast as a
+    Bloom filter, whose size is bounded however many they are.
     """
+    place = F.shiftrightunsigned(digest, 64 - _FILTER_ROW_BITS)
+    a, b, c = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(digest, n), 64))
+        for n in (0, 6, 12)
+    )
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    bloom = others.groupBy(place.alias("_place")).agg(F.bit_or(bits).alias("_bits"))
+    present = (place == F.col("_place")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), present, "left_semi")
+
+
+def narrow_to(
+    history: DataFrame, news: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """The rows of ``history`` with a key in ``news``. Few others are shuffled, at any size."""
+    likely = possibly_among(history, news, F.xxhash64(*keys))
     mentioned = news.select(*keys).distinct()
-    if not fits_broadcast(mentioned):
-        return history
-    return history.join(mentioned, list(keys), "left_semi")
+    return lookup(likely, mentioned, keys, spread_by, how="inner").select(history.columns)
 
 
 def as_of(

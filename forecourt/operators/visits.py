@@ -1,9 +1,7 @@
 """From single card payments to visits, and from visits to the usage table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,32 +36,13 @@ def is_late() -> Column:
     return F.expr(f"received_at > approved_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
 
 
-def without_copies(payments: DataFrame) -> DataFrame:
-    """Each payment once, however often it was delivered.
-
-    A stream remembers the ids that it has seen, with no watermark, since a copy may come at any
-    time. Unlike ``distinct`` that step shuffles every row, so a flood of copies is thinned first.
-    """
-    if not payments.isStreaming:
-        return payments.distinct()
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["approval_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return payments.mapInArrow(thin, payments.schema).dropDuplicates(["approval_id"])
-
-
 def visits(approvals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The payments without a ``flaw``, each once. The filter is spelt out to reach the scan."""
     sound = approvals.where(
         "reg_no IS NOT NULL AND member_no IS NOT NULL AND approved_at IS NOT NULL"
         " AND app_amt > 0 AND oil_ml > 0"
     )
-    return without_copies(
-        sound.select("approval_id", *PAIR, "approved_at", "app_amt", "oil_ml", *keep)
-    )
+    return sound.select("approval_id", *PAIR, "approved_at", "app_amt", "oil_ml", *keep).distinct()
 
 
 def in_window(month: Month) -> Column:
@@ -84,7 +63,7 @@ def counters() -> list[Column]:
 
 
 def monthly_counters(approvals: DataFrame) -> DataFrame:
-    """The ``COUNTERS`` per month (``ym``), station and member, of a table or a stream."""
+    """The ``COUNTERS`` per month (``ym``), station and member."""
     return visits(approvals).groupBy(month_tag("approved_at").alias("ym"), *PAIR).agg(*counters())
 
 

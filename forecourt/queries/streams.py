@@ -9,7 +9,7 @@ from forecourt.sources.inputs import Inputs
 from forecourt.sources.models import read_forests
 from forecourt.streaming.aggregates import DistrictPrices, UsageCounters
 from forecourt.streaming.centres import SegmentRefresh
-from forecourt.streaming.feeds import replay, replay_by_member
+from forecourt.streaming.feeds import replay, replay_deliveries
 from forecourt.streaming.ingest import ApprovalIngest
 from forecourt.streaming.newly_eligible import NewlyEligible
 from forecourt.streaming.scoring import LoyalShare, UsageScoring
@@ -59,7 +59,14 @@ def stream_loyal_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both centres of every axis after each batch of usage, with older rows fading."""
     job = SegmentRefresh(spark, scratch_folder(spark, "centres"))
-    for feed in replay_by_member(Inputs(spark, data_dir).usage, scratch_folder(spark, "feed")):
+    return job.catch_up(_replayed(Inputs(spark, data_dir).usage))
+
+
+def stream_segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same over the numbered usage deliveries, in which habits drift and prices rise."""
+    job = SegmentRefresh(spark, scratch_folder(spark, "centres"))
+    delivered = Inputs(spark, data_dir).usage_deliveries
+    for feed in replay_deliveries(delivered, scratch_folder(spark, "feed")):
         job.catch_up(feed)
     return job.read()
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import possibly_among
+from forecourt.runtime import cached
 from forecourt.schemas import Schema
 from forecourt.sources.tables import PartitionedTable
 
@@ -42,22 +44,29 @@ class KeyedTable:
             self._write(self._compacted, whole, version - 1)
 
     def add(self, amounts: DataFrame, version: int) -> None:
-        """In a table of counters, add ``amounts`` to their keys; a row of zeros is deleted."""
-        totals = (
-            amounts.select(*self.columns, F.lit(True).alias("is_touched"))
-            .where(~self._is_all_zero())
-            .unionByName(self.read(as_of=version - 1), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.max("is_touched").alias("is_touched"), *(F.sum(v).alias(v) for v in self.values))
-        )
-        self.merge(totals.where("is_touched"), version, delete_when=self._is_all_zero())
+        """In a table of counters, add ``amounts`` to their keys; a row of zeros is deleted.
+
+        Stored rows are filtered as they are scanned, so that few others than these are shuffled.
+        """
+        touched = amounts.select(*self.columns, F.lit(True).alias("is_touched"))
+        sums = [F.max("is_touched").alias("is_touched"), *(F.sum(v).alias(v) for v in self.values)]
+        with cached(touched.where(~self._is_all_zero())) as touched:
+            stored = self._read(version - 1, near=touched)
+            totals = touched.unionByName(stored, allowMissingColumns=True).groupBy(*self.keys)
+            totals = totals.agg(*sums).where("is_touched")
+            self.merge(totals, version, delete_when=self._is_all_zero())
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as they were after version ``as_of``, by default the latest."""
+        return self._read(as_of)
+
+    def _read(self, as_of: int | None, near: DataFrame | None = None) -> DataFrame:
         base, recent = self._needed_for(as_of)
         rows = self._changes.read(recent)
         if base:
             rows = rows.unionByName(self._compacted.read(base))
+        if near is not None and (base or recent):
+            rows = possibly_among(rows, near, F.xxhash64(*self.keys))
         if len(base) + len(recent) > 1:
             latest = [F.max_by(v, "version").alias(v) for v in [*self.values, "is_deleted"]]
             rows = rows.groupBy(*self.keys).agg(*latest)

@@ -1,23 +1,25 @@
 """Running totals of the payment stream.
 
-Spark holds the totals as state and emits those that a batch changed, which are then upserted.
-There is no watermark: a visit counts however late it comes.
+Each batch's new visits are added up and then added to the stored rows with the same keys. There
+is no watermark: a visit counts however late it comes.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.numeric import total
 from forecourt.operators.stations import with_district
 from forecourt.operators.visits import COUNTERS, is_late, monthly_counters, price_per_litre, visits
 from forecourt.schemas import PAIR, Schema
 from forecourt.sources.keyed_table import KeyedTable
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import PaymentJob
 
 
-class RunningTotals(StreamJob):
-    """Mirrors a streaming aggregate with the columns ``keys`` and ``values`` in a table."""
+class RunningTotals(PaymentJob):
+    """Keeps the sums of the counters ``values`` for each combination of ``keys`` in a table."""
 
-    output_mode = "update"
     keys: Schema
     values: Schema
 
@@ -25,8 +27,12 @@ class RunningTotals(StreamJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/table", {**self.keys, **self.values}, self.keys)
 
-    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(batch, batch_no)
+    @abstractmethod
+    def amounts(self, payments: DataFrame) -> DataFrame:
+        """What the payments add to each key."""
+
+    def write_payments(self, payments: DataFrame, batch_no: int) -> None:
+        self.table.add(self.amounts(payments), batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -38,30 +44,33 @@ class UsageCounters(RunningTotals):
     keys = dict.fromkeys(("ym", *PAIR), "string")
     values = dict.fromkeys(COUNTERS, "bigint")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return monthly_counters(stream)
+    def amounts(self, payments: DataFrame) -> DataFrame:
+        return monthly_counters(payments)
 
 
 class DistrictPrices(RunningTotals):
     """Each district's mean price per day. Late visits are counted, but move no price."""
 
     keys = {"gungu_cd": "string", "sale_date": "date"}
-    values = {"app_cnt": "bigint", "n_late": "bigint", "gungu_avg_prc": "double"}
+    values = dict.fromkeys(("app_cnt", "n_late", "app_amt", "oil_ml"), "bigint")
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
         super().__init__(spark, folder)
         self.stations = stations
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        sales = visits(stream.withColumn("is_late", is_late()), keep=["is_late"])
+    def amounts(self, payments: DataFrame) -> DataFrame:
+        sales = visits(payments.withColumn("is_late", is_late()), keep=["is_late"])
         on_time = ~F.col("is_late")
-        amount, millilitres = (F.sum(F.when(on_time, F.col(c))) for c in ("app_amt", "oil_ml"))
         return (
             with_district(sales, self.stations, spread_by="approval_id")
             .groupBy("gungu_cd", F.col("approved_at").cast("date").alias("sale_date"))
             .agg(
                 F.count_if(on_time).alias("app_cnt"),
                 F.count_if("is_late").alias("n_late"),
-                price_per_litre(amount, millilitres).alias("gungu_avg_prc"),
+                *(total(F.when(on_time, F.col(c))).alias(c) for c in ("app_amt", "oil_ml")),
             )
         )
+
+    def read(self) -> DataFrame:
+        price = price_per_litre(F.col("app_amt"), F.col("oil_ml")).alias("gungu_avg_prc")
+        return self.table.read().select(*self.keys, "app_cnt", "n_late", price)

@@ -2,19 +2,22 @@
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.axes import AXES, CLASSES, axis_named
+from forecourt.axes import AXES, CLASSES, REGULAR, ROW_AXES, axis_named
 from forecourt.errors import InputError
 from forecourt.operators import kmeans
-from forecourt.operators.features import SLOTS, axis_features, weighted_points
+from forecourt.operators.features import SLOTS, axis_features, feature_matrix, weighted_points
 from forecourt.operators.segments import Scale, measure_scales, scaled_points, split_in_two
-from forecourt.runtime import materialize, small_frame
+from forecourt.runtime import cached, small_frame
 from forecourt.schemas import ddl
 from forecourt.sources.tables import PartitionedTable
 from forecourt.streaming.job import StreamJob
+from forecourt.streaming.loyalty import LoyaltyLog
 
 _CENTRES = {
     "axis": "string",
@@ -26,6 +29,10 @@ _CENTRES = {
     "min_value": "double",
     "max_value": "double",
 }
+_POINTS = {"axis": "string", **dict.fromkeys((*SLOTS, "weight"), "double"), "n_rows": "bigint"}
+
+# Withdrawing rows leaves rounding errors, which must not take a weight to zero or below.
+_LEAST_WEIGHT = 1e-12
 
 
 @dataclass(frozen=True)
@@ -41,10 +48,14 @@ class _AxisState:
 class SegmentRefresh(StreamJob):
     """Streaming k-means with forgetting, on all four axes.
 
-    An axis starts as in training, on the first batch that can be split. From then on a batch's
-    rows go to the nearer centre, and each centre moves to the mean of those and of its earlier
-    rows, whose weight is multiplied by ``decay`` every time. Distances are scaled by the extremes
-    seen so far. Loyalty ratios are taken within a batch, so deliver a member's rows together.
+    A row's weight is multiplied by ``decay`` with every later batch. An axis's rows are held as
+    weighted points until they can be split, which is done as in training. From then on a batch's
+    rows go to the nearer centre, and each centre moves to the weighted mean of all its rows.
+    Distances are scaled by the extremes seen so far.
+
+    The loyalty axis is different, since a new row changes its member's earlier ratios. Its points
+    are made of small counts and so are few; they are always held, corrected by each batch and
+    split afresh. So it does not matter how a member's rows are spread over the deliveries.
     """
 
     def __init__(self, spark: SparkSession, folder: str, decay: float = 0.8):
@@ -54,19 +65,47 @@ class SegmentRefresh(StreamJob):
         self.decay = decay
         stored = {"batch_no": "bigint", **_CENTRES}
         self.table = PartitionedTable(spark, f"{folder}/table", stored, "batch_no")
+        held = {"batch_no": "bigint", **_POINTS}
+        self._held = PartitionedTable(spark, f"{folder}/held", held, "batch_no")
+        self._loyalty = LoyaltyLog(spark, f"{folder}/rows")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         states = self._load(batch_no - 1) if batch_no else {}
-        points = materialize(weighted_points(axis_features(batch)))
-        scales = measure_scales(points, "axis")
-        known = {name: scale for name, scale in scales.items() if name in states}
-        new = {name: scale for name, scale in scales.items() if name not in states}
-        self._save(states | self._follow(points, known, states) | _start(points, new), batch_no)
+        states.pop(REGULAR.name, None)
+        started = F.col("axis").isin(*states)
+        with cached(weighted_points(axis_features(batch, ROW_AXES), ROW_AXES)) as points:
+            followed = self._follow(points, measure_scales(points.where(started), "axis"), states)
+            held = self._hold(points.where(~started), batch, batch_no, unless=started)
+        self._save(states | followed | _split(held), batch_no)
 
     def read(self) -> DataFrame:
         """The centres after every batch; the highest ``batch_no`` has the current ones."""
         return self.table.read()
 
+    def _hold(
+        self, waiting: DataFrame, batch: DataFrame, batch_no: int, unless: Column
+    ) -> DataFrame:
+        """Store the points still held, with the ``waiting`` ones and the batch's loyalty changes."""
+        earlier = self._held.read([batch_no - 1] if batch_no else []).where(~unless)
+        sign = F.when(F.col("is_now"), 1).otherwise(-1)
+        faded = sign * F.pow(F.lit(self.decay), batch_no - F.col("batch_no"))
+        with self._loyalty.restated(batch, batch_no) as rows:
+            changes = feature_matrix(rows, [REGULAR], keep=["is_now", "batch_no"])
+            parts = [
+                earlier.withColumn("weight", F.col("weight") * self.decay),
+                waiting.withColumn("n_rows", F.col("weight")),
+                changes.withColumns({"weight": faded, "n_rows": sign}),
+            ]
+            return self._held.partition(batch_no).replace(
+                reduce(DataFrame.union, (part.select(*_POINTS) for part in parts))
+                .groupBy("axis", *SLOTS)
+                .agg(
+                    F.greatest(F.sum("weight"), F.lit(_LEAST_WEIGHT)).alias("weight"),
+                    F.sum("n_rows").alias("n_rows"),
+                )
+                .where("n_rows > 0")
+            )
+
     def _follow(
         self, points: DataFrame, scales: dict[str, Scale], states: dict[str, _AxisState]
     ) -> dict[str, _AxisState]:
@@ -115,10 +154,16 @@ class SegmentRefresh(StreamJob):
         return dict(states)
 
 
-def _start(points: DataFrame, scales: dict[str, Scale]) -> dict[str, _AxisState]:
+def _split(points: DataFrame) -> dict[str, _AxisState]:
+    """The state of each axis whose held points can be split."""
     anchors = {axis.name: axis.anchor_position for axis in AXES}
-    states = {}
-    for name, found in split_in_two(points, "axis", scales, anchors).items():
-        sizes = np.array(found.sizes)
-        states[name] = _AxisState(found.scale, found.scale.undo(found.means), sizes * 1.0, sizes)
-    return states
+    found = split_in_two(points, "axis", measure_scales(points, "axis"), anchors)
+    if not found:
+        return {}
+    scales = {name: segments.scale for name, segments in found.items()}
+    unfaded = scaled_points(points.withColumn("weight", F.col("n_rows")), "axis", scales)
+    starts = [kmeans.Start(no, s.clustering.centres) for no, s in enumerate(found.values())]
+    return {
+        name: _AxisState(s.scale, s.scale.undo(s.means), np.array(s.sizes), rows.sizes[s.clusters])
+        for (name, s), rows in zip(found.items(), kmeans.assign(unfaded, starts))
+    }

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.draws import DEFAULT_SEED, one_of
 from forecourt.schemas import Schema, ddl
 
 REPLAY_BATCHES = 3
@@ -36,11 +35,9 @@ def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataF
     return deliveries(spark, folder, dict(rows.dtypes), math.ceil(n_files / batches))
 
 
-def replay_by_member(
-    rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES
-) -> Iterator[DataFrame]:
-    """Deliver a table a random part of its members at a time, yielding the stream after each."""
-    part = one_of(batches, "replay", DEFAULT_SEED, "member_no")
-    for part_no in range(1, batches + 1):
-        rows.where(part == part_no).write.parquet(folder, mode="append")
-        yield deliveries(rows.sparkSession, folder, dict(rows.dtypes))
+def replay_deliveries(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Deliver a table one ``delivery_no`` after another, yielding the stream after each."""
+    for (number,) in sorted(rows.select("delivery_no").distinct().collect()):
+        delivery = rows.where(rows.delivery_no == number).drop("delivery_no")
+        delivery.write.parquet(folder, mode="append")
+        yield deliveries(rows.sparkSession, folder, dict(delivery.dtypes))

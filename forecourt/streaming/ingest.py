@@ -5,31 +5,28 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.numeric import total
-from forecourt.operators.visits import flaw, is_late, without_copies
-from forecourt.runtime import cached
+from forecourt.operators.visits import flaw, is_late
 from forecourt.sources.tables import PartitionedTable
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import PaymentJob
 
 _STORED = {**schemas.APPROVALS, "status": "string", "batch_no": "bigint"}
 
 
-class ApprovalIngest(StreamJob):
+class ApprovalIngest(PaymentJob):
     """Appends each payment exactly once, with its ``status``, to ``accepted`` or ``quarantine``."""
 
+    columns = schemas.APPROVALS
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.accepted = PartitionedTable(spark, f"{folder}/accepted", _STORED, "batch_no")
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", _STORED, "batch_no")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def write_payments(self, payments: DataFrame, batch_no: int) -> None:
         status = F.coalesce(flaw(), F.when(is_late(), "late").otherwise("on_time"))
-        payments = schemas.conform(stream, schemas.APPROVALS, "approvals")
-        return without_copies(payments).withColumn("status", status)
-
-    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            self.accepted.partition(batch_no).replace(batch.where(flaw().isNull()))
-            self.quarantine.partition(batch_no).replace(batch.where(flaw().isNotNull()))
+        judged = payments.withColumn("status", status)
+        self.accepted.partition(batch_no).replace(judged.where(flaw().isNull()))
+        self.quarantine.partition(batch_no).replace(judged.where(flaw().isNotNull()))
 
     def read(self) -> DataFrame:
         """Payments and their amount per day of receipt and status, over both tables."""

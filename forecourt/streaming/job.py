@@ -3,8 +3,13 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt import schemas
+from forecourt.runtime import cached
+from forecourt.streaming.batch_log import BatchLog
+
 
 class StreamJob(ABC):
     """A streaming query whose tables and checkpoint lie together in one shared ``folder``.
@@ -14,8 +19,6 @@ class StreamJob(ABC):
     repeat replaces whatever the first attempt left and no row is lost or doubled.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -37,8 +40,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
             .start()
@@ -52,3 +54,32 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.read()
+
+
+class PaymentJob(StreamJob):
+    """A job that is given each payment once, however often and however late it is delivered.
+
+    The ids are kept in a log, not in streaming state. A copy has its original's ``received_at``,
+    so a batch reads only the days on which its own payments were received.
+    """
+
+    columns = schemas.VISITS
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        logged = {name: schemas.APPROVALS[name] for name in ("approval_id", "received_at")}
+        day = F.zeroifnull(F.unix_date(F.col("received_at").cast("date")))
+        self._seen = BatchLog(spark, f"{folder}/seen", logged, day)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return schemas.conform(stream, self.columns, "approvals")
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        seen = self._seen.before(batch_no, like=batch).select("approval_id")
+        with cached(batch.distinct().join(seen, "approval_id", "left_anti")) as payments:
+            self._seen.append(payments, batch_no)
+            self.write_payments(payments, batch_no)
+
+    @abstractmethod
+    def write_payments(self, payments: DataFrame, batch_no: int) -> None:
+        """Bring the tables up to date with payments that no earlier batch had."""

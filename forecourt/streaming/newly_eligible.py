@@ -6,41 +6,41 @@ from pyspark.sql import functions as F
 from forecourt.operators.first_eligible import first_eligible_visit, with_history
 from forecourt.operators.joins import narrow_to
 from forecourt.operators.visits import visits
+from forecourt.runtime import cached
 from forecourt.schemas import PAIR
 from forecourt.sources.keyed_table import KeyedTable
-from forecourt.sources.tables import PartitionedTable
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.batch_log import BatchLog, key_bucket
+from forecourt.streaming.job import PaymentJob
 
 _VISIT = {**dict.fromkeys(PAIR, "string"), "approval_id": "bigint", "approved_at": "timestamp_ntz"}
-_LOGGED = {**_VISIT, "oil_ml": "bigint", "batch_no": "bigint"}
+_LOGGED = {**_VISIT, "oil_ml": "bigint"}
 _FINDING = {**_VISIT, "app_cnt": "bigint"}
 
 
-class NewlyEligible(StreamJob):
+class NewlyEligible(PaymentJob):
     """Keeps each pair's first qualifying visit, moving or withdrawing it when a late visit comes.
 
     Any past visit can matter again, and a busy pair's visits would not fit one state value. So
-    they are kept in a table, and each batch looks afresh at just the pairs that it mentions.
+    they are kept in a log, and each batch looks afresh at just the pairs that it mentions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._visits = PartitionedTable(spark, f"{folder}/visits", _LOGGED, "batch_no")
+        self._visits = BatchLog(spark, f"{folder}/visits", _LOGGED, key_bucket(*PAIR))
         self.table = KeyedTable(spark, f"{folder}/table", _FINDING, PAIR)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return visits(stream).select(*_VISIT, "oil_ml")
-
-    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._visits.partition(batch_no).replace(batch)
-        findings = (
-            with_history(narrow_to(self._visits.read(), arrived, PAIR))
-            .groupBy(*PAIR)
-            .agg(first_eligible_visit().alias("visit"), F.max("batch_no").alias("last_seen"))
-            .where(F.col("last_seen") == batch_no)
-            .select(*PAIR, "visit.*")
-        )
-        self.table.merge(findings, batch_no, delete_when=F.col("approval_id").isNull())
+    def write_payments(self, payments: DataFrame, batch_no: int) -> None:
+        arrived = visits(payments).select(*_LOGGED)
+        self._visits.append(arrived, batch_no)
+        earlier = narrow_to(self._visits.before(batch_no, arrived), arrived, PAIR, "approval_id")
+        with cached(arrived.union(earlier)) as touched:
+            findings = (
+                with_history(touched)
+                .groupBy(*PAIR)
+                .agg(first_eligible_visit().alias("visit"))
+                .select(*PAIR, "visit.*")
+            )
+            self.table.merge(findings, batch_no, delete_when=F.col("approval_id").isNull())
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from forecourt.axes import CLASSES, REGULAR
 from forecourt.errors import ModelError
 from forecourt.functions.labels import class_share, reaches_cutoff
-from forecourt.functions.numeric import ratio
-from forecourt.operators.eligibility import STANDARD
 from forecourt.operators.forest import Forest
-from forecourt.operators.joins import lookup, narrow_to
-from forecourt.operators.reshape import as_rows
 from forecourt.operators.scoring import score_by_axis
 from forecourt.schemas import PAIR
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.tables import PartitionedTable
 from forecourt.streaming.job import StreamJob
+from forecourt.streaming.loyalty import LoyaltyLog
 
 _CODES = dict.fromkeys(PAIR, "string")
 _SCORES = {
@@ -27,13 +24,6 @@ _SCORES = {
     "predicted": "int",
     "batch_no": "bigint",
 }
-_LOYALTY_INPUTS = {
-    **_CODES,
-    "app_cnt": "bigint",
-    "use_reg_cnt": "bigint",
-    "max_reg_use_cnt": "bigint",
-    "is_eligible": "boolean",
-}
 _LOYAL_COUNTS = {"reg_no": "string", **dict.fromkeys(REGULAR.count_columns, "bigint")}
 
 
@@ -70,48 +60,20 @@ class LoyalShare(StreamJob):
         if not forest.needs_member_totals:
             raise ModelError("LoyalShare needs a loyalty forest trained on member totals")
         self.forest = forest
-        logged = {**_LOYALTY_INPUTS, "batch_no": "bigint"}
-        self._rows = PartitionedTable(spark, f"{folder}/rows", logged, "batch_no")
+        self._loyalty = LoyaltyLog(spark, f"{folder}/rows")
         self.table = KeyedTable(spark, f"{folder}/table", _LOYAL_COUNTS, ["reg_no"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        counted = STANDARD.holds() & F.col("reg_no").isNotNull()
-        known = stream.where(F.col("member_no").isNotNull())
-        return known.withColumn("is_eligible", counted).select(*_LOYALTY_INPUTS)
-
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._rows.partition(batch_no).replace(batch)
-        logged = self._rows.read().withColumn("is_old", F.col("batch_no") < batch_no)
-        self.table.add(self._count_changes(narrow_to(logged, arrived, ["member_no"])), batch_no)
+        with self._loyalty.restated(batch, batch_no) as rows:
+            self.table.add(self._count_changes(rows.where(F.isnotnull("reg_no"))), batch_no)
 
     def read(self) -> DataFrame:
         share = class_share(*REGULAR.count_columns)
         return self.table.read().withColumn(REGULAR.share_column, share)
 
-    def _count_changes(self, logged: DataFrame) -> DataFrame:
+    def _count_changes(self, restated: DataFrame) -> DataFrame:
         """Per station and member: 1 for a class that they enter, -1 for one that they leave."""
-        totals = (
-            logged.groupBy("member_no")
-            .agg(
-                F.sum(F.when(F.col("is_old"), F.col("app_cnt"))).alias("old_total"),
-                F.sum("app_cnt").alias("new_total"),
-                F.bool_and("is_old").alias("is_unchanged"),
-            )
-            .where("NOT is_unchanged")
-        )
-        before_and_after = as_rows(
-            [
-                {"is_now": False, "total": F.when(F.col("is_old"), F.col("old_total"))},
-                {"is_now": True, "total": F.col("new_total")},
-            ]
-        )
-        classified = (
-            lookup(logged.where("is_eligible"), totals, ["member_no"], "reg_no", how="inner")
-            .select("*", before_and_after)
-            .where(F.col("total").isNotNull())
-            .withColumn(REGULAR.anchor, ratio("max_reg_use_cnt", "total"))
-            .withColumn("label", reaches_cutoff(self.forest.probability()))
-        )
+        classified = restated.withColumn("label", reaches_cutoff(self.forest.probability()))
 
         def in_class(label: int, now: bool) -> Column:
             rows = F.count_if((F.col("label") == label) & (F.col("is_now") == now))

@@ -4,17 +4,20 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forecourt import REGULAR, ModelError, schemas
+from forecourt.operators.joins import narrow_to, possibly_among
 from forecourt.queries import streams, streams_sql
 from forecourt.queries.segments_sql import SEGMENT_CENTROIDS
 from forecourt.streaming.aggregates import DistrictPrices, UsageCounters
+from forecourt.streaming.batch_log import BatchLog
 from forecourt.streaming.centres import SegmentRefresh
 from forecourt.streaming.feeds import deliveries, replay
 from forecourt.streaming.ingest import ApprovalIngest
 from forecourt.streaming.newly_eligible import NewlyEligible
 from forecourt.streaming.scoring import LoyalShare, UsageScoring
-from tests.builders import approvals, payment, stumps, usage
+from tests.builders import approvals, payment, plan_of, stumps, usage
 from tests.compare import assert_rows, assert_same_table, run_sql
 
 
@@ -70,16 +73,30 @@ def test_resuming_neither_loses_nor_doubles_rows(spark, small, forests, tmp_path
     assert_same_table(job(*arguments).catch_up(feed), run_sql(sql, small.folder))
 
 
-def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
-    folder = str(tmp_path / "feed")
-    flood = approvals(spark, *[payment(1, "2021-07-01")] * 5000, payment(2, "2021-07-01"))
-    flood.coalesce(1).write.parquet(folder)
+def test_copies_count_once_without_streaming_state(spark, tmp_path, deliver):
     job = ApprovalIngest(spark, str(tmp_path / "job"))
-    query = job.start(deliveries(spark, folder, schemas.APPROVALS))
-    query.awaitTermination()
-    (dropping,) = query.lastProgress.stateOperators
-    assert dropping.customMetrics["numDroppedDuplicateRows"] == 0
-    assert_rows(job.accepted.read().select("approval_id"), [(1,), (2,)])
+    old, timeless = payment(1, "2020-01-01"), payment(2, "2021-07-01", received_at=None)
+    deliver(job, approvals(spark, *[old] * 5000, timeless))
+    deliver(job, approvals(spark, payment(3, "2021-07-01"), old, timeless))
+    assert_rows(job.accepted.read().select("approval_id"), [(1,), (2,), (3,)])
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_a_log_is_compacted_and_read_by_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("forecourt.streaming.batch_log.FAN_IN", 2)
+    log = BatchLog(spark, str(tmp_path), {"id": "bigint"}, F.col("id") % 3)
+    for batch_no in (0, 1, 2, 3, 3, 4):
+        log.append(spark.range(4 * batch_no, 4 * batch_no + 4), batch_no)
+    rows = log.before(5, like=spark.range(1))
+    assert_rows(rows, [(n,) for n in range(0, 20, 3)])
+    assert plan_of(rows).count("FileScan") == 2 and (tmp_path / "0-3" / "part=0").exists()
+    assert log.before(0, like=spark.range(1)).isEmpty()
+
+
+def test_only_touched_keys_pass_without_broadcasts(spark, no_broadcast):
+    history, news = spark.range(100_000).selectExpr("id % 50000 AS id", "id AS n"), spark.range(500)
+    assert possibly_among(history, news, F.xxhash64("id")).count() <= 1010
+    assert_same_table(narrow_to(history, news, ["id"], "n"), history.where("id < 500"))
 
 
 def test_a_late_visit_moves_or_withdraws_a_finding(spark, tmp_path, deliver):
@@ -123,7 +140,12 @@ def test_centres_follow_new_rows_while_old_ones_fade(spark, tmp_path, deliver):
     litres = centres.where("feature = 'avg_oil_amt'")
     assert_rows(
         litres.select("batch_no", "cluster_no", "centre", "weight", "n_rows"),
-        [(1, 0, 12.0, 2.0, 2), (1, 1, 62.0, 2.0, 2), (2, 0, 16.0, 2.0, 3), (2, 1, 62.0, 1.0, 2)],
+        [
+            (1, 0, (30 / 2 + 10 + 14) / 2.5, 2.5, 3),
+            (1, 1, 62.0, 2.0, 2),
+            (2, 0, (30 / 4 + (10 + 14) / 2 + 20) / 2.25, 2.25, 4),
+            (2, 1, 62.0, 1.0, 2),
+        ],
     )
 
 
@@ -135,3 +157,15 @@ def test_streamed_centres_end_near_the_trained_ones(spark, medium_dir):
     assert len(latest) == 26 and latest.n_rows.sum() == trained.n_rows.sum()
     both = latest.merge(trained, on=["axis", "cluster_no", "feature"])
     assert ((both.centre - both.mean_value).abs() < 0.02 * (both.max_value - both.min_value)).all()
+
+
+@pytest.mark.parametrize("cut_by", ["reg_no", "member_no"])
+def test_loyalty_centres_do_not_depend_on_the_deliveries(spark, small, tmp_path, deliver, cut_by):
+    job = SegmentRefresh(spark, str(tmp_path / "job"), decay=1)
+    for part in range(2):
+        centres = deliver(job, small.usage.where(F.pmod(F.hash(cut_by), 2) == part))
+    centres = centres.where("batch_no = 1 AND axis = 'regular'")
+    columns = "cluster_no, feature, mean_value AS centre, n_rows"
+    sql = f"SELECT {columns} FROM ({SEGMENT_CENTROIDS}) WHERE axis = 'regular'"
+    trained = run_sql(sql, small.folder)
+    assert_same_table(centres.select(trained.column_names), trained)
