@@ -21,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
     database = Database(spark, args.jdbc_url, options) if args.jdbc_url else None
     try:
-        args.run(args, Locations(spark, database, args.split_by))
+        args.run(args, Locations(spark, database, args.split_by, args.station_columns))
     except (InputError, ModelError, TrainingError) as error:
         log.error("%s", error)
         return 1

@@ -8,13 +8,15 @@ from pathlib import Path
 from forecourt.axes import AXES, LoyaltyForm
 from forecourt.cli import commands
 from forecourt.errors import InputError
+from forecourt.functions.draws import DEFAULT_SEED
 from forecourt.functions.labels import CUTOFF
 from forecourt.months import Month
 from forecourt.operators.eligibility import STANDARD
 from forecourt.queries.catalog import ready_made_queries
+from forecourt.sources.database import STATION_CODE_COLUMNS
 
 _DESCRIPTION = "Segment the customers of fuel stations and profile each station by their mix."
-_LOCATIONS = "A LOCATION is a Parquet path, csv:PATH, table:NAME or db:NAME."
+_LOCATIONS = "A LOCATION is PATH, csv:PATH, table:NAME, db:NAME[@COLUMN] or sql:STATEMENT."
 
 
 def build_parser() -> ArgumentParser:
@@ -42,6 +44,9 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--models", required=True, metavar="FOLDER", help="the model store")
     train.add_argument("--axis", action="append", default=[], choices=[a.name for a in AXES])
     train.add_argument("--loyalty-form", type=LoyaltyForm, choices=LoyaltyForm, default="member")
+    train.add_argument("--start", choices=("anchor", "random"), default="anchor", help="of k-means")
+    train.add_argument("--starts", type=int, default=10, help="random starts; the tightest is kept")
+    train.add_argument("--seed", type=int, default=DEFAULT_SEED)
     _add_rule_options(train)
 
     report = command(commands.report, "usage", "stations", "output", month="the report's label")
@@ -83,6 +88,9 @@ def _add_database_options(parser: ArgumentParser) -> None:
     group.add_argument("--jdbc-url")
     group.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password")
     group.add_argument("--split-by", metavar="COLUMN", help="numeric; reads usage in parallel")
+    group.add_argument(
+        "--station-columns", nargs=2, default=STATION_CODE_COLUMNS, metavar=("STATION", "AREA")
+    )
 
 
 def _add_forest_options(parser: ArgumentParser) -> None:

@@ -8,6 +8,8 @@ from forecourt.axes import AXES, REGULAR, ROW_AXES, Axis, axis_named
 from forecourt.errors import InputError
 from forecourt.operators.eligibility import Eligibility
 from forecourt.operators.forest import Forest
+from forecourt.operators.forest_fit import ForestSettings
+from forecourt.operators.segments import RandomStarts
 from forecourt.operators.training import TrainingSettings
 from forecourt.plans import monthly
 from forecourt.plans.archive import ApprovalArchive
@@ -43,10 +45,16 @@ def train(args: Namespace, at: Locations) -> None:
     """Cluster the customers, then fit, evaluate and store a forest for each axis."""
     store = ModelStore(at.spark, args.models)
     axes = [axis_named(name) for name in dict.fromkeys(args.axis)] or AXES
-    settings = TrainingSettings(_rule(args), args.loyalty_form, cutoff=args.cutoff)
+    settings = TrainingSettings(
+        _rule(args),
+        args.loyalty_form,
+        forest=ForestSettings(seed=args.seed),
+        cutoff=args.cutoff,
+        starts=RandomStarts(args.starts, args.seed) if args.start == "random" else None,
+    )
     rows = at.usage(args.usage, TRAINING_LAYOUT)
-    log_shape(rows, args.usage)
-    training = train_models(rows, store, args.month, axes, settings)
+    shape = log_shape(rows, args.usage, n_dropped=len(schemas.UNUSED_IN_TRAINING))
+    training = train_models(rows, store, args.month, axes, settings, {"input": shape})
     training_summary(training, store, args.month).show()
 
 
@@ -75,7 +83,7 @@ def validate(args: Namespace, at: Locations) -> None:
 
 
 def archive(args: Namespace, at: Locations) -> None:
-    """File payments by month, replacing the folder of every month that occurs among them."""
+    """File payments by month, adding them to what the archive already holds."""
     ApprovalArchive(at.spark, args.folder).write(at.read(args.approvals))
 
 

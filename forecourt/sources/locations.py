@@ -1,10 +1,12 @@
 """Table locations as the command line writes them.
 
-``PATH`` is Parquet, ``csv:PATH`` a CSV export, ``table:NAME`` a catalog table and ``db:NAME`` a
-table in the database.
+``PATH`` is Parquet, ``csv:PATH`` a CSV export, ``table:NAME`` a catalog table, ``db:NAME`` a table
+in the database and ``sql:STATEMENT`` what the database answers. ``db:NAME@COLUMN`` is read in
+parallel ranges of that numeric column.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,13 @@ from forecourt import schemas
 from forecourt.errors import InputError
 from forecourt.runtime import scratch_folder, snapshot
 from forecourt.sources import csv_export
-from forecourt.sources.database import Database, DatabaseTable, read_stations
+from forecourt.sources.database import (
+    STATION_CODE_COLUMNS,
+    Database,
+    DatabaseTable,
+    query_stations,
+    read_stations,
+)
 from forecourt.sources.tables import CatalogTable, ParquetTable, Table
 
 log = logging.getLogger(__name__)
@@ -21,11 +29,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Locations:
-    """Opens locations. ``split_by`` is the column by which usage is read from the database."""
+    """Opens locations. In a database, usage is split by ``split_by`` unless it names a column."""
 
     spark: SparkSession
     database: Database | None = None
     split_by: str | None = None
+    station_columns: Sequence[str] = STATION_CODE_COLUMNS
 
     def usage(
         self, location: str, layout: csv_export.Layout = csv_export.USAGE_LAYOUT
@@ -40,7 +49,9 @@ class Locations:
         if kind == "csv":
             return self._export(name, csv_export.STATION_LAYOUT)
         if kind == "db":
-            return snapshot(read_stations(self._database_table(name)))
+            return snapshot(read_stations(self._database_table(name), self.station_columns))
+        if kind == "sql":
+            return snapshot(query_stations(self._connected(), name))
         return self.read(location, schemas.STATIONS)
 
     def read(
@@ -52,13 +63,15 @@ class Locations:
             raise InputError(f"only usage and stations can be read from CSV, not {name}")
         if kind == "db":
             rows = snapshot(self._database_table(name, split_by).read())
+        elif kind == "sql":
+            rows = snapshot(self._connected().query(name))
         else:
             rows = self.spark.table(name) if kind == "table" else self.spark.read.parquet(name)
         return schemas.conform(rows, schema, name) if schema else rows
 
     def target(self, location: str) -> Table:
         kind, name = _split(location)
-        if kind == "csv":
+        if kind in ("csv", "sql"):
             raise InputError("results are written to Parquet, a catalog table or a database")
         if kind == "db":
             return self._database_table(name)
@@ -73,11 +86,15 @@ class Locations:
         return rows
 
     def _database_table(self, name: str, split_by: str | None = None) -> DatabaseTable:
+        table, _, column = name.partition("@")
+        return self._connected().table(table, column or split_by)
+
+    def _connected(self) -> Database:
         if self.database is None:
-            raise InputError(f"db:{name} needs --jdbc-url")
-        return self.database.table(name, split_by)
+            raise InputError("a db: or sql: location needs --jdbc-url")
+        return self.database
 
 
 def _split(location: str) -> tuple[str, str]:
     kind, colon, name = location.partition(":")
-    return (kind, name) if colon and kind in ("csv", "table", "db") else ("parquet", location)
+    return (kind, name) if colon and kind in ("csv", "table", "db", "sql") else ("parquet", location)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from forecourt import InputError, schemas
 from forecourt.plans.monthly import publish_report_in_database
+from forecourt.queries.reports import monthly_report_from_csv
 from forecourt.queries.reports_sql import MONTHLY_STATION_REPORT
 from forecourt.runtime import small_frame
 from forecourt.sources import csv_export, keyed_table
-from forecourt.sources.database import Database, read_stations, read_usage
-from forecourt.sources.tables import ParquetTable
+from forecourt.sources.database import Database, query_stations, read_stations, read_usage
+from forecourt.sources.locations import Locations
+from forecourt.sources.tables import CatalogTable, ParquetTable
 from tests import builders
 from tests.compare import assert_rows, assert_same_table, run_sql
 
@@ -70,15 +72,32 @@ def test_files_are_read_by_their_own_header(spark, quarantine, tmp_path):
     inferred = csv_export.read_inferred(spark, str(path))
     assert inferred.columns == ["litres", "visits", "code"]
     assert_rows(inferred, [(1.5, 3, 7)])
-    with pytest.raises(InputError, match="lacks reg_no, h_code"):
+    with pytest.raises(InputError, match="export.csv .* missing_column:h_code"):
         csv_export.read_typed(spark, str(path), csv_export.STATION_LAYOUT, quarantine)
 
 
-def test_files_with_different_headers_are_refused(spark, quarantine, tmp_path):
-    (tmp_path / "a.csv").write_text("code,visits,litres\n007,3,40\n")
-    (tmp_path / "b.csv").write_text("code,litres,visits\n007,40,3\n")
-    with pytest.raises(InputError, match="different headers"):
-        csv_export.read_typed(spark, str(tmp_path), LAYOUT, quarantine)
+def test_each_file_is_bound_to_its_own_header(spark, quarantine, tmp_path):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "a.csv").write_text("code,visits,litres\n007,3,40\n")
+    (folder / "b.csv").write_text('\ufeff"litres",note,CODE,visits\n41,"x, y",008,4\n', "utf-8")
+    rows = csv_export.read_typed(spark, str(folder), LAYOUT, quarantine)
+    assert_rows(rows, [("007", 3, 40.0), ("008", 4, 41.0)])
+
+    (folder / "c.csv").write_text("code,litres,note\n009,42,5\n")
+    (folder / "d.csv").write_text("code,visits,litres,visits\n010,6,43,7\n")
+    with pytest.raises(InputError, match="c.csv .* missing_column:visits"):
+        csv_export.read_typed(spark, str(folder), LAYOUT, quarantine)
+    lines = csv_export.read_lines(spark, str(folder))
+    assert_same_table(csv_export.load_export(lines, LAYOUT, quarantine, skip_bad_files=True), rows)
+    reasons = [("missing_column:visits",), ("repeated_column:visits",)]
+    assert_rows(quarantine.read().select("reason"), reasons)
+
+
+def test_training_requires_even_the_columns_that_it_drops(small, quarantine):
+    renamed = small.usage_lines.withColumn("line_text", F.expr("replace(line_text, 'gungu', 'x')"))
+    with pytest.raises(InputError, match="missing_column:gungu_avg_prc"):
+        csv_export.load_export(renamed, csv_export.TRAINING_LAYOUT, quarantine)
 
 
 def test_an_export_without_records(spark, quarantine):
@@ -115,6 +134,43 @@ def test_the_report_goes_from_database_to_database(small, small_dir, forests, da
     assert_same_table(report, run_sql(MONTHLY_STATION_REPORT, small_dir))
 
 
+def test_stations_come_from_any_layout(spark, database):
+    rows = [("x", " 11", "007"), ("y", None, "007"), ("z", "", None)]
+    table = database.table("SHOPS")
+    table.replace(small_frame(spark, rows, "NAME string, AREA string, CODE string"))
+    assert_rows(read_stations(table, ("code", "AREA")), [row[:0:-1] for row in rows])
+    statement = "SELECT CODE AS A, AREA AS B, NAME FROM SHOPS WHERE CODE IS NOT NULL"
+    stations = Locations(spark, database).stations(f"sql:{statement}")
+    assert_rows(stations, [("007", " 11"), ("007", None)])
+    with pytest.raises(InputError, match="column zip is missing"):
+        read_stations(table, ("CODE", "ZIP"))
+    with pytest.raises(InputError, match="two columns"):
+        query_stations(database, "SELECT CODE FROM SHOPS")
+
+
+def test_payments_are_read_from_a_database_in_several_ranges(spark, database):
+    payments = builders.approvals(spark, *(builders.payment(n, "2021-03-01") for n in range(30)))
+    database.table("payments").replace(payments)
+    loaded = Locations(spark, database).read('db:payments@"approval_id"', schemas.APPROVALS)
+    assert len(loaded.inputFiles()) == 3
+    assert_same_table(loaded, payments)
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
+    for table in (ParquetTable(spark, str(tmp_path / "kept")), CatalogTable(spark, "kept")):
+        old = table.replace(spark.range(2))
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            table.replace(spark.range(3).selectExpr("bigint(raise_error(string(id))) AS id"))
+        assert_rows(table.read(), [(0,), (1,)])
+        assert_rows(table.replace(old.where("id = 1")), [(1,)])
+
+
+def test_two_monthly_runs_leave_one_table(spark, small_dir):
+    first, second = (monthly_report_from_csv(spark, small_dir).count() for _ in range(2))
+    assert [t.name for t in spark.catalog.listTables(pattern="station_report*")] == ["station_report"]
+    assert spark.table("station_report").count() == first == second
+
+
 def test_connection_secrets_stay_out_of_messages(spark):
     # The password is made up for the test.
     database = Database(spark, "jdbc:x://host;password=sesame", {"password": "sesame"})
