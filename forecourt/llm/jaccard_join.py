@@ -127,29 +127,20 @@ class JaccardJoin:
         n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_buckets = max(n_tasks, math.ceil(n_postings / _POSTINGS_PER_BUCKET))
         hot = _HotShingles.among(summaries)
-        postings = map_batches(
-            texts,
-            partial(self._postings, hot=hot, n_buckets=n_buckets),
-            "bucket long, doc_ids array<long>, shingles array<long>",
-        )
-        schema = "set_id long, shared array<struct<frequency: long, shingle: long>>"
-        shared = work.table(map_groups(postings, ["bucket"], partial(_shared, hot=hot), schema))
+        packed = "bucket long, doc_ids array<long>, shingles array<long>"
+        postings = map_batches(texts, partial(self._postings, hot=hot, n_buckets=n_buckets), packed)
+        counting = partial(_shared_postings, hot=hot, n_buckets=n_buckets)
+        shared = map_groups(postings, ["bucket"], counting, f"{packed}, frequencies array<long>")
+        schema = "set_id long, shingles array<long>, frequencies array<long>"
+        ordered = work.table(map_groups(shared, ["bucket"], _ordered_sets, schema))
         work.release_shuffles()
 
-        prefix = self._prefix(F.col("shared.frequency"), 1)
+        lengths = self._prefix(F.col("frequencies"), 1)
+        scan_cost = F.aggregate(lengths, F.lit(0.0), lambda a, b: a + b)
         sets = work.table(
-            shared.join(classes, "set_id")
-            .groupBy("set_id", "size", "copies")
-            .agg(F.flatten(F.collect_list("shared")).alias("shared"))
-            .where(F.size("shared") >= self._least_overlap())
-            .withColumn("shared", F.sort_array("shared"))
-            .select(
-                "set_id",
-                "size",
-                "copies",
-                F.col("shared.shingle").alias("shingles"),
-                F.aggregate(prefix, F.lit(0.0), lambda a, b: a + b).alias("scan_cost"),
-            )
+            ordered.join(classes, "set_id")
+            .where(F.size("shingles") >= self._least_overlap())
+            .select("set_id", "size", "copies", "shingles", scan_cost.alias("scan_cost"))
         )
         work.release_shuffles()
         return sets
@@ -214,19 +205,10 @@ class JaccardJoin:
     def _postings(
         self, texts: pa.RecordBatch, hot: "_HotShingles", n_buckets: int
     ) -> pa.RecordBatch:
-        """One row per bucket. Postings go by shingle, those of hot shingles by document."""
+        """Postings go by shingle, those of hot shingles by document."""
         ids, values = np.hstack([self._sets(chunk)[:2] for chunk in chunks(texts)])
-        route = mix(np.where(hot.frequencies(values) > 0, ids, values).view(np.uint64))
-        buckets = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        offsets = run_offsets(buckets[order])
-        return pa.record_batch(
-            {
-                "bucket": buckets[order[offsets[:-1]]].astype(np.int64),
-                "doc_ids": to_lists(ids[order], offsets),
-                "shingles": to_lists(values[order], offsets),
-            }
-        )
+        route = np.where(hot.frequencies(values) > 0, ids, values)
+        return _pack(route, n_buckets, doc_ids=ids, shingles=values)
 
 
 @dataclass(frozen=True)
@@ -265,24 +247,43 @@ def cheapest_boundary(extra_costs: dict[int, float]) -> int:
     return min(zip(totals, [0, *sizes], strict=True))[1] + 1
 
 
-def _shared(postings: pa.RecordBatch, hot: _HotShingles) -> pa.RecordBatch:
-    """Per bucket and document, the shingles that another document has too, with frequencies."""
-    found = []
-    for first, stop in pairwise(run_offsets(postings["bucket"].to_numpy())):
-        ids, _ = from_lists(postings["doc_ids"][first:stop])
-        values, _ = from_lists(postings["shingles"][first:stop])
-        order = np.argsort(values)
-        lists = run_offsets(values[order])
-        lengths = np.diff(lists)
-        estimates = hot.frequencies(values[order[lists[:-1]]])
-        frequencies = np.repeat(np.where(estimates > 0, estimates, lengths), lengths)
-        kept = np.flatnonzero(frequencies > 1)
-        kept = kept[np.argsort(ids[order[kept]])]
-        ids, values = ids[order[kept]], values[order[kept]]
-        entries = pa.StructArray.from_arrays([frequencies[kept], values], ["frequency", "shingle"])
-        offsets = run_offsets(ids)
-        found.append({"set_id": ids[offsets[:-1]], "shared": to_lists(entries, offsets)})
-    return pa.concat_batches(map(pa.record_batch, found))
+def _pack(route: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Deal postings by a hash of ``route``, as one row of lists for each bucket."""
+    buckets = (mix(route.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    offsets = run_offsets(buckets[order])
+    lists = {name: to_lists(values[order], offsets) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int64), **lists})
+
+
+def _unpack(packed: pa.RecordBatch) -> list[np.ndarray]:
+    return [from_lists(lists)[0] for lists in packed.drop_columns("bucket").columns]
+
+
+def _shared_postings(postings: pa.RecordBatch, hot: _HotShingles, n_buckets: int) -> pa.RecordBatch:
+    """The postings of shingles that several documents have, with frequencies, dealt by document."""
+    ids, values = _unpack(postings)
+    order = np.argsort(values)
+    lists = run_offsets(values[order])
+    lengths = np.diff(lists)
+    estimates = hot.frequencies(values[order[lists[:-1]]])
+    frequencies = np.empty_like(values)
+    frequencies[order] = np.repeat(np.where(estimates > 0, estimates, lengths), lengths)
+    ids, values, frequencies = (column[frequencies > 1] for column in (ids, values, frequencies))
+    return _pack(ids, n_buckets, doc_ids=ids, shingles=values, frequencies=frequencies)
+
+
+def _ordered_sets(shared: pa.RecordBatch) -> pa.RecordBatch:
+    ids, values, frequencies = _unpack(shared)
+    order = np.lexsort((values, frequencies, ids))
+    offsets = run_offsets(ids[order])
+    return pa.record_batch(
+        {
+            "set_id": ids[order[offsets[:-1]]],
+            "shingles": to_lists(values[order], offsets),
+            "frequencies": to_lists(frequencies[order], offsets),
+        }
+    )
 
 
 def _subsets(items: Column, size: int, chosen: tuple[Column, ...] = ()) -> Column:
