@@ -53,6 +53,8 @@ _DRAW_ONE_IN = 1024
 _MIN_DRAWS = 3
 _MAX_HOT_SHINGLES = 2**20
 
+# A key is a shuffled row, which costs as much as scanning about so many list entries in memory.
+_KEY_COST = 1000
 _SIZE_CLASSES_PER_DOUBLING = 4
 
 
@@ -136,7 +138,7 @@ class JaccardJoin:
         work.release_shuffles()
 
         lengths = self._prefix(F.col("frequencies"), 1)
-        scan_cost = F.aggregate(lengths, F.lit(0.0), lambda a, b: a + b)
+        scan_cost = F.aggregate(lengths, F.lit(0.0), lambda cost, n: cost + _KEY_COST + n)
         sets = work.table(
             ordered.join(classes, "set_id")
             .where(F.size("shingles") >= self._least_overlap())
@@ -153,7 +155,7 @@ class JaccardJoin:
             sets.groupBy(F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING))
             .agg(
                 F.max("size").alias("largest"),
-                F.sum(subsets * self.subset_size - F.col("scan_cost")).alias("extra_cost"),
+                F.sum(subsets * _KEY_COST - F.col("scan_cost")).alias("extra_cost"),
             )
             .collect()
         )
