@@ -19,7 +19,6 @@ texts are searched whole.
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +28,11 @@ from forecourt.errors import InputError
 from forecourt.llm.documents import identified, identified_texts, let, text_or_empty, texts_of
 from forecourt.llm.spans import collect_spans, merge_spans, or_no_spans, total_length
 from forecourt.llm.workspace import Workspace
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, possibly_among
 from forecourt.runtime import snapshot
 
 WORD = r"[\p{L}\p{N}]+"
 
-# The filter is a table of at most 2**20 rows of 64 bits; a seed sets three bits in one row.
-_FILTER_ROW_BITS = 20
-_FILTER_BITS_PER_SEED = 3
-
 
 @dataclass(frozen=True)
 class Decontamination:
@@ -94,7 +89,7 @@ class Decontamination:
                 )
             )
             probes = work.table(
-                _possibly_among(self._seeds(texts, "doc_id"), sought).select(
+                possibly_among(self._seeds(texts, "doc_id"), sought, F.col("seed")).select(
                     "doc_id", "seed", "at", self._surroundings().alias("doc_words")
                 )
             )
@@ -160,18 +155,3 @@ class Decontamination:
 
 def _ones(mask: str) -> list[int]:
     return [i for i, bit in enumerate(mask) if bit == "1"]
-
-
-def _possibly_among(seeds: DataFrame, sought: DataFrame) -> DataFrame:
-    """All rows whose ``seed`` is in ``sought``, and few others."""
-    row = F.shiftrightunsigned("seed", 64 - _FILTER_ROW_BITS)
-    bits = reduce(
-        lambda a, b: a.bitwiseOR(b),
-        (
-            F.expr(f"shiftleft(1L, int(shiftright(seed, {6 * no}) & 63))")
-            for no in range(_FILTER_BITS_PER_SEED)
-        ),
-    )
-    bloom = sought.groupBy(row.alias("filter_row")).agg(F.bit_or(bits).alias("filter_bits"))
-    present = (row == F.col("filter_row")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(bloom), present, "left_semi")

@@ -28,6 +28,10 @@ TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[\x21-\x2F\x3A-\x40\x5B-\x60\
 
 _REPEAT_WINDOW = 5
 
+# Added to a bucket's target count and to the count that the raw corpus predicts. A thinly filled
+# bucket then says little, and a document's own rare n-grams do not count against it.
+_PSEUDO_COUNT = 8
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -69,8 +73,7 @@ class QualityRules:
         n_raw, n_target = sum(row.raw for row in counts), sum(row.target for row in counts)
         log_ratios = [0.0] * self.n_buckets
         for row in counts:
-            # The target is smoothed towards the raw corpus, by one n-gram per bucket on average.
-            ratio = (row.target * n_raw / row.raw + self.n_buckets) / (n_target + self.n_buckets)
+            ratio = (row.target + _PSEUDO_COUNT) / (row.raw * n_target / n_raw + _PSEUDO_COUNT)
             log_ratios[row.no] = round(math.log(ratio), 6)
         return QualityFilter(self, tuple(log_ratios))
 

@@ -42,7 +42,8 @@ def test_similar_paragraphs_go_whole_and_chains_form_one_cluster(spark):
     texts += [distant, f"intro\n{edited(chain[-1], [50])}"]
     found = by_id(ParagraphDedup().find(documents(spark, texts)))
     expected = [f"{prose(no, 9)}\n{prose(-1 - no, 9)}" for no in range(1, len(chain))]
-    assert [found[no].text for no in range(len(texts))] == [texts[0], *expected, distant, "intro"]
+    expected = [texts[0], *expected, distant, "intro\n"]
+    assert [found[no].text for no in range(len(texts))] == expected
     assert [no for no, row in found.items() if not row.n_shared] == [len(chain)]
 
 

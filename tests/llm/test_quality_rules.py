@@ -46,9 +46,8 @@ def test_the_score_is_the_mean_log_ratio(spark):
     raw, target = Counter(sum(buckets.values(), [])), Counter(buckets[0] + buckets[1])
     found = by_id(QualityRules(n_buckets=64).fit(docs, docs.where("doc_id < 2")).judge(docs))
     for no, own in buckets.items():
-        in_raw = [raw[b] / raw.total() for b in own]
-        in_target = [(target[b] + 64 * q) / (target.total() + 64) for b, q in zip(own, in_raw)]
-        expected = sum(math.log(p / q) for p, q in zip(in_target, in_raw)) / len(own)
+        ratios = [(target[b] + 8) / (raw[b] * target.total() / raw.total() + 8) for b in own]
+        expected = sum(map(math.log, ratios)) / len(own)
         assert found[no].score == pytest.approx(expected, abs=1e-5)
 
 
