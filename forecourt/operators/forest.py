@@ -82,7 +82,7 @@ class Forest:
         return self.axis == REGULAR and self.loyalty_form is LoyaltyForm.MEMBER
 
     def probability(self) -> Column:
-        """The mean over the trees of the leaf's probability or vote; null without finite features."""
+        """The mean of the leaves' probabilities or votes; null unless all features are finite."""
         return self._mean_of_leaves(*self._inputs())
 
     def reached_leaves(self) -> Column:
@@ -189,7 +189,7 @@ def _box_test():
 
 
 def _byte_sums(leaves: Sequence[_Leaf]) -> np.ndarray:
-    """For each byte of a bit set and each value it can have, the sum of its leaves' probabilities."""
+    """Per byte of a bit set and value it can have, the sum of its leaves' probabilities."""
     probabilities = np.pad([leaf.probability for leaf in leaves], (0, -len(leaves) % 8))
     return probabilities.reshape(-1, 8) @ np.unpackbits(np.arange(256, dtype=np.uint8)[None], 0)
 

@@ -66,7 +66,8 @@ class UsageWindow:
         (since,) = counted.agg(
             (F.least(F.max("received_at"), month_start(new)) - self._overlap).cast("string")
         ).first()
-        recent = F.isnull("received_at") | (F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
+        received = F.col("received_at")
+        recent = received.isNull() | (received >= F.lit(since).cast("timestamp_ntz"))
         possible = approvals.where(in_window(new) & (recent | in_months("approved_at", new, new)))
         known = counted.where(recent).select("approval_id")
         return visits(possible, keep=["received_at"]).join(known, "approval_id", "left_anti")

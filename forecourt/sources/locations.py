@@ -97,4 +97,5 @@ class Locations:
 
 def _split(location: str) -> tuple[str, str]:
     kind, colon, name = location.partition(":")
-    return (kind, name) if colon and kind in ("csv", "table", "db", "sql") else ("parquet", location)
+    is_prefixed = colon and kind in ("csv", "table", "db", "sql")
+    return (kind, name) if is_prefixed else ("parquet", location)

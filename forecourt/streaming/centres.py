@@ -85,7 +85,7 @@ class SegmentRefresh(StreamJob):
     def _hold(
         self, waiting: DataFrame, batch: DataFrame, batch_no: int, unless: Column
     ) -> DataFrame:
-        """Store the points still held, with the ``waiting`` ones and the batch's loyalty changes."""
+        """Store the points still held, the ``waiting`` ones and the batch's loyalty changes."""
         earlier = self._held.read([batch_no - 1] if batch_no else []).where(~unless)
         sign = F.when(F.col("is_now"), 1).otherwise(-1)
         faded = sign * F.pow(F.lit(self.decay), batch_no - F.col("batch_no"))

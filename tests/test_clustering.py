@@ -179,7 +179,7 @@ def test_peer_groups_are_settled_and_numbered_by_size(spark, medium_dir):
     gaps = np.linalg.norm(
         stations.to_numpy()[:, None] - stations.groupby(groups).mean().to_numpy(), axis=2
     )
-    assert (gaps[np.arange(len(gaps)), groups - 1] <= gaps.min(axis=1) + 0.01).all()
+    assert (gaps[np.arange(len(gaps)), groups - 1] <= gaps.min(axis=1) + 1e-12).all()
 
 
 def test_fewer_distinct_mixes_give_fewer_peer_groups(spark):

@@ -152,7 +152,7 @@ def test_a_feature_of_narrow_range_can_decide(spark):
 
 @pytest.mark.parametrize(
     "price",
-    ["1500", "if(id = 0, 1600, 1500)", "if(avg_oil_amt > 44 AND id % 9 = 0, 1400 + id % 200, 1500)"],
+    ["1500", "if(id = 0, 1600, 1500)", "if(avg_oil_amt > 44 AND id % 9 = 0, 1450 + id % 99, 1500)"],
     ids=["constant", "all_but_one", "constant_in_one_class"],
 )
 def test_constant_prices_do_not_stall_the_trees(spark, price):

@@ -167,7 +167,8 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
 
 def test_two_monthly_runs_leave_one_table(spark, small_dir):
     first, second = (monthly_report_from_csv(spark, small_dir).count() for _ in range(2))
-    assert [t.name for t in spark.catalog.listTables(pattern="station_report*")] == ["station_report"]
+    tables = spark.catalog.listTables(pattern="station_report*")
+    assert [table.name for table in tables] == ["station_report"]
     assert spark.table("station_report").count() == first == second
 
 
