@@ -40,7 +40,6 @@ def meeting_cells(keys: DataFrame, work: Workspace, name: str = "set_id") -> Dat
         .where("n > 1")
         .drop("n")
     )
-    work.release_shuffles()
     met = lookup(keys.select("set_id", "key"), homes, ["key"], spread_by="set_id", how="inner")
     return met.groupBy("set_id").agg(F.collect_set("cell").alias("cells"))
 

@@ -6,8 +6,8 @@ prefix and meet where a subset is equal. Large sets have too many subsets, so th
 inverted lists of single prefix shingles. The size that divides them is the one of least cost.
 Whatever meets is verified exactly (see ``cells``), so no link depends on that choice.
 
-Shingles are compared by their 64-bit hashes. Texts are read twice and never shuffled, and
-documents with equal sets are joined as one.
+Shingles are compared by their 64-bit hashes. Texts are never shuffled, and documents with equal
+sets are joined as one.
 
 Odd input: a null or blank text has no shingles and links with nothing. A text with fewer words
 than a shingle is one shingle. A similarity of exactly the threshold links. Rows without a
@@ -18,7 +18,7 @@ are not read. Long texts are used whole.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -63,21 +63,23 @@ class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles reach the Jaccard ``threshold``.
 
     Words are runs of non-blanks, with A to Z in lower case. ``subset_size`` is the ``c`` above,
-    and ``boundary`` overrides the size from which sets count as large. These two and
-    ``block_sets`` change only the cost.
+    and ``boundary`` overrides the size from which sets count as large. Shingles are counted in
+    ``passes``, each of which scans the texts but needs only its share of the shuffle space. These
+    three and ``block_sets`` change only the cost.
     """
 
     threshold: Fraction = Fraction(4, 5)
     width: int = 5
     subset_size: int = 2
     boundary: int | None = None
+    passes: int = 2
     block_sets: int = cells.BLOCK_SETS
 
     def __post_init__(self) -> None:
         if not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
             raise InputError("threshold must be a Fraction above 0 and at most 1")
-        if min(self.width, self.subset_size, self.block_sets) < 1:
-            raise InputError("width, subset_size and block_sets must be positive")
+        if min(self.width, self.subset_size, self.passes, self.block_sets) < 1:
+            raise InputError("width, subset_size, passes and block_sets must be positive")
 
     def find(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """Per document: ``n_shingles``, ``component_id`` (the least id it reaches), ``n_links``.
@@ -107,7 +109,6 @@ class JaccardJoin:
             boundary = self._cheapest_boundary(sets) if self.boundary is None else self.boundary
             keys = sets.select("set_id", F.explode(self._keys(boundary)).alias("key"))
             members = work.table(sets.join(cells.meeting_cells(keys, work), "set_id"))
-            work.release_shuffles()
 
             link = cells.count_links if count_links else cells.find_roots
             linked = link(members, self.threshold, self.block_sets, work)
@@ -130,22 +131,26 @@ class JaccardJoin:
         n_buckets = max(n_tasks, math.ceil(n_postings / _POSTINGS_PER_BUCKET))
         hot = _HotShingles.among(summaries)
         packed = "bucket long, doc_ids array<long>, shingles array<long>"
-        postings = map_batches(texts, partial(self._postings, hot=hot, n_buckets=n_buckets), packed)
-        counting = partial(_shared_postings, hot=hot, n_buckets=n_buckets)
-        shared = map_groups(postings, ["bucket"], counting, f"{packed}, frequencies array<long>")
-        schema = "set_id long, shingles array<long>, frequencies array<long>"
-        ordered = work.table(map_groups(shared, ["bucket"], _ordered_sets, schema))
-        work.release_shuffles()
+
+        def shared_in(turn: int) -> DataFrame:
+            own_buckets = max(n_tasks, math.ceil(n_buckets / self.passes))
+            posting = partial(self._postings, hot=hot, n_buckets=own_buckets, turn=turn)
+            counting = partial(_shared_postings, hot=hot, n_buckets=n_buckets)
+            postings = map_batches(texts, posting, packed)
+            return map_groups(postings, ["bucket"], counting, f"{packed}, frequencies array<long>")
 
         lengths = self._prefix(F.col("frequencies"), 1)
         scan_cost = F.aggregate(lengths, F.lit(0.0), lambda cost, n: cost + _KEY_COST + n)
-        sets = work.table(
-            ordered.join(classes, "set_id")
-            .where(F.size("shingles") >= self._least_overlap())
-            .select("set_id", "size", "copies", "shingles", scan_cost.alias("scan_cost"))
-        )
-        work.release_shuffles()
-        return sets
+        with Workspace(texts.sparkSession, "postings") as scratch:
+            shared = [scratch.table(shared_in(turn)) for turn in range(self.passes)]
+            schema = "set_id long, shingles array<long>, frequencies array<long>"
+            ordered = map_groups(reduce(DataFrame.union, shared), ["bucket"], _ordered_sets, schema)
+            return work.table(
+                scratch.table(ordered)
+                .join(classes, "set_id")
+                .where(F.size("shingles") >= self._least_overlap())
+                .select("set_id", "size", "copies", "shingles", scan_cost.alias("scan_cost"))
+            )
 
     def _cheapest_boundary(self, sets: DataFrame) -> int:
         """The size that minimises subsets written below it plus list entries scanned from it on."""
@@ -162,9 +167,9 @@ class JaccardJoin:
         return cheapest_boundary({row.largest: row.extra_cost for row in size_classes})
 
     def _keys(self, boundary: int) -> Column:
-        """Subsets for small sets; single shingles for large ones and their possible partners.
+        """Small sets write subsets. Large ones and their possible partners are listed by shingle.
 
-        Sets that can link by fewer shingles than a subset holds, and their partners, are listed too.
+        So are sets that can link by fewer shingles than a subset holds, and their partners.
         """
         size, shingles = F.col("size"), F.col("shingles")
         listed = (size >= math.ceil(self.threshold * boundary)) | (
@@ -205,10 +210,11 @@ class JaccardJoin:
         )
 
     def _postings(
-        self, texts: pa.RecordBatch, hot: "_HotShingles", n_buckets: int
+        self, texts: pa.RecordBatch, hot: "_HotShingles", n_buckets: int, turn: int
     ) -> pa.RecordBatch:
-        """Postings go by shingle, those of hot shingles by document."""
-        ids, values = np.hstack([self._sets(chunk)[:2] for chunk in chunks(texts)])
+        """The postings of one pass. They go by shingle, those of hot shingles by document."""
+        postings = np.hstack([self._sets(chunk)[:2] for chunk in chunks(texts)])
+        ids, values = postings.compress(postings[1] % self.passes == turn, axis=1)
         route = np.where(hot.frequencies(values) > 0, ids, values)
         return _pack(route, n_buckets, doc_ids=ids, shingles=values)
 

@@ -125,19 +125,16 @@ class ParagraphDedup:
             .where("recurs")
             .drop("recurs")
         )
-        work.release_shuffles()
         recurring = lookup(marks, shared, ["mark"], spread_by="doc_id", how="inner")
         passages = work.table(
             merge_spans(recurring.repartition("doc_id"), ["doc_id", "holders"])
             .groupBy("doc_id")
             .agg(collect_spans().alias("passages"))
         )
-        work.release_shuffles()
         schema = (
             "doc_id long, start long, stop long, context binary, digest binary, bands array<long>"
         )
         units = work.table(map_chunks(texts.join(passages, "doc_id", "left"), self._sign, schema))
-        work.release_shuffles()
         return units
 
     def _removals(self, texts: DataFrame, units: DataFrame, work: Workspace) -> DataFrame:
@@ -147,13 +144,11 @@ class ParagraphDedup:
             .agg(F.min(F.struct("doc_id", "start", "stop", "context", "bands")).alias("first"))
             .select("digest", "first.*", F.monotonically_increasing_id().alias("set_id"))
         )
-        work.release_shuffles()
         # Cells are named by content, so that the result does not depend on the table's layout.
         keys = classes.select(
             "set_id", F.xxhash64("digest").alias("name"), F.explode("bands").alias("key")
         )
         colliding = work.table(cells.meeting_cells(keys, work, name="name"))
-        work.release_shuffles()
         wanted = (
             classes.join(colliding, "set_id", "left_semi")
             .groupBy("doc_id")
@@ -162,7 +157,6 @@ class ParagraphDedup:
         schema = "set_id long, size long, shingles array<long>"
         members = map_chunks(texts.join(wanted, "doc_id"), self._sets, schema)
         members = work.table(members.join(colliding, "set_id").withColumn("copies", F.lit(1)))
-        work.release_shuffles()
         roots = cells.find_roots(members, self.threshold, cells.BLOCK_SETS, work)
 
         clusters = classes.join(roots, "set_id", "left").select(

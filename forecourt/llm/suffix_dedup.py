@@ -117,7 +117,6 @@ class SuffixDedup:
                 F.first("data").alias("data"), F.sum("copies").alias("copies")
             )
         )
-        work.release_shuffles()
         crowded = work.table(
             stretches.groupBy("bucket")
             .agg(F.sum(F.length("data")).alias("load"))
@@ -162,7 +161,6 @@ class SuffixDedup:
             .where("weight > 1")
             .drop("weight")
         )
-        work.release_shuffles()
         routed = lookup(runs, shared, ["anchor"], spread_by="piece", how="inner")
         routed = routed.withColumn("stop", F.col("start") + F.col("n_windows"))
         cuts = work.table(
@@ -170,7 +168,6 @@ class SuffixDedup:
             .groupBy("piece")
             .agg(F.collect_list(F.struct("bucket", "start", "stop")).alias("cuts"))
         )
-        work.release_shuffles()
 
         def stretch(cut):
             length = cut.stop - cut.start + self.window - 1
@@ -183,7 +180,6 @@ class SuffixDedup:
             .select("piece", "copies", F.inline(F.transform("cuts", stretch)))
             .withColumn("digest", digest)
         )
-        work.release_shuffles()
         return placed
 
     def _merge_buckets(self, stretches: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.runtime import scratch_folder
 from forecourt.sources.files import resolve
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A new folder for one run of an operator. Leaving the block removes it."""
@@ -25,14 +27,18 @@ class Workspace:
     ) -> None:
         file_system, own_folder = resolve(self._spark, self._folder)
         file_system.delete(own_folder, True)
-        self.release_shuffles()
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back, which cuts their lineage and reveals their size."""
-        path = f"{self._folder}/{next(self._numbers)}"
-        rows.write.parquet(path, compression="zstd")
+        """Write ``rows`` and read them back, which cuts their lineage and reveals their size.
+
+        Nothing needs their shuffle files after that, so Spark is told to free them at once rather
+        than at some later garbage collection.
+        """
+        path, settings = f"{self._folder}/{next(self._numbers)}", self._spark.conf
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, True)
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(rows.schema).parquet(path)
-
-    def release_shuffles(self) -> None:
-        """Free the disk of finished steps. Spark does so only when its JVM collects garbage."""
-        self._spark._jvm.System.gc()
