@@ -2,11 +2,10 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import count
+from itertools import count, takewhile
 from typing import NamedTuple
 
 
@@ -32,8 +31,8 @@ _ENDED_BY = {
 }
 
 # Words in tag names, roles, classes and ids, by what they say of an element's text.
-_NEVER_CONTENT = _names("""aside comment commentlist comments complementary contentinfo dialog disqus
-    footer nav navigation recommended related replies reply teaser teasers""")
+_NEVER_CONTENT = _names("""aside comment commentlist comments complementary contentinfo dialog
+    disqus footer nav navigation recommended related replies reply teaser teasers""")
 _RARELY_CONTENT = _names("""ad ads adsbygoogle advert advertisement advertising adverts alert banner
     breadcrumb breadcrumbs consent cookie cookies copyright form gdpr header login masthead menu
     modal navbar newsletter notice pager pagination popup promo search share sharing side sidebar
@@ -42,6 +41,7 @@ _CONTENT = _names("article content entry main post story")
 _MODIFIER = re.compile(r"(?<!\S)(?:tag|category|has|is|no|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 # Browsers, too, stop nesting at some depth. Deeper text is kept, within the last open element.
 _MAX_DEPTH = 512
@@ -89,8 +89,8 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space as single spaces."""
     reader = _BlockReader()
-    # Outside foreign content a marked section is a comment, and the parser may refuse a bad one.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser raises on a bad marked section, which is a comment, and on an endless number.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -100,7 +100,8 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element()]
+        self._holder = _Element()
+        self._open = [self._holder]
         self._n_open: Counter[str] = Counter()
         self._numbers = count(1)
         self._pieces: list[str] = []
@@ -113,7 +114,7 @@ class _BlockReader(HTMLParser):
                 self._close(self._open[-1].block_tag)
         elif tag == "br":
             self.handle_data(" ")
-        elif tag == "a":
+        elif tag == "a" and self._n_open["a"]:
             self.handle_endtag("a")
         if tag in _EMPTY or tag == "head" or (len(self._open) > _MAX_DEPTH and tag not in _UNREAD):
             return
@@ -123,18 +124,24 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
+        elif tag not in _UNREAD:
+            # Inline markup ends only within its own block.
+            inline = takewhile(lambda element: element.tag not in _BLOCKS, reversed(self._open))
+            if all(element.tag != tag for element in inline):
+                return
         if self._n_open[tag]:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if element.doubt < Doubt.INVISIBLE:
+            self._holder = element
             self._pieces.append(data)
             self._n_linked += len(data.strip()) * element.linked
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            at = self._open[-1]
+            at = self._holder
             distance = self._last_level + at.level - 2 * self._highest_level
             share = min(self._n_linked / len(text), 1)
             self.blocks.append(
@@ -151,7 +158,10 @@ class _BlockReader(HTMLParser):
         if tag not in _BLOCKS:
             # A block is labelled whole, so a doubtful span within one is dropped at once.
             doubt = Doubt.INVISIBLE if doubt else parent.doubt
-            return _Element(tag, *parent[1:-2], doubt, parent.linked or tag == "a")
+            # Blocks within an unread element end none that are open around it.
+            block_tag = "" if tag in _UNREAD else parent.block_tag
+            linked = parent.linked or "href" in attrs
+            return parent._replace(tag=tag, block_tag=block_tag, doubt=doubt, linked=linked)
 
         headline = tag == "h1" and parent.standing == Standing.ARTICLE
         lifted = parent.doubt == Doubt.SOME and (tag in ("article", "main") or headline)

@@ -79,7 +79,10 @@ def test_odd_rows(spark, fitted):
     pages = {
         None: "",
         " ": "",
-        "<article><p> a&amp;b &lt;i&gt;&#233;\n\tin<b>line<br>end</p></b></i>x": "a&b <i>é inline end x",
+        "<article><p> a&amp;b\n\t&lt;i&gt;&#233; ": "a&b <i>é",
+        "<article><p>in<b>line<br>end</p></b></i>x": "inline end x",
+        "<a name=top><article><p>a <a href=/>b</a><p>c<button><div>d</button>": "a b c",
+        f"<article>&#{'9' * 5000};": "\ufffd",
         "<article>" + "<div>" * 5000 + "deep": "deep",
         "<article>" + f"<p>{FIRST}" * 5000: " ".join([FIRST] * 5000),
     }
