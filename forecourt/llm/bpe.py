@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import InputError
 from forecourt.llm.arrays import from_binary, from_lists, offsets_of, ranges, to_binary, to_lists
+from forecourt.llm.bounded import first_rows
 from forecourt.llm.documents import texts_of
 from forecourt.llm.mapped import MappedArrays
 from forecourt.llm.pretokenize import Splitter
@@ -129,17 +130,15 @@ class BpeCodec:
         """Put the ``n_words`` most frequent words of ``docs`` into the lexicon."""
         splitter = Splitter.with_specials(tuple(vocabulary.specials))
         counting = partial(_word_counts, splitter=splitter)
-        frequent = (
+        counts = (
             map_batches(_valid_texts(docs), counting, "word binary, n long")
             .where(F.length("word") <= MAX_LEXICON_WORD_BYTES)
             .groupBy("word")
             .agg(F.sum("n").alias("n"))
             .where("n > 1")
-            .orderBy(F.desc("n"), "word")
-            .limit(n_words)
-            .toArrow()
         )
-        lexicon = {word: vocabulary.merge(word) for word in frequent["word"].to_pylist()}
+        frequent = [bytes(word) for word, _ in first_rows(counts, n_words, F.desc("n"), "word")]
+        lexicon = {word: vocabulary.merge(word) for word in frequent}
         arrays = {
             field.name: getattr(part, field.name)
             for part in (vocabulary, Transducer.compile(lexicon))

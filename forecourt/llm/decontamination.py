@@ -25,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import InputError
-from forecourt.llm.documents import identified, identified_texts, let, text_or_empty, texts_of
+from forecourt.llm.documents import (
+    identified,
+    identified_texts,
+    let,
+    text_or_empty,
+    texts_of,
+    without,
+)
 from forecourt.llm.spans import collect_spans, merge_spans, or_no_spans, total_length
 from forecourt.llm.workspace import Workspace
 from forecourt.operators.joins import lookup, possibly_among
@@ -74,8 +81,7 @@ class Decontamination:
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that overlap no item."""
         docs = identified(docs)
-        leaks = self._overlaps(texts_of(docs), benchmark).select("doc_id")
-        return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
+        return without(docs, self._overlaps(texts_of(docs), benchmark))
 
     def _overlaps(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()

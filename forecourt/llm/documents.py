@@ -1,5 +1,7 @@
 """What the corpus operators expect of a table of documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def with_findings(
+    texts: DataFrame, findings: DataFrame, how: str, key: str = "doc_id"
+) -> DataFrame:
+    """Join texts with what was found about them, by hashing the findings: texts are not sorted."""
+    return texts.join(findings.hint("shuffle_hash"), key, how)
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they are."""
+    rows = docs.select("doc_id", whole_row(docs).alias("row"))
+    return with_findings(rows, unwanted.select("doc_id"), "left_anti").select("row.*")
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -37,6 +52,6 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in rows.columns))
 
 
-def let(value: Column, body) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it in a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

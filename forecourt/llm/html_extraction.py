@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forecourt.llm.arrays import from_lists
+from forecourt.llm.bounded import training_sample
 from forecourt.llm.documents import text_or_empty
 from forecourt.llm.html_blocks import Block, Standing, text_blocks
-from forecourt.llm.logistic import Logistic, training_sample
+from forecourt.llm.logistic import Logistic
 from forecourt.llm.min_cut import source_side
 from forecourt.llm.workers import map_chunks
 
@@ -49,7 +50,9 @@ _CAPACITY_UNITS = 100
 
 _RIDGE = 50.0
 _SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
-_LEGAL_NOTICE = re.compile(r"©|all rights reserved|privacy policy|uses? cookies|terms of (use|service)")
+_LEGAL_NOTICE = re.compile(
+    r"©|all rights reserved|privacy policy|uses? cookies|terms of (use|service)"
+)
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 

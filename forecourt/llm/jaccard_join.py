@@ -38,7 +38,8 @@ from forecourt.llm.arrays import (
     run_offsets,
     to_lists,
 )
-from forecourt.llm.documents import identified, identified_texts, let, texts_of
+from forecourt.llm.bounded import first_rows
+from forecourt.llm.documents import identified, identified_texts, let, texts_of, without
 from forecourt.llm.shingles import shingle_sets, split_words
 from forecourt.llm.workers import chunks, map_batches, map_chunks, map_groups
 from forecourt.llm.workspace import Workspace
@@ -92,9 +93,8 @@ class JaccardJoin:
     def remove(self, docs: DataFrame) -> DataFrame:
         """The documents that have the least id of their component."""
         docs = identified(docs)
-        later = self._components(texts_of(docs), count_links=False).where("doc_id != component_id")
-        later = later.select("doc_id")
-        return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+        components = self._components(texts_of(docs), count_links=False)
+        return without(docs, components.where("doc_id != component_id"))
 
     def _components(self, texts: DataFrame, count_links: bool) -> DataFrame:
         with Workspace(texts.sparkSession, "jaccard-join") as work:
@@ -228,17 +228,15 @@ class _HotShingles:
 
     @classmethod
     def among(cls, summaries: DataFrame) -> "_HotShingles":
-        top = (
+        draws = (
             summaries.select(F.explode("drawn").alias("shingle"))
             .groupBy("shingle")
             .count()
             .where(F.col("count") >= _MIN_DRAWS)
-            .orderBy(F.desc("count"), "shingle")
-            .limit(_MAX_HOT_SHINGLES)
-            .toArrow()
-            .sort_by("shingle")
         )
-        return cls(top["shingle"].to_numpy(), top["count"].to_numpy() * _DRAW_ONE_IN)
+        top = sorted(first_rows(draws, _MAX_HOT_SHINGLES, F.desc("count"), "shingle"))
+        shingles, counts = np.array(top, np.int64).reshape(-1, 2).T.copy()
+        return cls(shingles, counts * _DRAW_ONE_IN)
 
     def frequencies(self, values: np.ndarray) -> np.ndarray:
         """The estimate for each value that is hot, else 0."""

@@ -146,7 +146,7 @@ class LicenseScanner:
             yield row, first, tokens[start:stop].tolist()
 
     def _chain(self, no: int, matches: dict[tuple[int, int], int]) -> list[Found]:
-        """The best chains of one template that do not overlap. Matches map two starts to a length."""
+        """One template's best chains that do not overlap. Matches map two starts to a length."""
         reachable: list[_Chain] = []
         sufficient: list[_Chain] = []
         for (start, template_start), length in sorted(matches.items()):

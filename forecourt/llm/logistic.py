@@ -3,8 +3,6 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _MAX_STEPS = 50
 _SETTLED = 1e-4
@@ -53,13 +51,3 @@ class Logistic:
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
-
-
-def training_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The ``max_rows`` rows whose ``key`` has the least hash, whatever the table's layout.
-
-    A generous hash range is filtered first, so that tasks do not each send their own full share.
-    """
-    draw = F.pmod(F.xxhash64(key), 2**53) / 2**53
-    likely = rows.where(draw < (2 * max_rows + 100) / max(rows.count(), 1))
-    return likely.orderBy(draw, key).limit(max_rows)

@@ -39,7 +39,7 @@ from forecourt.llm.arrays import (
     to_binary,
     to_lists,
 )
-from forecourt.llm.documents import identified_texts
+from forecourt.llm.documents import identified_texts, with_findings
 from forecourt.llm.minimizers import rolling_hashes, sliding_min
 from forecourt.llm.shingles import Words, shingle_sets, shingles, split_words
 from forecourt.llm.spans import SPANS, collect_spans, cut_text, merge_spans
@@ -109,7 +109,7 @@ class ParagraphDedup:
         with Workspace(docs.sparkSession, "paragraph-dedup") as work:
             removals = snapshot(self._removals(texts, self._units(texts, work), work))
         schema = f"doc_id long, n_shared long, spans {SPANS}, text string"
-        found = map_chunks(texts.join(removals, "doc_id", "left"), self._byte_spans, schema)
+        found = map_chunks(with_findings(texts, removals, "left"), self._byte_spans, schema)
         return found.withColumn("text", cut_text(F.col("text"), F.col("spans")))
 
     def _units(self, texts: DataFrame, work: Workspace) -> DataFrame:
@@ -134,8 +134,7 @@ class ParagraphDedup:
         schema = (
             "doc_id long, start long, stop long, context binary, digest binary, bands array<long>"
         )
-        units = work.table(map_chunks(texts.join(passages, "doc_id", "left"), self._sign, schema))
-        return units
+        return work.table(map_chunks(with_findings(texts, passages, "left"), self._sign, schema))
 
     def _removals(self, texts: DataFrame, units: DataFrame, work: Workspace) -> DataFrame:
         """Per document with shared units: their number, and those of them that must go."""
@@ -155,7 +154,7 @@ class ParagraphDedup:
             .agg(F.collect_list(F.struct("start", "stop", "set_id")).alias("units"))
         )
         schema = "set_id long, size long, shingles array<long>"
-        members = map_chunks(texts.join(wanted, "doc_id"), self._sets, schema)
+        members = map_chunks(with_findings(texts, wanted, "inner"), self._sets, schema)
         members = work.table(members.join(colliding, "set_id").withColumn("copies", F.lit(1)))
         roots = cells.find_roots(members, self.threshold, cells.BLOCK_SETS, work)
 

@@ -12,26 +12,26 @@ the threshold is kept. Other columns are not read. Long texts are described whol
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import InputError
 from forecourt.llm.arrays import from_binary, from_lists, mix, to_binary
+from forecourt.llm.bounded import training_sample
 from forecourt.llm.documents import identified, text_or_empty
-from forecourt.llm.logistic import Logistic, sigmoid, training_sample
+from forecourt.llm.logistic import Logistic, sigmoid
 from forecourt.llm.quality_views import N_CATEGORY_BUCKETS, WIDTHS, content_view, metadata_view
 from forecourt.llm.workers import map_batches, map_chunks
 from forecourt.llm.workspace import Workspace
 
 _PUPIL_OF = {"content": "metadata", "metadata": "content"}
-_CALIBRATE_ONE_IN = 4
+_CALIBRATION_SHARE = 0.25
 _VIEW_RIDGE, _CALIBRATION_RIDGE = 0.05, 1.0
 _UNCHANGED = Logistic(np.array([1.0, 0.0]))
 _EVEN_BLEND = Logistic(np.array([0.5, 0.5, 0.0]))
@@ -41,7 +41,7 @@ _EVEN_BLEND = Logistic(np.array([0.5, 0.5, 0.0]))
 class CoTraining:
     """The classifiers are fitted on at most ``max_labelled`` rows, drawn by a hash of their ids.
 
-    Each gains up to ``lessons`` pseudo-labels in each of the ``rounds``, in the labels' class
+    Each gains about ``lessons`` pseudo-labels in each of the ``rounds``, in the labels' class
     proportions. A teacher needs a probability of ``confidence``, and the pupil must not be as sure
     of the opposite. ``categories`` names the metadata columns.
     """
@@ -71,14 +71,16 @@ class CoTraining:
         with Workspace(docs.sparkSession, "co-training") as work:
             described = work.table(described.join(F.broadcast(sample), "doc_id", "left"))
             labelled = described.where(F.isnotnull("label")).toArrow().sort_by("doc_id")
-            held_out = _draws(labelled["doc_id"].to_numpy()) % _CALIBRATE_ONE_IN == 0
+            held_out = _uniform(labelled["doc_id"].to_numpy(), 0) < _CALIBRATION_SHARE
             unlabelled = described.where(F.isnull("label")).drop("label")
             views, n_taught = self._co_train(labelled.filter(~held_out), unlabelled)
 
         unseen = labelled.filter(held_out)
         truth = unseen["label"].to_numpy()
         opinions = {v: views[v].log_odds(_features(unseen[v], v))[:, None] for v in views}
-        scales = {v: Logistic.fit(opinions[v], truth, _CALIBRATION_RIDGE, _UNCHANGED) for v in views}
+        scales = {
+            v: Logistic.fit(opinions[v], truth, _CALIBRATION_RIDGE, _UNCHANGED) for v in views
+        }
         calibrated = np.column_stack([scales[v].log_odds(opinions[v]) for v in views])
         blend = Logistic.fit(calibrated, truth, _CALIBRATION_RIDGE, _EVEN_BLEND)
         return QualityClassifier(self.categories, views, scales, blend, n_taught)
@@ -97,10 +99,10 @@ class CoTraining:
         features = {view: _features(labelled[view], view) for view in WIDTHS}
         labels = dict.fromkeys(WIDTHS, truth)
         views = {view: Logistic.fit(features[view], truth, _VIEW_RIDGE) for view in WIDTHS}
-        n_good = round(self.lessons * good_share)
+        quotas = (self.lessons * (1 - good_share), self.lessons * good_share)
         used = np.empty(0, np.int64)
-        for _ in range(self.rounds):
-            lessons = self._lessons(unlabelled, views, (self.lessons - n_good, n_good), used)
+        for round_no in range(1, self.rounds + 1):
+            lessons = self._lessons(unlabelled, views, quotas, used, round_no)
             if not len(lessons):
                 break
             used = np.append(used, lessons["doc_id"].to_numpy())
@@ -117,44 +119,42 @@ class CoTraining:
         views: Mapping[str, Logistic],
         quotas: Sequence[int],
         used: np.ndarray,
+        round_no: int,
     ) -> pa.Table:
-        """For each pupil and label, a reproducible draw from all confidently labelled documents."""
-        offers = map_batches(
-            unlabelled,
-            partial(self._offers, views=views, quotas=quotas, used=used),
-            "pupil string, label long, draw long, doc_id long, features binary",
-        )
-        place = F.row_number().over(Window.partitionBy("pupil", "label").orderBy("draw"))
-        chosen = offers.withColumn("place", place).where(F.col("place") <= max(quotas))
-        chosen = chosen.where(F.col("place") <= F.lit(list(quotas))[F.col("label")])
-        return chosen.toArrow().sort_by("doc_id")
+        """For each pupil and label, a reproducible draw from all confidently labelled documents.
 
-    def _offers(
-        self,
-        described: pa.RecordBatch,
-        views: Mapping[str, Logistic],
-        quotas: Sequence[int],
-        used: np.ndarray,
-    ) -> pa.RecordBatch:
-        ids = described["doc_id"].to_numpy()
-        draws, fresh = _draws(ids), ~np.isin(ids, used)
-        log_odds = {v: views[v].log_odds(_features(described[v], v)) for v in views}
+        One scan counts them, so that the next can draw at a rate that just fills the quota.
+        """
         sure = math.log(self.confidence / (1 - self.confidence))
-        offers = []
-        for teacher, pupil in _PUPIL_OF.items():
-            for label, sign in enumerate((-1, 1)):
-                fit = fresh & (sign * log_odds[teacher] >= sure) & (sign * log_odds[pupil] > -sure)
-                rows = np.flatnonzero(fit)[np.argsort(draws[fit])[: quotas[label]]]
-                offers.append(
-                    {
-                        "pupil": pa.repeat(pupil, len(rows)),
-                        "label": pa.repeat(label, len(rows)),
-                        "draw": draws[rows],
-                        "doc_id": ids[rows],
-                        "features": described[pupil].take(rows),
-                    }
-                )
-        return pa.concat_batches(map(pa.record_batch, offers))
+
+        def confident(described: pa.RecordBatch) -> Iterator[tuple[str, int, np.ndarray]]:
+            fresh = ~np.isin(described["doc_id"].to_numpy(), used)
+            odds = {v: views[v].log_odds(_features(described[v], v)) for v in views}
+            for teacher, pupil in _PUPIL_OF.items():
+                for label, sign in enumerate((-1, 1)):
+                    unopposed = (sign * odds[teacher] >= sure) & (sign * odds[pupil] > -sure)
+                    yield pupil, label, fresh & unopposed
+
+        def count(described: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist(
+                [{"pupil": p, "label": y, "n": rows.sum()} for p, y, rows in confident(described)]
+            )
+
+        counts = map_batches(unlabelled, count, "pupil string, label long, n long")
+        counts = counts.groupBy("pupil", "label").sum("n").collect()
+        rates = {(pupil, label): quotas[label] / max(n, 1) for pupil, label, n in counts}
+
+        def draw(described: pa.RecordBatch) -> pa.RecordBatch:
+            luck = _uniform(described["doc_id"].to_numpy(), round_no)
+            drawn = []
+            for pupil, label, rows in confident(described):
+                own = described.filter(rows & (luck < rates[pupil, label]))
+                lesson = {"pupil": pa.repeat(pupil, len(own)), "label": pa.repeat(label, len(own))}
+                drawn.append(lesson | {"doc_id": own["doc_id"], "features": own[pupil]})
+            return pa.concat_batches(map(pa.record_batch, drawn))
+
+        schema = "pupil string, label long, doc_id long, features binary"
+        return map_batches(unlabelled, draw, schema).toArrow().sort_by("doc_id")
 
 
 @dataclass(frozen=True)
@@ -217,5 +217,6 @@ def _features(packed: pa.Array | pa.ChunkedArray, view: str) -> np.ndarray:
     return from_binary(packed)[0].view(np.float16).reshape(-1, WIDTHS[view])
 
 
-def _draws(ids: np.ndarray) -> np.ndarray:
-    return mix(ids.view(np.uint64)).view(np.int64)
+def _uniform(ids: np.ndarray, draw_no: int) -> np.ndarray:
+    """A number from 0 to 1 for each id, independent of those of other draws."""
+    return mix(mix(ids.view(np.uint64)) + draw_no + 1) / 2.0**64

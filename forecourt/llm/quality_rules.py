@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import InputError
+from forecourt.llm.bounded import training_sample
 from forecourt.llm.documents import let, text_or_empty, texts_of, whole_row
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,14 +55,8 @@ class QualityRules:
 
     def fit(self, docs: DataFrame, trusted: DataFrame) -> "QualityFilter":
         """Count both multinomials in one scan. ``trusted`` lists the ``doc_id`` of good rows."""
-        target = (
-            trusted.select("doc_id")
-            .dropna()
-            .distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(self.max_trusted)
-            .withColumn("trusted", F.lit(True))
-        )
+        ids = trusted.select("doc_id").dropna().distinct()
+        target = training_sample(ids, "doc_id", self.max_trusted).withColumn("trusted", F.lit(True))
         counts = (
             texts_of(docs)
             .join(F.broadcast(target), "doc_id", "left")

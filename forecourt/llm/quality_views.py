@@ -27,7 +27,10 @@ _BYTE_KINDS = np.column_stack(
 ).astype(np.float64)
 
 # The number of features in each view.
-WIDTHS = {"content": 2**_TRIGRAM_BITS + 2, "metadata": _BYTE_KINDS.shape[1] + 3 + N_CATEGORY_BUCKETS}
+WIDTHS = {
+    "content": 2**_TRIGRAM_BITS + 2,
+    "metadata": _BYTE_KINDS.shape[1] + 3 + N_CATEGORY_BUCKETS,
+}
 
 
 def content_view(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Half-open spans of a text: merging them, and cutting them out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def cut_text(text: Column, spans: Column) -> Column:
     return _between(text, spans, piece)
 
 
-def _between(text: Column, spans: Column, piece) -> Column:
+def _between(text: Column, spans: Column, piece: Callable[..., Column]) -> Column:
     def joined(data: Column) -> Column:
         starts = F.array_prepend(spans["stop"].cast("array<int>"), 0)
         stops = F.array_append(spans["start"].cast("array<int>"), F.length(data))

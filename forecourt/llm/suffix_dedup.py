@@ -24,13 +24,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import InputError
 from forecourt.llm import bwt
 from forecourt.llm.arrays import from_binary, offsets_of, ranges, run_offsets, to_lists
-from forecourt.llm.documents import identified, identified_texts, texts_of, whole_row
+from forecourt.llm.documents import identified, identified_texts, texts_of, whole_row, with_findings
 from forecourt.llm.minimizers import anchor_runs
 from forecourt.llm.spans import (
     SPANS,
@@ -68,10 +68,10 @@ class SuffixDedup:
             raise InputError("window, bucket_bytes and n_shards must be positive")
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Per document: its ``text``, the maximal repeated byte ``spans`` and the ``kept`` bytes."""
+        """Per document: its ``text``, maximal repeated byte ``spans`` and ``kept`` bytes."""
         texts = identified_texts(docs)
         return (
-            texts.join(self._spans(texts), "doc_id", "left")
+            with_findings(texts, self._spans(texts), "left")
             .withColumn("spans", or_no_spans("spans"))
             .withColumn("kept", cut_bytes(F.col("text"), F.col("spans")))
         )
@@ -83,7 +83,7 @@ class SuffixDedup:
         untouched, text = F.isnull("spans"), F.col("row.text")
         rest = F.when(untouched, text).otherwise(cut_text(text, F.col("spans")))
         return (
-            rows.join(self._spans(texts_of(docs)), "doc_id", "left")
+            with_findings(rows, self._spans(texts_of(docs)), "left")
             .withColumn("row", F.col("row").withField("text", rest))
             .where(untouched | text.rlike(r"\S"))
             .select("row.*")
@@ -169,14 +169,14 @@ class SuffixDedup:
             .agg(F.collect_list(F.struct("bucket", "start", "stop")).alias("cuts"))
         )
 
-        def stretch(cut):
-            length = cut.stop - cut.start + self.window - 1
-            data = F.substring("data", (cut.start + 1).cast("int"), length.cast("int"))
-            return F.struct(cut.bucket.alias("bucket"), cut.start.alias("start"), data.alias("data"))
+        def stretch(cut: Column) -> Column:
+            length = (cut.stop - cut.start + self.window - 1).cast("int")
+            data = F.substring("data", (cut.start + 1).cast("int"), length).alias("data")
+            return F.struct(cut.bucket.alias("bucket"), cut.start.alias("start"), data)
 
         digest = F.substring(F.unhex(F.sha2("data", 256)), 1, _DIGEST_BYTES)
         placed = work.table(
-            pieces.join(cuts, "piece")
+            with_findings(pieces, cuts, "inner", key="piece")
             .select("piece", "copies", F.inline(F.transform("cuts", stretch)))
             .withColumn("digest", digest)
         )

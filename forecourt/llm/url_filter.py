@@ -143,9 +143,9 @@ def _entries(table: DataFrame, kind: Column) -> DataFrame:
 
 def _candidates(n_labels: int, path_lengths: list[int]) -> Column:
     """The strings that would fit a URL and have the shape of some entry, by rising host length."""
-    host, path = F.col("host"), F.col("path")
+    host, path, dot = F.col("host"), F.col("path"), F.lit(".")
     counts = F.sequence(F.lit(1), F.lit(n_labels))
-    domains = F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    domains = F.transform(counts, lambda n: F.call_function("substring_index", host, dot, -n))
     lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda n: n <= F.length(path))
 
     def combined(starts: Column) -> Column:

@@ -53,7 +53,8 @@ def test_passages_of_fifty_words_are_cut_out_of_other_paragraphs(spark, no_broad
     texts = [f"{a} {passage} {z}" for passage, (a, z) in zip(passages, flanks)]
     found = by_id(ParagraphDedup().find(documents(spark, texts)))
     for no, passage in enumerate(passages):
-        assert found[no].text == (texts[no] if passages.index(passage) == no else " ".join(flanks[no]))
+        is_first = passages.index(passage) == no
+        assert found[no].text == (texts[no] if is_first else " ".join(flanks[no]))
 
 
 def test_odd_rows(spark):

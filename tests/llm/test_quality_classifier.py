@@ -14,7 +14,7 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, medium_d
     docs = queries.read_table(spark, medium_dir, "documents")
     labels = queries.read_table(spark, medium_dir, "labels")
     model = CoTraining(lessons=100).fit(docs, labels.where("doc_id % 2 = 0"))
-    assert all(100 < n <= 300 for n in model.n_pseudo_labels.values())
+    assert all(200 < n < 400 for n in model.n_pseudo_labels.values())
     rows = model.score(docs).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     assert sum(row.kept == row.quality for row in rows) >= 0.97 * len(rows)
     assert sum((row.score - row.quality) ** 2 for row in rows) <= 0.02 * len(rows)
