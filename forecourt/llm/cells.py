@@ -127,7 +127,7 @@ def _placed(members: DataFrame) -> DataFrame:
 
 def _n_blocks(block_sets: int, among: Column | None = None) -> Column:
     """The aggregate that counts a cell's blocks. A long set takes the room of several."""
-    room = F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_SET)
+    room = F.least(F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_SET), F.lit(block_sets))
     return F.ceil(F.sum(room if among is None else room * among.cast("int")) / block_sets)
 
 

@@ -30,7 +30,14 @@ from pyspark.sql import functions as F
 from forecourt.errors import InputError
 from forecourt.llm import bwt
 from forecourt.llm.arrays import from_binary, offsets_of, ranges, run_offsets, to_lists
-from forecourt.llm.documents import identified, identified_texts, texts_of, whole_row, with_findings
+from forecourt.llm.documents import (
+    identified,
+    identified_texts,
+    let,
+    texts_of,
+    whole_row,
+    with_findings,
+)
 from forecourt.llm.minimizers import anchor_runs
 from forecourt.llm.spans import (
     SPANS,
@@ -169,18 +176,18 @@ class SuffixDedup:
             .agg(F.collect_list(F.struct("bucket", "start", "stop")).alias("cuts"))
         )
 
-        def stretch(cut: Column) -> Column:
+        def stretch(whole: Column, cut: Column) -> Column:
             length = (cut.stop - cut.start + self.window - 1).cast("int")
-            data = F.substring("data", (cut.start + 1).cast("int"), length).alias("data")
+            data = F.substring(whole, (cut.start + 1).cast("int"), length).alias("data")
             return F.struct(cut.bucket.alias("bucket"), cut.start.alias("start"), data)
 
+        stretches = let(F.col("data"), lambda whole: F.transform("cuts", partial(stretch, whole)))
         digest = F.substring(F.unhex(F.sha2("data", 256)), 1, _DIGEST_BYTES)
-        placed = work.table(
+        return work.table(
             with_findings(pieces, cuts, "inner", key="piece")
-            .select("piece", "copies", F.inline(F.transform("cuts", stretch)))
+            .select("piece", "copies", F.inline(stretches))
             .withColumn("digest", digest)
         )
-        return placed
 
     def _merge_buckets(self, stretches: DataFrame) -> DataFrame:
         stretches = stretches.select("bucket", "digest", "data", "copies")
