@@ -156,8 +156,25 @@ def test_payments_are_read_from_a_database_in_several_ranges(spark, database):
     assert_same_table(loaded, payments)
 
 
-def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
-    for table in (ParquetTable(spark, str(tmp_path / "kept")), CatalogTable(spark, "kept")):
+@pytest.mark.parametrize("kind", ["bigint", "double"])
+def test_ranges_stay_even_when_the_split_column_is_skewed(spark, database, kind):
+    amounts = [None, -(10**9), *range(-100, 200), 10**6, 10**12, 10**15]
+    rows = small_frame(spark, zip(amounts), f"AMOUNT {kind}")
+    loaded = database.table("amounts", split_by="AMOUNT").replace(rows)
+    assert_same_table(loaded, rows)
+    sizes = [n for _, n in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) < len(amounts) / 2
+
+
+@pytest.mark.parametrize("amounts", [[], [None], [7, 7, None]])
+def test_a_split_column_without_a_spread_is_read_whole(spark, database, amounts):
+    rows = small_frame(spark, zip(amounts), "AMOUNT bigint")
+    assert database.table("amounts", split_by="AMOUNT").replace(rows).count() == len(amounts)
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path, database):
+    folder = ParquetTable(spark, str(tmp_path / "kept"))
+    for table in (folder, CatalogTable(spark, "kept"), database.table("kept")):
         old = table.replace(spark.range(2))
         with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
             table.replace(spark.range(3).selectExpr("bigint(raise_error(string(id))) AS id"))
