@@ -2,15 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
 # Applied unless the cluster or the command line has chosen otherwise.
 PREFERRED_SETTINGS = {
-    # Payment ids are remembered for ever, which is more state than the heap should hold.
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
