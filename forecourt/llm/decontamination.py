@@ -6,6 +6,10 @@ ignores the others. The masks are chosen so that, wherever the substitutions fal
 fits into the window between them. So joining the hashes of both sides misses no overlap, and
 comparing the words around each hit admits no false one.
 
+Many items may share a seed, as in a common question stem. Its hits are not compared with each of
+them. Instead the windows around it are hashed under every mask that ignores just the allowed
+number of words, and joined again: only windows that do overlap ever meet.
+
 Words are runs of letters and digits in lower case, compared by their 64-bit hashes. A Bloom
 filter of fixed size spares the shuffle almost all of the documents' seeds; nothing else is
 broadcast, so the benchmark may be of any size.
@@ -17,6 +21,7 @@ out, and rows with the same one count once (see ``identified``). Other columns a
 texts are searched whole.
 """
 
+import json
 import re
 from dataclasses import dataclass
 from itertools import combinations
@@ -43,11 +48,16 @@ WORD = r"[\p{L}\p{N}]+"
 
 @dataclass(frozen=True)
 class Decontamination:
-    """The overlap that counts as contamination, and masks that are proven to find it."""
+    """The overlap that counts as contamination, and masks that are proven to find it.
+
+    A hit is compared with at most ``max_comparisons`` places in the benchmark; a seed that has
+    more is verified by hashing. That changes only the cost.
+    """
 
     window: int = 13
     max_substitutions: int = 2
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
+    max_comparisons: int = 32
 
     def __post_init__(self) -> None:
         if not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
@@ -81,7 +91,9 @@ class Decontamination:
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that overlap no item."""
         docs = identified(docs)
-        return without(docs, self._overlaps(texts_of(docs), benchmark))
+        # Without their ids, what many items have in common is sought once.
+        nameless = benchmark.select(F.lit(0).alias("item_id"), "text")
+        return without(docs, self._overlaps(texts_of(docs), nameless))
 
     def _overlaps(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
@@ -94,15 +106,55 @@ class Decontamination:
                     F.least(F.size("words"), F.lit(self.window)).alias("length"),
                 )
             )
+            crowded = work.table(
+                sought.groupBy("seed").count().where(F.col("count") > self.max_comparisons)
+            )
             probes = work.table(
                 possibly_among(self._seeds(texts, "doc_id"), sought, F.col("seed")).select(
                     "doc_id", "seed", "at", self._surroundings().alias("doc_words")
                 )
             )
-            hits = lookup(probes, sought, ["seed"], spread_by="doc_id", how="inner")
-            windows = hits.select("doc_id", "item_id", F.inline(self._verified_windows()))
+            if crowded.isEmpty():
+                windows = self._compared(probes, sought)
+            else:
+                counted = work.table(lookup(sought, crowded, ["seed"], spread_by="item_words"))
+                common = lookup(probes, crowded, ["seed"], spread_by="doc_id", how="inner")
+                windows = self._compared(probes, counted.where(F.isnull("count"))).union(
+                    self._hashed(common, counted.where(F.isnotnull("count")), work)
+                )
             return snapshot(merge_spans(windows.distinct(), ["doc_id", "item_id"]))
 
+    def _compared(self, probes: DataFrame, sought: DataFrame) -> DataFrame:
+        """The overlapping windows, from comparing each hit with every place that has its seed."""
+        hits = lookup(probes, sought, ["seed"], spread_by="doc_id", how="inner")
+        return hits.select("doc_id", "item_id", F.inline(self._verified_windows()))
+
+    def _hashed(self, probes: DataFrame, sought: DataFrame, work: Workspace) -> DataFrame:
+        """The same windows, for a cost per hit that does not grow with the number of places."""
+        theirs = self._masked_windows(sought, "item_words", "item_id", "length")
+        theirs = work.table(theirs.where("n_words = length").select("item_id", "key").distinct())
+        start = (F.col("at") + F.col("shift") - self._lead).alias("start")
+        ours = self._masked_windows(probes, "doc_words", "doc_id", start)
+        ours = work.table(possibly_among(ours, theirs, F.col("key")))
+        met = lookup(ours, theirs, ["key"], spread_by="doc_id", how="inner")
+        return met.selectExpr("doc_id", "item_id", "start", "start + n_words AS stop")
+
+    def _masked_windows(self, seeds: DataFrame, words: str, *keep: Column | str) -> DataFrame:
+        """A ``key`` for each way in which ``n_words`` around a seed can agree with others."""
+        agreeing = combinations(range(self.window), self.window - self.max_substitutions)
+        masks = [{"n_words": self.window, "ones": ones} for ones in agreeing]
+        masks += [{"n_words": n, "ones": [*range(n)]} for n in range(self._shortest, self.window)]
+        table = F.from_json(F.lit(json.dumps(masks)), "array<struct<n_words int, ones array<int>>>")
+        key = F.xxhash64("n_words", "ones", F.transform("ones", lambda at: F.get("words", at)))
+        windows = (
+            seeds.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(self._lead))))
+            .select(*keep, F.slice(words, F.col("shift") + 1, self.window).alias("words"))
+            .where(F.isnotnull(F.get("words", 0)))
+            .distinct()
+        )
+        masked = windows.select("*", F.inline(table)).where(F.size("words") >= F.col("n_words"))
+        return masked.withColumn("key", key).drop("words", "ones")
+
     def _seeds(self, texts: DataFrame, key: str) -> DataFrame:
         """One row per word position ``at`` and mask, with the text's hashed ``words``."""
         words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)

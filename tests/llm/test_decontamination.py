@@ -38,15 +38,22 @@ def brute_force(texts, items):
     return expected
 
 
-def test_every_placement_of_two_substitutions_is_found_and_none_of_three(spark):
+BOTH_VERIFICATIONS = pytest.mark.parametrize(
+    "search", [Decontamination(), Decontamination(max_comparisons=0)], ids=["compared", "hashed"]
+)
+
+
+@BOTH_VERIFICATIONS
+def test_every_placement_of_two_substitutions_is_found_and_none_of_three(spark, search):
     item = prose("item", 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [f"{prose(no, no % 9)} {edited(item, places)}" for no, places in enumerate(changes)]
-    found = by_id(Decontamination().find(documents(spark, texts), benchmark(spark, [(1, item)])))
+    found = by_id(search.find(documents(spark, texts), benchmark(spark, [(1, item)])))
     assert [found[no].contaminated for no in range(len(texts))] == [len(c) == 2 for c in changes]
 
 
-def test_spans_match_brute_force(spark, no_broadcast):
+@BOTH_VERIFICATIONS
+def test_spans_match_brute_force(spark, no_broadcast, search):
     long_item, short_item = prose("long", 60), prose("short", 9)
     items = [(1, long_item), (1, long_item), (2, short_item), (3, "too short to count"), (4, None)]
     items += [(5, " ".join(long_item.split()[20:40])), (6, "la " * 30)]
@@ -61,7 +68,7 @@ def test_spans_match_brute_force(spark, no_broadcast):
         "la " * 200,
         *[f"{prose(no, 5)} {long_item}" for no in range(150)],
     ]
-    found = by_id(Decontamination().find(documents(spark, texts), benchmark(spark, items)))
+    found = by_id(search.find(documents(spark, texts), benchmark(spark, items)))
     results = {
         no: (row.item_ids, {at for span in row.spans for at in range(*span)})
         for no, row in found.items()
@@ -69,6 +76,24 @@ def test_spans_match_brute_force(spark, no_broadcast):
     assert results == brute_force(dict(enumerate(texts)), items)
 
 
+def test_a_stem_common_to_both_sides_is_not_compared_pair_by_pair(spark, monkeypatch):
+    stem = prose("stem", 9)
+    items = [(no, f"{stem} {prose(('question', no), 8)}") for no in range(100)]
+    clean = [f"{prose(no, 6)} {stem} {prose(('other', no), 8)}" for no in range(100)]
+    leaks = [edited(text, [9, 10]) for _, text in items[:5]]
+    n_pairs = []
+    compared = Decontamination._compared
+
+    def counting(search, probes, sought):
+        n_pairs.append(probes.join(sought, "seed").count())
+        return compared(search, probes, sought)
+
+    monkeypatch.setattr(Decontamination, "_compared", counting)
+    left = Decontamination().remove(documents(spark, clean + leaks), benchmark(spark, items))
+    assert sorted(by_id(left)) == list(range(100))
+    assert sum(n_pairs) < 100
+
+
 def test_removal_keeps_clean_rows_whole(spark):
     item = prose("item", 20)
     docs = odd_documents(spark, [(1, item), (2, None), (3, "fine"), (3, "fine"), (None, "no id")])
