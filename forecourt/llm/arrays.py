@@ -6,9 +6,12 @@ import pyarrow as pa
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

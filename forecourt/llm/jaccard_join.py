@@ -213,9 +213,14 @@ class JaccardJoin:
         self, texts: pa.RecordBatch, hot: "_HotShingles", n_buckets: int, turn: int
     ) -> pa.RecordBatch:
         """The postings of one pass. They go by shingle, those of hot shingles by document."""
-        postings = np.hstack([self._sets(chunk)[:2] for chunk in chunks(texts)])
-        ids, values = postings.compress(postings[1] % self.passes == turn, axis=1)
-        route = np.where(hot.frequencies(values) > 0, ids, values)
+
+        def routed(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids, values, _ = self._sets(chunk)
+            due = np.flatnonzero(values % self.passes == turn)
+            ids, values = ids[due], values[due]
+            return np.where(hot.frequencies(values) > 0, ids, values), ids, values
+
+        route, ids, values = map(np.concatenate, zip(*map(routed, chunks(texts)), strict=True))
         return _pack(route, n_buckets, doc_ids=ids, shingles=values)
 
 

@@ -8,7 +8,8 @@ import numpy as np
 
 from forecourt.llm.arrays import mix, offsets_of, ranges, row_numbers, row_sums, run_offsets
 
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# Word hashes are already scrambled, so a polynomial in any large odd number combines them well.
+_SHINGLE_BASE = 0x9E3779B97F4A7C15
 
 
 def byte_class(pattern: bytes) -> np.ndarray:
@@ -31,15 +32,32 @@ class Words:
 
 def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT_BLANK) -> Words:
     """The maximal runs of ``in_word`` bytes, hashed to 64 bits with A to Z in lower case."""
-    inside = in_word[data]
+    text = data.tobytes()
+    inside = np.frombuffer(text.translate(in_word.tobytes()), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     stops = np.flatnonzero(inside & ~joined[1:]) + 1
-    placed_bytes = ranges(np.ones_like(starts), stops - starts) << 8 | _LOWER_CASE[data[inside]]
-    hashes = row_sums(mix(placed_bytes.view(np.uint64)), offsets_of(stops - starts))
-    return Words(starts, stops, mix(hashes), np.searchsorted(starts, offsets))
+    hashes = _hash_ranges(text.lower(), starts, stops)
+    return Words(starts, stops, hashes, np.searchsorted(starts, offsets))
+
+
+def _hash_ranges(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash non-empty ranges eight bytes at a time, each part with its distance from the end."""
+    eight_from = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+
+    def parts(at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - at).view(np.uint64)
+        return mix((eight_from[at] << 8 * (8 - np.minimum(left, 8))) + mix(left))
+
+    hashes = parts(starts, stops)
+    long = np.flatnonzero(stops - starts > 8)
+    n_further = (stops[long] - starts[long] - 1) // 8
+    owners = np.repeat(long, n_further)
+    further = parts(starts[owners] + 8 * ranges(np.ones_like(long), n_further), stops[owners])
+    hashes[long] = mix(hashes[long] + row_sums(further, offsets_of(n_further)))
+    return hashes
 
 
 def shingles(
@@ -55,8 +73,9 @@ def shingles(
     padded = np.pad(words.hashes, (0, width))
     values = np.zeros(len(firsts), np.uint64)
     for ahead in range(width):
-        values = mix(values + padded[firsts + ahead] * (ahead < available))
-    return values, offsets_of(counts)
+        values *= _SHINGLE_BASE
+        values += padded[ahead:][firsts] * (ahead < available)
+    return mix(values), offsets_of(counts)
 
 
 def shingle_sets(
