@@ -63,7 +63,13 @@ def build_parser() -> ArgumentParser:
     payments.add_argument("--approvals", metavar="LOCATION")
     payments.add_argument("--archive", metavar="FOLDER", help="read just six of its folders")
 
-    command(commands.roll, "approvals", "output", month="the new last month", folder="its state")
+    roll = command(
+        commands.roll, "approvals", "output", month="the new last month", folder="its state"
+    )
+    roll.add_argument(
+        "--any-order", action="store_true", help="seek late payments in all six months"
+    )
+
     master = command(commands.master, "changes", "output", folder="the stored master and its log")
     master.add_argument("--stations", metavar="LOCATION")
 

@@ -16,7 +16,7 @@ from forecourt.plans.archive import ApprovalArchive
 from forecourt.plans.share_history import ShareHistory
 from forecourt.plans.station_master import StationMaster
 from forecourt.plans.training import ensure_models, train_models, training_summary
-from forecourt.plans.usage_window import UsageWindow
+from forecourt.plans.usage_window import OVERLAP, UsageWindow
 from forecourt.plans.validation import log_shape, validate_usage
 from forecourt.queries.catalog import ready_made_queries
 from forecourt.sources.csv_export import TRAINING_LAYOUT
@@ -99,7 +99,7 @@ def usage(args: Namespace, at: Locations) -> None:
 
 def roll(args: Namespace, at: Locations) -> None:
     """Move the stored six-month totals on to the next month, or store the first ones."""
-    window = UsageWindow(at.spark, args.folder)
+    window = UsageWindow(at.spark, args.folder, None if args.any_order else OVERLAP)
     update = window.roll if window.exists() else window.start
     update(at.read(args.approvals, schemas.APPROVALS), args.month)
     at.target(args.output).replace(window.read(args.month))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
@@ -14,6 +14,8 @@ from forecourt.schemas import PAIR
 from forecourt.sources.keyed_table import KeyedTable
 from forecourt.sources.tables import PartitionedTable
 
+OVERLAP = timedelta(days=31)
+
 _FIGURES = ("app_cnt", "app_amt", "oil_ml")
 _TOTALS = dict.fromkeys(PAIR, "string") | dict.fromkeys(_FIGURES, "bigint")
 
@@ -24,9 +26,11 @@ class UsageWindow:
     Every counted visit is logged. Only logged visits leave the totals and only others enter, so
     none counts twice and no total turns negative. Late visits are sought among those received
     since ``overlap`` before the latest counted one: deliveries may be out of order by that much.
+    With an ``overlap`` of None a roll compares all six months with the log. That is exact for any
+    order of delivery, and takes in what earlier rolls missed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, overlap: timedelta = timedelta(days=31)):
+    def __init__(self, spark: SparkSession, path: str, overlap: timedelta | None = OVERLAP):
         self._totals = KeyedTable(spark, f"{path}/totals", _TOTALS, PAIR)
         logged = {**schemas.VISITS, "counted_in": "string"}
         self._counted = PartitionedTable(spark, f"{path}/counted", logged, "counted_in")
@@ -63,11 +67,7 @@ class UsageWindow:
         new = Month.parse(month)
         self._require(new - 1)
         counted = self._counted_in(new - 1)
-        (since,) = counted.agg(
-            (F.least(F.max("received_at"), month_start(new)) - self._overlap).cast("string")
-        ).first()
-        received = F.col("received_at")
-        recent = received.isNull() | (received >= F.lit(since).cast("timestamp_ntz"))
+        recent = self._may_be_late(counted, new)
         possible = approvals.where(in_window(new) & (recent | in_months("approved_at", new, new)))
         known = counted.where(recent).select("approval_id")
         return visits(possible, keep=["received_at"]).join(known, "approval_id", "left_anti")
@@ -92,6 +92,16 @@ class UsageWindow:
         figures = [F.zeroifnull(F.col("new")[name]).alias(name) for name in _FIGURES]
         return old.join(new, list(PAIR), "full").select(*PAIR, *figures, kind.alias("change_kind"))
 
+    def _may_be_late(self, counted: DataFrame, new: Month) -> Column:
+        """Whether a payment was received so recently that the last run may not have had it."""
+        if self._overlap is None:
+            return F.lit(True)
+        (since,) = counted.agg(
+            (F.least(F.max("received_at"), month_start(new)) - self._overlap).cast("string")
+        ).first()
+        received = F.col("received_at")
+        return received.isNull() | (received >= F.lit(since).cast("timestamp_ntz"))
+
     def _require(self, month: Month) -> None:
         if month.number not in self._totals.versions():
             raise InputError(f"the usage window of {month} has not been stored")

@@ -88,6 +88,15 @@ def test_payments_of_the_last_seen_moment_count_once_if_delivered_later(spark, t
     assert_rows(window.read("202107").select("member_no", "app_cnt"), [("m1", 2)])
 
 
+def test_a_roll_without_an_overlap_takes_in_payments_delivered_in_any_order(spark, tmp_path):
+    first = [payment(1, "2021-06-29", "2021-06-30"), payment(2, "2021-03-01", "2021-03-01")]
+    mislaid = payment(3, "2021-03-02", "2021-03-02", member_no="m2")
+    UsageWindow(spark, str(tmp_path)).start(approvals(spark, *first), "202106")
+    window = UsageWindow(spark, str(tmp_path), overlap=None)
+    window.roll(approvals(spark, *first, mislaid, mislaid), "202107")
+    assert_rows(window.read("202107").select("member_no", "app_cnt"), [("m1", 2), ("m2", 1)])
+
+
 def test_archiving_in_two_deliveries_equals_archiving_at_once(spark, small, tmp_path):
     archive = ApprovalArchive(spark, str(tmp_path))
     archive.write(small.approvals.where("received_at < '2021-07-01'"))
