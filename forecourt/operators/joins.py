@@ -47,6 +47,15 @@ def possibly_among(rows: DataFrame, others: DataFrame, digest: Column) -> DataFr
     This spares a later shuffle most rows and needs none itself: the digests are broadcast as a
     Bloom filter, whose size is bounded however many they are.
     """
+    return _bloom_join(rows, others, digest, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, others: DataFrame, digest: Column) -> DataFrame:
+    """Exactly the rows that ``possibly_among`` leaves out."""
+    return _bloom_join(rows, others, digest, "left_anti")
+
+
+def _bloom_join(rows: DataFrame, others: DataFrame, digest: Column, how: str) -> DataFrame:
     place = F.shiftrightunsigned(digest, 64 - _FILTER_ROW_BITS)
     a, b, c = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(digest, n), 64))
@@ -55,7 +64,7 @@ def possibly_among(rows: DataFrame, others: DataFrame, digest: Column) -> DataFr
     bits = a.bitwiseOR(b).bitwiseOR(c)
     bloom = others.groupBy(place.alias("_place")).agg(F.bit_or(bits).alias("_bits"))
     present = (place == F.col("_place")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), present, "left_semi")
+    return rows.join(F.broadcast(bloom), present, how)
 
 
 def narrow_to(

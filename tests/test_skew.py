@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import as_of, lookup
+from forecourt.operators.joins import as_of, lookup, possibly_among, surely_not_among
 from forecourt.operators.medians import share_median
 from forecourt.operators.rivals import strongest_rivals
 from forecourt.operators.shares import district_leaders
@@ -101,3 +101,11 @@ def test_a_member_of_fifty_thousand_stations_is_not_paired_up(spark):
 def test_leaders_are_cut_down_before_the_shuffle(small):
     plan = plan_of(district_leaders(small.labels, small.stations))
     assert "row_number(), 3, Partial" in plan
+
+
+def test_a_bloom_filter_parts_the_rows_without_loss(spark):
+    rows, others, digest = spark.range(1000), spark.range(0, 2000, 100), F.xxhash64("id")
+    possible = [row.id for row in possibly_among(rows, others, digest).collect()]
+    absent = [row.id for row in surely_not_among(rows, others, digest).collect()]
+    assert sorted(possible + absent) == list(range(1000))
+    assert set(range(0, 1000, 100)) <= set(possible) and len(possible) < 20
