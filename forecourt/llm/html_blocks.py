@@ -17,6 +17,8 @@ def _names(text: str) -> frozenset[str]:
 _BLOCKS = _names("""address article aside blockquote body caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main
     menu nav ol p pre section summary table tbody td tfoot th thead tr ul""")
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_CODE = _names("code pre samp")
 _EMPTY = _names("area base br col embed hr img input link meta param source track wbr")
 _UNREAD = _names("""audio button canvas datalist iframe noframes noscript object script select style
     svg template textarea title video""")
@@ -38,7 +40,9 @@ _RARELY_CONTENT = _names("""ad ads adsbygoogle advert advertisement advertising
     modal navbar newsletter notice pager pagination popup promo search share sharing side sidebar
     signup social sponsor sponsored subscribe tags toolbar widget""")
 _CONTENT = _names("article content entry main post story")
-_MODIFIER = re.compile(r"(?<!\S)(?:tag|category|has|is|no|with)[-_]\S*")
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:tag|category|has|is|no|with)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))"
+)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
@@ -152,7 +156,7 @@ class _BlockReader(HTMLParser):
         self._n_linked = 0
 
     def _child(self, parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
-        standing, doubt = _cues(tag, attrs.get("role"), attrs.get("class"), attrs.get("id"))
+        standing, doubt = _cues(tag, *map(attrs.get, self._telling_attributes(parent, tag)))
         if "hidden" in attrs or _INVISIBLE.search(attrs.get("style") or ""):
             doubt = Doubt.INVISIBLE
         if tag not in _BLOCKS:
@@ -176,6 +180,20 @@ class _BlockReader(HTMLParser):
             parent.linked,
         )
 
+    def _telling_attributes(self, parent: _Element, tag: str) -> tuple[str, ...]:
+        """The attributes that name an element's part in the page.
+
+        Within the content, classes in code name its syntax, such as a comment, and the id of a
+        heading repeats its words, as in "related-work".
+        """
+        if parent.standing != Standing.UNMARKED:
+            inline = tag not in _BLOCKS
+            if inline and any(map(self._n_open.get, _CODE)):
+                return ("role",)
+            if (parent.block_tag if inline else tag) in HEADINGS:
+                return ("role", "class")
+        return ("role", "class", "id")
+
     def _close(self, tag: str) -> None:
         """Close the innermost such element, and all that were left open within it."""
         while True:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from forecourt.llm.arrays import from_lists
 from forecourt.llm.bounded import training_sample
 from forecourt.llm.documents import text_or_empty
-from forecourt.llm.html_blocks import Block, Standing, text_blocks
+from forecourt.llm.html_blocks import HEADINGS, Block, Standing, text_blocks
 from forecourt.llm.logistic import Logistic
 from forecourt.llm.min_cut import source_side
 from forecourt.llm.workers import map_chunks
@@ -53,7 +53,6 @@ _SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
 _LEGAL_NOTICE = re.compile(
     r"©|all rights reserved|privacy policy|uses? cookies|terms of (use|service)"
 )
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 
 @dataclass(frozen=True)
@@ -125,7 +124,7 @@ def _shapes(blocks: Sequence[Block]) -> list[list[float]]:
             float(block.linked_share),
             float(bool(_SENTENCE_END.search(block.text[-8:]))),
             float(block.tag == "p"),
-            float(block.tag in _HEADINGS),
+            float(block.tag in HEADINGS),
             plain_text[block.container] / most,
             float(bool(_LEGAL_NOTICE.search(block.text.lower()))),
         ]
@@ -144,7 +143,7 @@ def _markup(blocks: Sequence[Block]) -> list[float]:
             return 0.0
         if block.standing < best:
             return _OUTSIDE
-        return _INSIDE + _LINK_LIST * block.linked_share * (block.tag not in _HEADINGS)
+        return _INSIDE + _LINK_LIST * block.linked_share * (block.tag not in HEADINGS)
 
     return list(map(evidence, blocks))
 

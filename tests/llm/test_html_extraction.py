@@ -75,6 +75,26 @@ def test_neighbours_decide_a_doubtful_block(fitted):
     assert main_text(fitted, f"<article><p>{FIRST}</p><ul>{link}</ul></article>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<h2 id=related-work>Related work</h2>", "Related work"),
+        ("<h2><span id=Side_effects>Side effects</span><a class=share>x</a></h2>", "Side effects"),
+        ('<pre><code>n = 1 <span class="token comment"># one</span></code></pre>', "n = 1 # one"),
+        (f"<pre>n = 1</pre><p>Done<span class=comment>{NOISE}</span>", "n = 1 Done"),
+    ],
+)
+def test_heading_anchors_and_highlighted_code_stay_in_the_article(fitted, markup, text):
+    page = f"<article><p>{FIRST}</p>{markup}<p>{SECOND}</p></article>"
+    assert main_text(fitted, page) == f"{FIRST} {text} {SECOND}"
+
+
+def test_a_class_that_names_a_state_does_not_hide_the_article(fitted):
+    page = f"""<div class=nav-closed><div class="menu menu-open">{NOISE}</div>
+        <article class="post comments-open">{STORY}</article><div class=comments>{NOISE}</div>"""
+    assert main_text(fitted, page) == STORY_TEXT
+
+
 def test_odd_rows(spark, fitted):
     pages = {
         None: "",
