@@ -5,6 +5,9 @@ hashed into buckets, and two multinomials are counted: one of trusted documents
 whole raw corpus. A document's score is the mean, over its n-grams, of the log of their ratio.
 Nothing is resampled: a document is kept if it passes the counts and its score reaches a threshold.
 
+The copies of a text share a limited weight in both multinomials. Otherwise a clean text that was
+crawled very often would fill the raw counts with its own n-grams, and all its copies would go.
+
 Odd input: every row gets one verdict, whatever its id, and equal texts get equal ones. A null
 text has no words and fails. A score of exactly the threshold is kept. Without trusted documents
 all scores are 0. Other columns are not read. Long texts are counted and scored whole.
@@ -40,7 +43,8 @@ class QualityRules:
 
     Text like the trusted scores about 0 in a clean corpus and more in a dirty one, so
     ``min_score``, in nats per n-gram, lies a margin below 0. The target is counted on at most
-    ``max_trusted`` documents, drawn by a hash of their ids; the raw corpus is counted whole.
+    ``max_trusted`` documents, drawn by a hash of their ids; the raw corpus is counted whole. The
+    copies of a text together weigh at most one row in ``copies_one_in``, and at least one row.
     """
 
     min_words: int = 10
@@ -48,21 +52,24 @@ class QualityRules:
     min_score: float = -0.3
     n_buckets: int = 2**14
     max_trusted: int = 100_000
+    copies_one_in: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.n_buckets, self.max_trusted) < 1:
-            raise InputError("n_buckets and max_trusted must be positive")
+        if min(self.n_buckets, self.max_trusted, self.copies_one_in) < 1:
+            raise InputError("n_buckets, max_trusted and copies_one_in must be positive")
 
     def fit(self, docs: DataFrame, trusted: DataFrame) -> "QualityFilter":
-        """Count both multinomials in one scan. ``trusted`` lists the ``doc_id`` of good rows."""
+        """Count both multinomials together. ``trusted`` lists the ``doc_id`` of good rows."""
         ids = trusted.select("doc_id").dropna().distinct()
         target = training_sample(ids, "doc_id", self.max_trusted).withColumn("trusted", F.lit(True))
+        buckets = ngram_buckets(F.col("text"), self.n_buckets)
+        trusted_weight = F.when(F.col("trusted"), F.col("weight")).otherwise(0.0)
         counts = (
-            texts_of(docs)
+            self._weighted(texts_of(docs))
             .join(F.broadcast(target), "doc_id", "left")
-            .select("trusted", F.explode(ngram_buckets(F.col("text"), self.n_buckets)).alias("no"))
+            .select("weight", trusted_weight.alias("trusted"), F.explode(buckets).alias("no"))
             .groupBy("no")
-            .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
+            .agg(F.sum("weight").alias("raw"), F.sum("trusted").alias("target"))
             .collect()
         )
         n_raw, n_target = sum(row.raw for row in counts), sum(row.target for row in counts)
@@ -72,6 +79,17 @@ class QualityRules:
             log_ratios[row.no] = round(math.log(ratio), 6)
         return QualityFilter(self, tuple(log_ratios))
 
+    def _weighted(self, texts: DataFrame) -> DataFrame:
+        """Every row with its ``weight``. Only digests are shuffled, never texts.
+
+        Fewer than ``copies_one_in`` texts can exceed the limit, which bounds the broadcast.
+        """
+        limit = max(texts.count() / self.copies_one_in, 1.0)
+        texts = texts.withColumn("digest", F.xxhash64("text"))
+        common = texts.groupBy("digest").count().where(F.col("count") > limit)
+        weight = F.coalesce(limit / F.col("count"), F.lit(1.0))
+        return texts.join(F.broadcast(common), "digest", "left").withColumn("weight", weight)
+
 
 @dataclass(frozen=True)
 class QualityFilter:

@@ -59,6 +59,18 @@ def test_removal_judges_each_row_by_itself(spark):
     assert Counter(row.doc_id for row in left.collect()) == {1: 2, None: 1}
 
 
+def test_a_clean_text_is_kept_although_its_copies_are_a_third_of_the_corpus(spark):
+    # The junk is made up for the test.
+    texts = [prose(no, 200) for no in range(200)] + [prose("junk", 2000).replace(" ", "!! ")]
+    found = []
+    for copies in (1, 100):
+        docs = documents(spark, texts + [prose("popular", 200)] * copies)
+        found.append(by_id(QualityRules().fit(docs, docs.where("doc_id < 100")).judge(docs)))
+    once, often = found
+    assert [no for no, row in often.items() if not row.kept] == [200]
+    assert all(row.score == pytest.approx(often[no].score, abs=1e-5) for no, row in once.items())
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert QualityRules().fit(docs, docs).judge(docs).collect() == []
