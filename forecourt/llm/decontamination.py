@@ -36,7 +36,7 @@ from forecourt.llm.documents import (
     let,
     text_or_empty,
     texts_of,
-    without,
+    without_few,
 )
 from forecourt.llm.spans import collect_spans, merge_spans, or_no_spans, total_length
 from forecourt.llm.workspace import Workspace
@@ -93,7 +93,7 @@ class Decontamination:
         docs = identified(docs)
         # Without their ids, what many items have in common is sought once.
         nameless = benchmark.select(F.lit(0).alias("item_id"), "text")
-        return without(docs, self._overlaps(texts_of(docs), nameless))
+        return without_few(docs, self._overlaps(texts_of(docs), nameless))
 
     def _overlaps(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()

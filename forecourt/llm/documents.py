@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import possibly_among, surely_not_among
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``, as operators that compare documents need.
@@ -43,6 +45,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return with_findings(rows, unwanted.select("doc_id"), "left_anti").select("row.*")
 
 
+def without_few(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``without``, for when few must go: a second scan spares nearly all others the shuffle."""
+    rows = docs.select(F.col("doc_id").cast("long"), whole_row(docs).alias("row"))
+    ids, digest = unwanted.select(F.col("doc_id").cast("long")), F.xxhash64("doc_id")
+    cleared = with_findings(possibly_among(rows, ids, digest), ids, "left_anti")
+    return surely_not_among(rows, ids, digest).union(cleared).select("row.*")
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
