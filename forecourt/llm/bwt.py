@@ -56,6 +56,16 @@ class Merged:
     """Bytes shared across each border of the merged rows, outer ones included, up to the depth."""
 
 
+@dataclass(frozen=True)
+class Repeats:
+    """The occurrences of repeated strings in one shard of a merge."""
+
+    positions: np.ndarray
+    """Where in the shard's bytes each one starts."""
+    blocks: np.ndarray
+    """The number of its block of merged rows, which exactly the equal strings share."""
+
+
 def merge(shards: Sequence[Shard], depth: int) -> Merged:
     """Interleave the shards by the first ``depth`` symbols of their suffixes."""
     n_rows = sum(len(shard.before) for shard in shards)
@@ -80,12 +90,16 @@ def merge(shards: Sequence[Shard], depth: int) -> Merged:
     return Merged(np.repeat(sources, sizes.ravel()), common_prefix)
 
 
-def repeated_positions(shards: Sequence[Shard], length: int) -> list[np.ndarray]:
-    """For each shard, where ``length`` bytes start that also start elsewhere in any shard."""
+def repeats(shards: Sequence[Shard], length: int) -> list[Repeats]:
+    """For each shard, its strings of ``length`` bytes that also start elsewhere in any shard."""
     merged = merge(shards, length)
     tied = merged.common_prefix == length
-    repeated = tied[:-1] | tied[1:]
-    return [shard.positions[repeated[merged.interleave == no]] for no, shard in enumerate(shards)]
+    repeated, blocks = tied[:-1] | tied[1:], np.cumsum(~tied[:-1], dtype=np.int32)
+    own_rows = (merged.interleave == no for no in range(len(shards)))
+    return [
+        Repeats(shard.positions[repeated[own]], blocks[own & repeated])
+        for shard, own in zip(shards, own_rows, strict=True)
+    ]
 
 
 def _first_blocks(shards: Sequence[Shard]) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,9 @@ that equal windows always meet:
 3. Each bucket's stretches are split into shards, each shard is transformed, and the transforms are
    merged. The common prefixes found in the merge decide which windows are repeated.
 
-A bucket too large for a task is dealt again by longer anchors, in the end by the whole window.
+A home too large for a task, as that of many near copies, is merged in parts. Each part settles its
+own repeats and passes on one occurrence of every window, so shared text goes on once for a part and
+not once for a copy. What goes on is dealt again by longer anchors, in the end by the whole window.
 
 Odd input: a null text is empty, and a text shorter than the window loses nothing. Rows without a
 ``doc_id`` are left out, and rows with the same one count once (see ``identified``). Other columns
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import InputError
 from forecourt.llm import bwt
-from forecourt.llm.arrays import from_binary, offsets_of, ranges, run_offsets, to_lists
+from forecourt.llm.arrays import from_binary, offsets_of, ranges, run_offsets, to_binary, to_lists
 from forecourt.llm.documents import (
     identified,
     identified_texts,
@@ -56,6 +58,9 @@ _SEGMENT_BYTES = 2**14
 _MERGE_BYTES = 2**18
 _DIGEST_BYTES = 16
 
+_RUNS = f"digest binary, runs {SPANS}"
+_RUNS_AND_FIRSTS = f"{_RUNS}, firsts array<struct<origin: bigint, data: binary>>"
+
 
 @dataclass(frozen=True)
 class SuffixDedup:
@@ -133,21 +138,50 @@ class SuffixDedup:
             runs = self._merge_buckets(stretches)
         else:
             weighed = lookup(stretches, crowded, ["bucket"], spread_by="digest")
-            again = weighed.where(F.isnotnull("load")).withColumnRenamed("digest", "piece")
-            again = work.table(again.select("piece", "data", "copies"))
+            heavy = weighed.where(F.isnotnull("load"))
+            if by_home:
+                found = self._merge_in_parts(heavy, longer, work)
+            else:
+                again = work.table(heavy.select(F.col("digest").alias("piece"), "data", "copies"))
+                found = self._repeated_windows(again, longer, work, by_home=False)
             runs = (
-                self._repeated_windows(again, longer, work, by_home=False)
+                merge_spans(found, ["piece"])
                 .groupBy(F.col("piece").alias("digest"))
                 .agg(collect_spans().alias("runs"))
                 .unionByName(self._merge_buckets(weighed.where(F.isnull("load"))))
             )
         places = placed.select("piece", F.col("start").alias("origin"), "digest")
+        runs = work.table(runs.where(F.size("runs") > 0))
         return (
-            lookup(places, work.table(runs), ["digest"], spread_by="piece", how="inner")
+            lookup(places, runs, ["digest"], spread_by="piece", how="inner")
             .select("piece", "origin", F.inline("runs"))
             .selectExpr("piece", "origin + start AS start", "origin + stop AS stop")
         )
 
+    def _merge_in_parts(
+        self, stretches: DataFrame, anchor_lengths: Sequence[int], work: Workspace
+    ) -> DataFrame:
+        """The runs of repeated windows in crowded buckets, with a stretch's digest as ``piece``.
+
+        A window that is alone in its part is the first there, so it meets the firsts of all others.
+        """
+        # Parts are half full on average, since hashing fills them unevenly.
+        n_parts = F.ceil(2 * F.col("load") / self.bucket_bytes)
+        part = F.xxhash64("bucket", F.pmod(F.xxhash64("digest"), n_parts))
+        parts = stretches.select(part.alias("bucket"), "digest", "data", "copies")
+        merged = work.table(map_groups(parts, ["bucket"], self._runs_and_firsts, _RUNS_AND_FIRSTS))
+        firsts = merged.select("digest", F.inline("firsts")).select(
+            F.struct("digest", "origin").alias("piece"),
+            "data",
+            F.lit(1).cast("long").alias("copies"),
+        )
+        return (
+            self._repeated_windows(firsts, anchor_lengths, work, by_home=False)
+            .selectExpr("piece.digest", "piece.origin + start", "piece.origin + stop")
+            .union(merged.select("digest", F.inline("runs")))
+            .toDF("piece", "start", "stop")
+        )
+
     def _stretches(
         self, pieces: DataFrame, anchor_length: int, work: Workspace, by_home: bool
     ) -> DataFrame:
@@ -191,13 +225,41 @@ class SuffixDedup:
 
     def _merge_buckets(self, stretches: DataFrame) -> DataFrame:
         stretches = stretches.select("bucket", "digest", "data", "copies")
-        return map_groups(stretches, ["bucket"], self._runs, f"digest binary, runs {SPANS}")
+        return map_groups(stretches, ["bucket"], self._runs, _RUNS)
 
     def _runs(self, stretches: pa.RecordBatch) -> pa.RecordBatch:
-        """Each stretch's runs of repeated windows. Small buckets share a merge."""
+        """Each stretch's runs of repeated windows."""
+        _, offsets = from_binary(stretches["data"])
+        repeated, _ = self._mark_repeats(stretches)
+        runs = _marked_spans(repeated, offsets)
+        return pa.record_batch({"digest": stretches["digest"], "runs": runs})
+
+    def _runs_and_firsts(self, stretches: pa.RecordBatch) -> pa.RecordBatch:
+        """``_runs``, and the bytes of each stretch's runs of windows that were not seen before."""
+        data, offsets = from_binary(stretches["data"])
+        repeated, seen_before = self._mark_repeats(stretches)
+        is_window = np.zeros(len(data), bool)
+        is_window[ranges(offsets[:-1], np.diff(offsets) - self.window + 1)] = True
+        starts, stops, origins = _marked_runs(is_window & ~seen_before, offsets)
+        lengths = stops - starts + self.window - 1
+        content = to_binary(data[ranges(starts, lengths)], offsets_of(lengths)).cast(pa.binary())
+        firsts = pa.StructArray.from_arrays([starts - origins, content], ["origin", "data"])
+        return pa.record_batch(
+            {
+                "digest": stretches["digest"],
+                "runs": _marked_spans(repeated, offsets),
+                "firsts": to_lists(firsts, np.searchsorted(starts, offsets)),
+            }
+        )
+
+    def _mark_repeats(self, stretches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Per byte: whether its window is repeated, and whether an equal one starts before it.
+
+        Small buckets share a merge.
+        """
         data, offsets = from_binary(stretches["data"])
         lengths = np.diff(offsets)
-        repeated = np.zeros(len(data), bool)
+        repeated, seen_before = np.zeros((2, len(data)), bool)
         buckets = run_offsets(stretches["bucket"].to_numpy())
         merges = buckets[run_offsets(offsets[buckets[:-1]] // _MERGE_BYTES)]
         for first, stop in pairwise(merges):
@@ -208,18 +270,32 @@ class SuffixDedup:
                 bwt.Shard.of(data[place], offsets_of(lengths[hand]))
                 for place, hand in zip(places, hands, strict=True)
             ]
-            found = bwt.repeated_positions(shards, self.window)
-            for place, positions in zip(places, found, strict=True):
-                repeated[place[positions]] = True
+            found = bwt.repeats(shards, self.window)
+            starts = np.concatenate(
+                [place[own.positions] for place, own in zip(places, found, strict=True)]
+            )
+            blocks = np.concatenate([own.blocks for own in found])
+            earliest = np.full(blocks.max(initial=0) + 1, len(data))
+            np.minimum.at(earliest, blocks, starts)
+            repeated[starts] = True
+            seen_before[starts] = starts > earliest[blocks]
         copied = np.flatnonzero(stretches["copies"].to_numpy() > 1)
         repeated[ranges(offsets[copied], lengths[copied] - self.window + 1)] = True
+        return repeated, seen_before
 
-        edges = np.union1d(run_offsets(repeated), offsets)
-        starts, stops = edges[:-1][repeated[edges[:-1]]], edges[1:][repeated[edges[:-1]]]
-        origins = offsets[np.searchsorted(offsets, starts, side="right") - 1]
-        runs = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
-        runs = to_lists(runs, np.searchsorted(starts, offsets))
-        return pa.record_batch({"digest": stretches["digest"], "runs": runs})
+
+def _marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each run of marked bytes within a row starts and stops, and where its row starts."""
+    edges = np.union1d(run_offsets(marked), offsets)
+    starts, stops = edges[:-1][marked[edges[:-1]]], edges[1:][marked[edges[:-1]]]
+    return starts, stops, offsets[np.searchsorted(offsets, starts, side="right") - 1]
+
+
+def _marked_spans(marked: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Each row's runs of marked bytes, counted from the row's start."""
+    starts, stops, origins = _marked_runs(marked, offsets)
+    runs = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
+    return to_lists(runs, np.searchsorted(starts, offsets))
 
 
 def _anchor_rows(pieces: pa.RecordBatch, window: int, length: int) -> pa.RecordBatch:

@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import bwt, queries
+from forecourt.llm import bwt, queries, suffix_dedup
 from forecourt.llm.arrays import from_binary
 from forecourt.llm.minimizers import anchor_runs
 from forecourt.llm.suffix_dedup import SuffixDedup
+from forecourt.operators.joins import lookup
 from tests.llm.corpus import by_id, documents, edited, odd_documents, prose
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=30).map(bytes), max_size=4)
@@ -98,6 +99,23 @@ def test_crowded_buckets_are_dealt_again_without_loss(spark, no_broadcast):
     assert_exact(spark, SuffixDedup(window=15, bucket_bytes=40, n_shards=3), texts + texts[:5])
 
 
+def test_near_copies_cost_a_few_rows_each_however_much_text_they_share(spark, monkeypatch):
+    joined = []
+
+    def counted_lookup(rows, table, keys, **options):
+        matches = lookup(rows, table, keys, **options)
+        if keys == ["digest"]:
+            joined.append(matches.selectExpr("explode_outer(runs)").count())
+        return matches
+
+    monkeypatch.setattr(suffix_dedup, "lookup", counted_lookup)
+    original = prose("original", 600)
+    # Every edit is made in two texts, so some windows are repeated only across parts of the bucket.
+    texts = [f"{no} {edited(original, [no % 100 * 6])} {no}" for no in range(200)]
+    assert_exact(spark, SuffixDedup(bucket_bytes=2**18), texts + texts[:5])
+    assert 0 < sum(joined) < 20 * len(texts)
+
+
 def test_removal_leaves_valid_text_and_the_other_columns(spark):
     shared = "x".join(prose("shared", 60).split())
     # The two pairs of letters around the passage have their last and their first byte in common.
